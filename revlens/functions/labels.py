@@ -60,3 +60,28 @@ def classifier_sentiment(label, score) -> Column:
 def label_is(label, value: str) -> Column:
     """Case-insensitive label test that treats NULL as no match."""
     return F.coalesce(F.lower(_col(label)) == F.lit(value), F.lit(False))
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+
+RATING_SENTIMENT_SQL = """
+SELECT review_id, rating,
+       CASE WHEN rating >= 4 THEN 'positive' WHEN rating <= 2 THEN 'negative' ELSE 'neutral' END AS label
+FROM scored_reviews
+"""
+
+COMPOUND_SENTIMENT_SQL = """
+SELECT review_id, vader_compound AS compound,
+       CASE WHEN vader_compound IS NULL THEN NULL WHEN vader_compound >= 0.05 THEN 'positive'
+            WHEN vader_compound <= -0.05 THEN 'negative' ELSE 'neutral' END AS label,
+       CASE WHEN vader_compound >= 0.05 OR vader_compound <= -0.05 THEN least(abs(vader_compound), 1.0)
+            ELSE 1.0 - abs(vader_compound) END AS score
+FROM scored_reviews
+"""
+
+CLASSIFIER_SENTIMENT_SQL = """
+SELECT review_id, label, score,
+       CASE WHEN label IS NULL OR score IS NULL THEN NULL WHEN score BETWEEN 0.45 AND 0.55 THEN 'neutral'
+            WHEN contains(upper(label), 'POS') THEN 'positive' ELSE 'negative' END AS sentiment
+FROM classifier_scores
+"""

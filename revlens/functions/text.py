@@ -73,3 +73,37 @@ def normalize_text(c) -> Column:
 def word_tokens(normalized) -> Column:
     """Keyword tokens of normalised text: maximal runs of two or more ``[a-z0-9]``."""
     return F.regexp_extract_all(_col(normalized), F.lit("[a-z0-9]{2,}"), 0)
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+# The same rules written for DuckDB's RE2 engine, shared by the reference SQL
+# of the operators that use them.
+
+SQL_WS = (
+    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+)
+SQL_WS_BODY = SQL_WS[1:-1]
+
+
+def sql_strip(expr: str) -> str:
+    """DuckDB expression removing outer Unicode whitespace."""
+    return f"regexp_replace({expr}, '^{SQL_WS}+|{SQL_WS}+$', '', 'g')"
+
+
+def sql_is_blank(expr: str) -> str:
+    return f"({expr} IS NULL OR regexp_full_match({expr}, '{SQL_WS}*'))"
+
+
+def sql_normalize(expr: str) -> str:
+    """DuckDB expression for :func:`normalize_text`."""
+    lowered = f"lower({expr})"
+    no_urls = f"regexp_replace({lowered}, '(http|www\\.)[^{SQL_WS_BODY}]*', '', 'g')"
+    spaced = f"regexp_replace({no_urls}, '[^a-z0-9''{SQL_WS_BODY}]', ' ', 'g')"
+    collapsed = f"regexp_replace({spaced}, '{SQL_WS}+', ' ', 'g')"
+    return f"COALESCE(trim({collapsed}, ' '), '')"
+
+
+NORMALIZE_TEXT_SQL = f"""
+SELECT review_id, {sql_normalize('review_text')} AS normalized FROM scored_reviews
+"""

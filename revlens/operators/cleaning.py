@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.parsing import parse_stars, utc_day
-from revlens.functions.text import is_blank, text_key
+from revlens.functions.text import is_blank, sql_is_blank, sql_strip, text_key
 from revlens.operators.ordering import dense_sequence
 
 DEFAULT_SOURCE = "Google Play"
@@ -160,3 +160,94 @@ def cleaning_stats(raw: DataFrame) -> DataFrame:
 def assign_review_ids(clean: DataFrame, order_col: str = "ingest_seq", out_col: str = "review_id") -> DataFrame:
     """Number rows densely from 1 in ``order_col`` order (see :mod:`revlens.operators.ordering`)."""
     return dense_sequence(clean, [order_col], out_col, order_col)
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+# The cleaning rules restated in DuckDB SQL; each constant names the result it
+# computes, over the raw stage registered as the view ``raw_reviews``.
+
+_DECIMAL_RE = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
+_DAY_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_INSTANT_RE = _DAY_RE + "[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?"
+
+CLEANING_STEPS_SQL = f"""
+WITH base AS (
+  SELECT *, {sql_is_blank('review')} AS blank, {sql_strip('rating')} AS rt, {sql_strip('date')} AS dt
+  FROM raw_reviews),
+parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(rt, '{_DECIMAL_RE}') AND TRY_CAST(rt AS DOUBLE) BETWEEN 1 AND 5
+         THEN CAST(trunc(TRY_CAST(rt AS DOUBLE)) AS INTEGER) END AS stars,
+    CASE WHEN regexp_full_match(dt, '{_DAY_RE}') THEN TRY_CAST(dt AS DATE)
+         WHEN regexp_full_match(dt, '{_INSTANT_RE}') THEN
+           DATE '1970-01-01' + CAST(floor(epoch(TRY_CAST(
+             CASE WHEN regexp_matches(dt, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN dt ELSE dt || 'Z' END
+             AS TIMESTAMPTZ)) / 86400) AS INTEGER)
+    END AS day
+  FROM base),
+s2 AS (SELECT * FROM parsed WHERE NOT blank AND rating IS NOT NULL AND stars IS NOT NULL),
+s3 AS (SELECT * FROM s2 QUALIFY review_id IS NULL
+         OR row_number() OVER (PARTITION BY review_id ORDER BY ingest_seq) = 1),
+s4 AS (SELECT * FROM s3 QUALIFY row_number() OVER (PARTITION BY lower({sql_strip('review')}), bank ORDER BY ingest_seq) = 1),
+tagged AS (
+  SELECT p.*,
+    CASE WHEN p.blank OR p.rating IS NULL THEN 'missing'
+         WHEN p.stars IS NULL THEN 'invalid_rating'
+         WHEN p.ingest_seq NOT IN (SELECT ingest_seq FROM s3) THEN 'duplicate_id'
+         WHEN p.ingest_seq NOT IN (SELECT ingest_seq FROM s4) THEN 'duplicate_text'
+         WHEN p.day IS NULL THEN 'invalid_date' END AS reason
+  FROM parsed p)
+"""
+
+CLEAN_REVIEWS_SQL = CLEANING_STEPS_SQL + """
+SELECT ingest_seq, review, stars AS rating, day AS date, bank, COALESCE(source, 'Google Play') AS source
+FROM s4 WHERE day IS NOT NULL
+"""
+
+CLEANING_REJECTS_SQL = CLEANING_STEPS_SQL + """
+SELECT ingest_seq, review, rating, date, bank, app_name, source, review_id, reason FROM tagged WHERE reason IS NOT NULL
+"""
+
+CLEANING_STATS_SQL = CLEANING_STEPS_SQL + """
+SELECT CAST(COUNT(*) AS BIGINT) AS initial_count,
+       CAST(COUNT(*) FILTER (WHERE blank) AS BIGINT) AS dropped_missing_review,
+       CAST(COUNT(*) FILTER (WHERE rating IS NULL) AS BIGINT) AS dropped_missing_rating,
+       CAST(COUNT(*) FILTER (WHERE reason = 'invalid_rating') AS BIGINT) AS dropped_invalid_rating,
+       CAST(COUNT(*) FILTER (WHERE reason IN ('duplicate_id', 'duplicate_text')) AS BIGINT) AS duplicates_removed,
+       CAST(COUNT(*) FILTER (WHERE reason = 'invalid_date') AS BIGINT) AS dropped_invalid_date,
+       CAST(COUNT(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS final_count,
+       COALESCE(round_even(100.0 * COUNT(*) FILTER (WHERE reason IS NOT NULL) / NULLIF(COUNT(*), 0), 2), 0.0)
+           AS missing_pct
+FROM tagged
+"""
+
+ASSIGN_REVIEW_IDS_SQL = f"""
+SELECT ingest_seq, CAST(row_number() OVER (ORDER BY ingest_seq) AS BIGINT) AS review_id
+FROM ({CLEAN_REVIEWS_SQL})
+"""
+
+DROP_MISSING_SQL = f"""
+SELECT * FROM raw_reviews WHERE NOT {sql_is_blank('review')} AND rating IS NOT NULL
+"""
+
+VALIDATE_RATING_SQL = CLEANING_STEPS_SQL + """
+SELECT ingest_seq, stars AS rating FROM parsed WHERE stars IS NOT NULL
+"""
+
+DEDUP_BY_ID_SQL = """
+SELECT ingest_seq, review_id FROM raw_reviews
+QUALIFY review_id IS NULL OR row_number() OVER (PARTITION BY review_id ORDER BY ingest_seq) = 1
+"""
+
+DEDUP_BY_TEXT_SQL = f"""
+SELECT ingest_seq, review FROM raw_reviews
+QUALIFY review IS NULL OR row_number() OVER (PARTITION BY lower({sql_strip('review')}), bank ORDER BY ingest_seq) = 1
+"""
+
+NORMALIZE_DATES_SQL = CLEANING_STEPS_SQL + """
+SELECT ingest_seq, date, day FROM parsed
+"""
+
+DEFAULT_SOURCE_SQL = """
+SELECT ingest_seq, COALESCE(source, 'Google Play') AS source FROM raw_reviews
+"""

@@ -20,8 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.labels import NEGATIVE, POSITIVE, label_is
-from revlens.functions.text import is_blank
+from revlens.functions.text import is_blank, sql_is_blank
 from revlens.operators import tfidf
+from revlens.operators.cleaning import CLEAN_REVIEWS_SQL
+from revlens.operators.themes import theme_sql
 
 DRIVER = "driver"
 PAIN = "pain"
@@ -212,3 +214,26 @@ def unhappy_theme_shares(clean_with_theme: DataFrame, top_n: int = 3) -> DataFra
     return ranked.filter(F.col("rank") <= top_n).select(
         "bank", F.col("rank").cast("int"), "theme", "count", "share"
     )
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+
+SEGMENT_THEME_SHARES_SQL = f"""
+WITH seg AS (
+  SELECT bank, review_id, identified_theme AS theme FROM scored_reviews
+  WHERE (lower(sentiment_label) = 'negative' OR rating <= 2) AND NOT {sql_is_blank('identified_theme')}),
+c AS (SELECT bank, theme, CAST(COUNT(*) AS BIGINT) AS count, MIN(review_id) AS first_id FROM seg GROUP BY 1, 2),
+s AS (SELECT *, count / SUM(count) OVER (PARTITION BY bank) AS share_of_segment,
+             row_number() OVER (PARTITION BY bank ORDER BY count DESC, first_id) AS r FROM c)
+SELECT bank, CAST(r AS INTEGER) AS rank, theme, count, share_of_segment FROM s WHERE r <= 3
+"""
+
+UNHAPPY_THEME_SHARES_SQL = f"""
+WITH clean AS ({CLEAN_REVIEWS_SQL}),
+themed AS (SELECT c.*, t.theme FROM clean c JOIN ({theme_sql('clean', 'ingest_seq', 'review')}) t ON t.id = c.ingest_seq),
+u AS (SELECT bank, theme, CAST(COUNT(*) AS BIGINT) AS count, MIN(ingest_seq) AS first_seq
+      FROM themed WHERE rating <= 2 GROUP BY 1, 2),
+s AS (SELECT *, count / SUM(count) OVER (PARTITION BY bank) AS share,
+             row_number() OVER (PARTITION BY bank ORDER BY count DESC, first_seq) AS r FROM u)
+SELECT bank, CAST(r AS INTEGER) AS rank, theme, count, share FROM s WHERE r <= 3
+"""

@@ -255,3 +255,107 @@ def keyword_mentions(df: DataFrame, words: tuple[str, ...] = PERFORMANCE_WORDS)
         F.count_if(mention).alias("mentions"),
         _pct(F.count_if(mention), F.count(F.lit(1))).alias("pct_mentions"),
     )
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+# Each constant states an operator's expected result over the tables registered
+# as views under their names; the tests compare the operators with them.
+
+REVIEW_COUNTS_SQL = """
+SELECT 'bank' AS scope, bank, CAST(COUNT(*) AS BIGINT) AS n FROM raw_reviews GROUP BY bank
+UNION ALL SELECT 'total', NULL, CAST(COUNT(*) AS BIGINT) FROM raw_reviews
+"""
+
+SENTIMENT_BY_BANK_SQL = """
+SELECT bank, CAST(COUNT(sentiment_score) AS BIGINT) AS review_count, AVG(sentiment_score) AS mean_confidence,
+       AVG(CASE sentiment_label WHEN 'positive' THEN 1.0 WHEN 'neutral' THEN 0.0 WHEN 'negative' THEN -1.0 END)
+           AS mean_sentiment_numeric,
+       100.0 * COUNT(*) FILTER (WHERE sentiment_label = 'positive') / COUNT(*) AS pct_positive,
+       100.0 * COUNT(*) FILTER (WHERE sentiment_label = 'negative') / COUNT(*) AS pct_negative
+FROM scored_reviews GROUP BY bank
+"""
+
+SENTIMENT_BY_RATING_SQL = """
+SELECT bank, rating, CAST(COUNT(sentiment_score) AS BIGINT) AS count, AVG(sentiment_score) AS mean_confidence,
+       100.0 * COUNT(*) FILTER (WHERE sentiment_label = 'positive') / COUNT(*) AS pct_positive_label
+FROM scored_reviews WHERE rating IS NOT NULL GROUP BY bank, rating
+"""
+
+CROSS_BANK_SUMMARY_SQL = """
+WITH t AS (SELECT bank, identified_theme AS theme, COUNT(*) AS n, MIN(review_id) AS first_id
+           FROM scored_reviews WHERE identified_theme IS NOT NULL GROUP BY bank, identified_theme),
+     top AS (SELECT bank, theme FROM (SELECT *, row_number() OVER (PARTITION BY bank ORDER BY n DESC, first_id) AS r FROM t)
+             WHERE r = 1)
+SELECT s.bank, CAST(COUNT(*) AS BIGINT) AS n, AVG(rating) AS avg_rating,
+       COALESCE(COUNT(*) FILTER (WHERE sentiment_label = 'positive') / NULLIF(COUNT(sentiment_label), 0), 0.0) AS pct_positive,
+       COALESCE(COUNT(*) FILTER (WHERE sentiment_label = 'neutral') / NULLIF(COUNT(sentiment_label), 0), 0.0) AS pct_neutral,
+       COALESCE(COUNT(*) FILTER (WHERE sentiment_label = 'negative') / NULLIF(COUNT(sentiment_label), 0), 0.0) AS pct_negative,
+       ANY_VALUE(top.theme) AS top_theme
+FROM scored_reviews s LEFT JOIN top ON top.bank = s.bank GROUP BY s.bank
+"""
+
+RATING_DISTRIBUTION_SQL = """
+WITH q AS (SELECT bank, CAST(COUNT(rating) AS BIGINT) AS n,
+                  quantile_cont(rating, 0.25) AS q1, quantile_cont(rating, 0.5) AS median,
+                  quantile_cont(rating, 0.75) AS q3
+           FROM scored_reviews WHERE rating IS NOT NULL GROUP BY bank),
+     w AS (SELECT q.*, (SELECT MIN(rating) FROM scored_reviews s WHERE s.bank = q.bank
+                        AND s.rating >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+                       (SELECT MAX(rating) FROM scored_reviews s WHERE s.bank = q.bank
+                        AND s.rating <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high
+           FROM q)
+SELECT w.bank, w.n, w.q1, w.median, w.q3, w.whisker_low, w.whisker_high,
+       CAST((SELECT COUNT(*) FROM scored_reviews s WHERE s.bank = w.bank AND s.rating IS NOT NULL
+             AND (s.rating < w.whisker_low OR s.rating > w.whisker_high)) AS BIGINT) AS outliers
+FROM w
+"""
+
+MONTHLY_NEGATIVE_SHARE_SQL = """
+WITH m AS (SELECT bank, CAST(date_trunc('month', date) AS DATE) AS month, CAST(COUNT(*) AS BIGINT) AS reviews,
+                  CAST(COUNT(*) FILTER (WHERE lower(sentiment_label) = 'negative') AS BIGINT) AS negatives
+           FROM scored_reviews WHERE date IS NOT NULL GROUP BY 1, 2)
+SELECT bank, month, reviews, negatives, negatives / reviews AS neg_share FROM m
+WHERE (SELECT COUNT(DISTINCT month) FROM m) >= 2
+"""
+
+MONTHLY_BANK_KPIS_SQL = """
+SELECT bank, CAST(date_trunc('month', date) AS DATE) AS month, CAST(COUNT(*) AS BIGINT) AS reviews,
+       AVG(rating) AS avg_rating,
+       COUNT(*) FILTER (WHERE lower(sentiment_label) = 'positive') / COUNT(*) AS pos_share,
+       COUNT(*) FILTER (WHERE lower(sentiment_label) = 'negative') / COUNT(*) AS neg_share
+FROM scored_reviews WHERE date IS NOT NULL GROUP BY 1, 2
+"""
+
+SENTIMENT_MIX_SQL = """
+WITH l AS (SELECT DISTINCT sentiment_label FROM scored_reviews WHERE sentiment_label IS NOT NULL),
+     b AS (SELECT bank, COUNT(*) AS total FROM scored_reviews WHERE sentiment_label IS NOT NULL GROUP BY bank),
+     c AS (SELECT bank, sentiment_label, COUNT(*) AS n FROM scored_reviews WHERE sentiment_label IS NOT NULL GROUP BY 1, 2)
+SELECT b.bank, l.sentiment_label, 100.0 * COALESCE(c.n, 0) / b.total AS pct
+FROM b CROSS JOIN l LEFT JOIN c ON c.bank = b.bank AND c.sentiment_label = l.sentiment_label
+"""
+
+TOP_THEMES_SQL = """
+WITH t AS (SELECT bank, identified_theme AS theme, CAST(COUNT(*) AS BIGINT) AS count, MIN(review_id) AS first_id
+           FROM scored_reviews
+           WHERE identified_theme IS NOT NULL AND NOT regexp_full_match(identified_theme, '\\s*')
+           GROUP BY 1, 2)
+SELECT bank, CAST(r AS INTEGER) AS rank, theme, count
+FROM (SELECT *, row_number() OVER (PARTITION BY bank ORDER BY count DESC, first_id) AS r FROM t) WHERE r <= 8
+"""
+
+THEME_SENTIMENT_CROSSTAB_SQL = """
+WITH t AS (SELECT bank, identified_theme AS theme, lower(sentiment_label) AS label, CAST(COUNT(*) AS BIGINT) AS n
+           FROM scored_reviews
+           WHERE identified_theme IS NOT NULL AND NOT regexp_full_match(identified_theme, '\\s*')
+           GROUP BY 1, 2, 3)
+SELECT bank, theme, label, n, n / SUM(n) OVER (PARTITION BY bank, theme) AS share FROM t
+"""
+
+KEYWORD_MENTIONS_SQL = """
+SELECT bank, CAST(COUNT(*) AS BIGINT) AS reviews,
+       CAST(COUNT(*) FILTER (WHERE contains(lower(review_text), 'slow') OR contains(lower(review_text), 'loading')
+                             OR contains(lower(review_text), 'transfer')) AS BIGINT) AS mentions,
+       100.0 * COUNT(*) FILTER (WHERE contains(lower(review_text), 'slow') OR contains(lower(review_text), 'loading')
+                                OR contains(lower(review_text), 'transfer')) / COUNT(*) AS pct_mentions
+FROM scored_reviews GROUP BY bank
+"""

@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.text import normalize_text
+from revlens.functions.text import normalize_text, sql_normalize
 
 DEFAULT_THEME = "General Feedback"
 
@@ -65,3 +65,23 @@ def assign_theme(
     """
     normalized = df.withColumn("_normalized", normalize_text(text_col))
     return normalized.withColumn(out_col, theme_of(F.col("_normalized"), taxonomy, default)).drop("_normalized")
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+
+def theme_sql(source: str, id_col: str, text_col: str) -> str:
+    """DuckDB query giving ``(id, theme)`` for every row of ``source``."""
+    return f"""
+WITH n AS (SELECT {id_col} AS id, {sql_normalize(text_col)} AS t FROM {source}),
+     k AS (SELECT DISTINCT theme, keyword FROM theme_keywords),
+     p AS (SELECT theme, MIN(priority) AS priority FROM theme_keywords GROUP BY theme),
+     h AS (SELECT n.id, k.theme, COUNT(*) AS hits FROM n JOIN k ON contains(n.t, k.keyword) GROUP BY 1, 2),
+     best AS (SELECT id, theme FROM h JOIN p USING (theme)
+              QUALIFY row_number() OVER (PARTITION BY id ORDER BY hits DESC, p.priority, h.theme) = 1)
+SELECT n.id, COALESCE(best.theme, '{DEFAULT_THEME}') AS theme FROM n LEFT JOIN best USING (id)
+"""
+
+
+ASSIGN_THEME_SQL = f"""
+SELECT id AS review_id, theme FROM ({theme_sql('scored_reviews', 'review_id', 'review_text')})
+"""

@@ -370,11 +370,18 @@ class Warehouse:
         return written
 
     def columns(self) -> DataFrame:
-        """Declared columns of the stored tables, as the catalog reports them."""
+        """Columns of the stored tables: names and types as the catalog reports them.
+
+        Parquet stores every column as nullable, so nullability is the declared
+        constraint (checked by :func:`constraint_violations`).
+        """
+        declared = {("banks", n): nullable for n, _, nullable in BANKS_COLUMNS}
+        declared.update({("reviews", n): nullable for n, _, nullable in REVIEWS_COLUMNS})
         rows = []
         for table in ("banks", "reviews"):
             for pos, field in enumerate(self.spark.table(self.table(table)).schema.fields, start=1):
-                rows.append((table, pos, field.name, field.dataType.simpleString(), field.nullable))
+                nullable = declared.get((table, field.name), field.nullable)
+                rows.append((table, pos, field.name, field.dataType.simpleString(), nullable))
         return self.spark.createDataFrame(
             rows, "table_name string, position int, column_name string, data_type string, nullable boolean"
         )
@@ -399,3 +406,125 @@ class Warehouse:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.table(name)}")
             except AnalysisException:
                 pass
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+# Each constant states a check's expected result over the tables registered as
+# views under their names; the tests compare the operators with them.
+
+REVIEWS_PER_BANK_SQL = """
+SELECT d.bank_id, d.bank_name, CAST(COUNT(f.bank_id) AS BIGINT) AS review_count
+FROM bank_dim d LEFT JOIN review_facts f ON f.bank_id = d.bank_id
+GROUP BY d.bank_id, d.bank_name
+"""
+
+AVG_RATING_PER_BANK_SQL = """
+SELECT d.bank_id, d.bank_name,
+       CASE WHEN COUNT(f.rating) = 0 THEN NULL
+            ELSE CAST(CAST((2000 * SUM(f.rating) + COUNT(f.rating)) // (2 * COUNT(f.rating)) AS DECIMAL(13, 0))
+                      * 0.001 AS DECIMAL(10, 3)) END AS avg_rating
+FROM bank_dim d LEFT JOIN review_facts f ON f.bank_id = d.bank_id
+GROUP BY d.bank_id, d.bank_name
+"""
+
+NULL_AUDIT_SQL = """
+SELECT
+  CAST(COUNT(*) FILTER (WHERE review_text IS NULL OR trim(review_text, ' ') = '') AS BIGINT) AS null_or_empty_review_text,
+  CAST(COUNT(*) FILTER (WHERE rating IS NULL) AS BIGINT) AS null_rating,
+  CAST(COUNT(*) FILTER (WHERE review_date IS NULL) AS BIGINT) AS null_review_date,
+  CAST(COUNT(*) FILTER (WHERE sentiment_label IS NULL) AS BIGINT) AS null_sentiment_label,
+  CAST(COUNT(*) FILTER (WHERE identified_theme IS NULL OR trim(identified_theme, ' ') = '') AS BIGINT) AS null_or_empty_theme,
+  CAST(COUNT(*) FILTER (WHERE source IS NULL OR trim(source, ' ') = '') AS BIGINT) AS null_or_empty_source
+FROM review_facts
+"""
+
+CONSTRAINT_VIOLATIONS_SQL = """
+WITH d AS (SELECT bank_id, COUNT(*) AS n FROM bank_dim WHERE bank_id IS NOT NULL GROUP BY bank_id),
+     r AS (SELECT review_id, COUNT(*) AS n FROM review_facts WHERE review_id IS NOT NULL GROUP BY review_id)
+SELECT 'banks_pk_duplicate' AS rule, CAST(COALESCE((SELECT SUM(n) FROM d WHERE n > 1), 0) AS BIGINT) AS violations
+UNION ALL SELECT 'banks_not_null', CAST(COUNT(*) FILTER (WHERE bank_id IS NULL OR bank_name IS NULL OR app_name IS NULL) AS BIGINT) FROM bank_dim
+UNION ALL SELECT 'bank_name_length', CAST(COUNT(*) FILTER (WHERE length(bank_name) > 255) AS BIGINT) FROM bank_dim
+UNION ALL SELECT 'app_name_length', CAST(COUNT(*) FILTER (WHERE length(app_name) > 255) AS BIGINT) FROM bank_dim
+UNION ALL SELECT 'reviews_pk_null', CAST(COUNT(*) FILTER (WHERE review_id IS NULL) AS BIGINT) FROM review_facts
+UNION ALL SELECT 'reviews_pk_duplicate', CAST(COALESCE((SELECT SUM(n) FROM r WHERE n > 1), 0) AS BIGINT)
+UNION ALL SELECT 'reviews_fk_missing', CAST(COUNT(*) AS BIGINT) FROM review_facts f
+          WHERE f.bank_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM bank_dim b WHERE b.bank_id = f.bank_id)
+UNION ALL SELECT 'bank_id_null', CAST(COUNT(*) FILTER (WHERE bank_id IS NULL) AS BIGINT) FROM review_facts
+UNION ALL SELECT 'review_text_null', CAST(COUNT(*) FILTER (WHERE review_text IS NULL) AS BIGINT) FROM review_facts
+UNION ALL SELECT 'rating_null', CAST(COUNT(*) FILTER (WHERE rating IS NULL) AS BIGINT) FROM review_facts
+UNION ALL SELECT 'rating_range', CAST(COUNT(*) FILTER (WHERE rating IS NOT NULL AND (rating < 1 OR rating > 5)) AS BIGINT) FROM review_facts
+UNION ALL SELECT 'source_null', CAST(COUNT(*) FILTER (WHERE source IS NULL) AS BIGINT) FROM review_facts
+UNION ALL SELECT 'sentiment_label_length', CAST(COUNT(*) FILTER (WHERE length(sentiment_label) > 20) AS BIGINT) FROM review_facts
+UNION ALL SELECT 'identified_theme_length', CAST(COUNT(*) FILTER (WHERE length(identified_theme) > 128) AS BIGINT) FROM review_facts
+UNION ALL SELECT 'source_length', CAST(COUNT(*) FILTER (WHERE length(source) > 64) AS BIGINT) FROM review_facts
+"""
+
+VOLUME_CHECK_SQL = """
+WITH t AS (SELECT CAST(COUNT(*) AS BIGINT) AS n FROM review_facts),
+     b AS (SELECT d.bank_id, CAST(COUNT(f.bank_id) AS BIGINT) AS n
+           FROM bank_dim d LEFT JOIN review_facts f ON f.bank_id = d.bank_id GROUP BY d.bank_id)
+SELECT 'load' AS scope, CAST(NULL AS INTEGER) AS bank_id, n, CAST(400 AS BIGINT) AS target, n >= 400 AS met FROM t
+UNION ALL SELECT 'total', NULL, n, 1200, n >= 1200 FROM t
+UNION ALL SELECT 'bank', bank_id, n, 400, n >= 400 FROM b
+"""
+
+VERIFY_WAREHOUSE_SQL = """
+WITH b AS (SELECT d.bank_id, d.bank_name, COUNT(f.bank_id) AS n, SUM(f.rating) AS s, COUNT(f.rating) AS c
+           FROM bank_dim d LEFT JOIN review_facts f ON f.bank_id = d.bank_id GROUP BY d.bank_id, d.bank_name),
+     a AS (""" + NULL_AUDIT_SQL + """)
+SELECT 'total_reviews' AS metric, CAST(NULL AS INTEGER) AS bank_id, CAST(NULL AS VARCHAR) AS bank_name,
+       CAST(COUNT(*) AS DOUBLE) AS value FROM review_facts
+UNION ALL SELECT 'review_count', bank_id, bank_name, CAST(n AS DOUBLE) FROM b
+UNION ALL SELECT 'avg_rating', bank_id, bank_name,
+       CASE WHEN c = 0 THEN NULL ELSE CAST(((2000 * s + c) // (2 * c)) AS DOUBLE) / 1000 END FROM b
+UNION ALL SELECT metric, NULL, NULL, CAST(value AS DOUBLE) FROM a
+    UNPIVOT (value FOR metric IN (null_or_empty_review_text, null_rating, null_review_date, null_sentiment_label,
+                                  null_or_empty_theme, null_or_empty_source))
+"""
+
+CASCADE_DELETE_SQL = """
+SELECT * FROM review_facts WHERE bank_id IS DISTINCT FROM 999
+"""
+
+BANK_DIMENSION_SQL = """
+SELECT registry_order AS bank_id, COALESCE(full_name, bank_label) AS bank_name, app_name FROM bank_apps
+"""
+
+UPSERT_DIMENSION_SQL = """
+WITH n AS (""" + BANK_DIMENSION_SQL + """)
+SELECT bank_id, bank_name, app_name FROM bank_dim WHERE bank_id NOT IN (SELECT bank_id FROM n)
+UNION ALL SELECT bank_id, bank_name, app_name FROM n
+"""
+
+RESOLVE_BANK_ID_SQL = """
+SELECT s.review_id, s.bank, a.registry_order AS bank_id
+FROM scored_reviews s LEFT JOIN bank_apps a ON a.bank_key = s.bank
+"""
+
+UNKNOWN_BANKS_SQL = """
+SELECT DISTINCT bank FROM raw_reviews r WHERE NOT EXISTS (SELECT 1 FROM bank_apps a WHERE a.bank_key = r.bank)
+"""
+
+CONFORM_FOR_LOAD_SQL = """
+SELECT s.review_id, a.registry_order AS bank_id, COALESCE(s.review_text, 'nan') AS review_text,
+       CAST(s.rating AS SMALLINT) AS rating, s.date AS review_date, s.sentiment_label, s.sentiment_score,
+       s.identified_theme, 'Google Play' AS source
+FROM scored_reviews s LEFT JOIN bank_apps a ON a.bank_key = s.bank
+WHERE s.rating BETWEEN 1 AND 5
+"""
+
+REPLACE_REVIEWS_SQL = """
+SELECT CAST(COUNT(*) AS BIGINT) AS rows_written FROM (""" + CONFORM_FOR_LOAD_SQL + """)
+"""
+
+WAREHOUSE_TABLES_SQL = """
+SELECT * FROM (VALUES
+  ('banks', 1, 'bank_id', 'int', false), ('banks', 2, 'bank_name', 'string', false),
+  ('banks', 3, 'app_name', 'string', false),
+  ('reviews', 1, 'review_id', 'bigint', false), ('reviews', 2, 'bank_id', 'int', false),
+  ('reviews', 3, 'review_text', 'string', false), ('reviews', 4, 'rating', 'smallint', false),
+  ('reviews', 5, 'review_date', 'date', true), ('reviews', 6, 'sentiment_label', 'string', true),
+  ('reviews', 7, 'sentiment_score', 'double', true), ('reviews', 8, 'identified_theme', 'string', true),
+  ('reviews', 9, 'source', 'string', false)
+) AS t(table_name, position, column_name, data_type, nullable)
+"""

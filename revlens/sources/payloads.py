@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.text import strip_ws
+from revlens.functions.text import sql_strip, strip_ws
 from revlens.operators.ordering import dense_sequence
 
 NEWEST = "newest"
@@ -150,3 +150,67 @@ def feed_overlap(payloads: DataFrame, apps: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("newest_ids", "relevant_ids", "shared_ids")],
         "id_less_entries",
     )
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+# The payload rules restated over the views ``store_payloads`` and ``bank_apps``.
+
+_MAPPED_COLUMNS_SQL = f"""
+  COALESCE({sql_strip('content')}, '') AS review, score AS rating,
+  CASE WHEN "at" IS NULL OR "at" = '' THEN NULL ELSE substr("at", 1, 10) END AS date,
+  a.bank_label AS bank, a.app_name, 'Google Play' AS source,
+  COALESCE(NULLIF(p.reviewId, ''), NULLIF(p.review_id, '')) AS review_id
+"""
+
+_ENTRIES_SQL = """
+entries AS (
+  SELECT DISTINCT ON (package_id, feed, position) *,
+    COALESCE(NULLIF(reviewId, ''), NULLIF(review_id, '')) AS rid,
+    CASE feed WHEN 'newest' THEN 0 WHEN 'most_relevant' THEN 1 ELSE 2 END AS fr
+  FROM store_payloads)
+"""
+
+
+def _walk_sql(target: int) -> str:
+    return _ENTRIES_SQL + f""",
+firsts AS (SELECT * FROM entries QUALIFY rid IS NULL OR row_number() OVER (PARTITION BY package_id, rid ORDER BY fr, position) = 1),
+walked AS (SELECT *, row_number() OVER (PARTITION BY package_id ORDER BY fr, position) AS rank FROM firsts
+           QUALIFY rank <= {target})
+"""
+
+
+INGEST_PAYLOADS_SQL = f"""
+SELECT p.package_id, p.feed, p.position, {_MAPPED_COLUMNS_SQL}
+FROM store_payloads p LEFT JOIN bank_apps a ON a.package_id = p.package_id
+"""
+
+INGEST_QUOTA_SQL = "WITH " + _walk_sql(QUOTA_TARGET) + """
+SELECT package_id, CAST(rank AS INTEGER) AS rank, feed, position, rid AS review_id FROM walked
+"""
+
+INGEST_STORE_FEEDS_SQL = "WITH " + _walk_sql(INGEST_TARGET) + f"""
+SELECT CAST(row_number() OVER (ORDER BY a.registry_order, p.rank) AS BIGINT) AS ingest_seq, {_MAPPED_COLUMNS_SQL}
+FROM walked p JOIN bank_apps a ON a.package_id = p.package_id
+"""
+
+UNION_FEEDS_SQL = "WITH " + _ENTRIES_SQL + f"""
+SELECT CAST(row_number() OVER (ORDER BY a.registry_order, p.fr, p.position) AS BIGINT) AS ingest_seq, {_MAPPED_COLUMNS_SQL}
+FROM entries p JOIN bank_apps a ON a.package_id = p.package_id
+"""
+
+FEED_OVERLAP_SQL = "WITH " + _ENTRIES_SQL + """,
+ids AS (SELECT package_id, rid, MAX(CASE WHEN feed = 'newest' THEN 1 ELSE 0 END) AS n,
+               MAX(CASE WHEN feed = 'most_relevant' THEN 1 ELSE 0 END) AS r
+        FROM entries WHERE rid IS NOT NULL GROUP BY 1, 2),
+e AS (SELECT package_id, COUNT(*) FILTER (WHERE feed = 'newest') AS newest_entries,
+             COUNT(*) FILTER (WHERE feed = 'most_relevant') AS relevant_entries,
+             COUNT(*) FILTER (WHERE rid IS NULL) AS id_less_entries
+      FROM entries GROUP BY 1),
+i AS (SELECT package_id, COUNT(*) FILTER (WHERE n = 1) AS newest_ids, COUNT(*) FILTER (WHERE r = 1) AS relevant_ids,
+             COUNT(*) FILTER (WHERE n = 1 AND r = 1) AS shared_ids FROM ids GROUP BY 1)
+SELECT e.package_id, a.bank_label, CAST(e.newest_entries AS BIGINT) AS newest_entries,
+       CAST(e.relevant_entries AS BIGINT) AS relevant_entries, CAST(COALESCE(i.newest_ids, 0) AS BIGINT) AS newest_ids,
+       CAST(COALESCE(i.relevant_ids, 0) AS BIGINT) AS relevant_ids, CAST(COALESCE(i.shared_ids, 0) AS BIGINT) AS shared_ids,
+       CAST(e.id_less_entries AS BIGINT) AS id_less_entries
+FROM e LEFT JOIN i USING (package_id) LEFT JOIN bank_apps a ON a.package_id = e.package_id
+"""

@@ -41,3 +41,13 @@ def write_stage_csv(df: DataFrame, path: str) -> None:
 def read_stage_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a headered CSV folder with an explicit schema; a missing folder is an error."""
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+
+CSV_ROUND_TRIP_SQL = """
+SELECT ingest_seq, NULLIF(review, '') AS review, NULLIF(rating, '') AS rating, NULLIF(date, '') AS date,
+       NULLIF(bank, '') AS bank, NULLIF(app_name, '') AS app_name, NULLIF(source, '') AS source,
+       NULLIF(review_id, '') AS review_id
+FROM raw_reviews
+"""
