@@ -155,7 +155,7 @@ def feed_overlap(payloads: DataFrame, apps: DataFrame) -> DataFrame:
 # -- reference SQL (DuckDB) ------------------------------------------------------
 # The payload rules restated over the views ``store_payloads`` and ``bank_apps``.
 
-_MAPPED_COLUMNS_SQL = f"""
+MAPPED_PAYLOAD_COLUMNS_SQL = f"""
   COALESCE({sql_strip('content')}, '') AS review, score AS rating,
   CASE WHEN "at" IS NULL OR "at" = '' THEN NULL ELSE substr("at", 1, 10) END AS date,
   a.bank_label AS bank, a.app_name, 'Google Play' AS source,
@@ -180,7 +180,7 @@ walked AS (SELECT *, row_number() OVER (PARTITION BY package_id ORDER BY fr, pos
 
 
 INGEST_PAYLOADS_SQL = f"""
-SELECT p.package_id, p.feed, p.position, {_MAPPED_COLUMNS_SQL}
+SELECT p.package_id, p.feed, p.position, {MAPPED_PAYLOAD_COLUMNS_SQL}
 FROM store_payloads p LEFT JOIN bank_apps a ON a.package_id = p.package_id
 """
 
@@ -189,12 +189,12 @@ SELECT package_id, CAST(rank AS INTEGER) AS rank, feed, position, rid AS review_
 """
 
 INGEST_STORE_FEEDS_SQL = "WITH " + _walk_sql(INGEST_TARGET) + f"""
-SELECT CAST(row_number() OVER (ORDER BY a.registry_order, p.rank) AS BIGINT) AS ingest_seq, {_MAPPED_COLUMNS_SQL}
+SELECT CAST(row_number() OVER (ORDER BY a.registry_order, p.rank) AS BIGINT) AS ingest_seq, {MAPPED_PAYLOAD_COLUMNS_SQL}
 FROM walked p JOIN bank_apps a ON a.package_id = p.package_id
 """
 
 UNION_FEEDS_SQL = "WITH " + _ENTRIES_SQL + f"""
-SELECT CAST(row_number() OVER (ORDER BY a.registry_order, p.fr, p.position) AS BIGINT) AS ingest_seq, {_MAPPED_COLUMNS_SQL}
+SELECT CAST(row_number() OVER (ORDER BY a.registry_order, p.fr, p.position) AS BIGINT) AS ingest_seq, {MAPPED_PAYLOAD_COLUMNS_SQL}
 FROM entries p JOIN bank_apps a ON a.package_id = p.package_id
 """
 

@@ -1,0 +1,53 @@
+"""Order-preserving de-duplication across micro-batches.
+
+The batch semantics are "first row per key in a total order wins". When the
+stream arrives in that order, a row survives exactly when its key was not seen
+in an earlier batch and it is the first of its key within its own batch.
+
+Seen keys are kept as a Parquet table partitioned by ``batch``. Batch ``N``
+reads only partitions ``< N`` and overwrites partition ``N`` with its own new
+keys, and its output likewise goes to partition ``N`` of the output table, so
+re-running a batch after a failure rewrites the same files: nothing is lost or
+repeated.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class BatchTable:
+    """A Parquet table written one micro-batch partition at a time."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+
+    def before(self, batch_id: int, schema: str) -> DataFrame:
+        """Rows of all batches before ``batch_id`` (empty when there are none yet)."""
+        try:
+            table = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/batch=*")
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        return table.filter(F.col("batch") < batch_id).drop("batch")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.option("basePath", self.root).parquet(f"{self.root}/batch=*").drop("batch")
+
+
+def first_unseen(
+    batch: DataFrame,
+    seen: DataFrame,
+    keys: list[str],
+    order: list[str],
+) -> DataFrame:
+    """Rows of ``batch`` whose key is not in ``seen`` and that come first within the batch."""
+    fresh = batch.join(seen.select(*keys), keys, "left_anti")
+    rest = [c for c in fresh.columns if c not in keys and c not in order]
+    firsts = fresh.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("_first"))
+    return firsts.select(*keys, "_first.*").select(*batch.columns)
