@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from revlens.functions import labels
 from revlens.functions.parsing import parse_stars, utc_day
 from revlens.functions.text import normalize_text as normalize_text_col
-from revlens.operators import cleaning, insights, metrics, sketches, tfidf, warehouse
+from revlens.operators import cleaning, insights, metrics, releases, sketches, tfidf, warehouse
 from revlens.operators.lexicon import Lexicon, lexicon_sentiment as lexicon_scores
 from revlens.operators.model import model_sentiment as model_scores, valence_classifier
 from revlens.operators.sentiment import LEXICON, MODEL, add_sentiment as add_sentiment_columns
@@ -296,6 +296,12 @@ def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.feed_overlap(t.store_payloads, t.bank_apps)
 
 
+def version_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app release: volume, mean stars and negative share against the previous release."""
+    t = _t(spark, data_dir)
+    return releases.version_regressions(t.store_payloads, t.bank_apps)
+
+
 # -- analysed reviews: summaries ---------------------------------------------------
 
 def cross_bank_summary(spark: SparkSession, data_dir: str) -> DataFrame:

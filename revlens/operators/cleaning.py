@@ -66,10 +66,18 @@ def dedup_by_id(df: DataFrame, id_col: str = "review_id") -> DataFrame:
     return with_id.unionByName(df.filter(F.col(id_col).isNull()))
 
 
-def dedup_by_text(df: DataFrame, text_col: str = "review", bank_col: str = "bank") -> DataFrame:
-    """Step 4: first row per (text key, bank); rows with NULL text all stay."""
+def dedup_by_text(
+    df: DataFrame, text_col: str = "review", bank_col: str = "bank", keep_null_text: bool = True
+) -> DataFrame:
+    """Step 4: first row per (text key, bank); rows with NULL text all stay.
+
+    ``keep_null_text=False`` skips the NULL-text branch for inputs that cannot
+    hold NULL text (after step 1), so its lineage is not computed twice.
+    """
     keyed = df.filter(F.col(text_col).isNotNull()).withColumn("_text_key", text_key(text_col))
     firsts = first_per_key(keyed, ["_text_key", bank_col]).drop("_text_key")
+    if not keep_null_text:
+        return firsts
     return firsts.unionByName(df.filter(F.col(text_col).isNull()))
 
 
@@ -87,7 +95,8 @@ def default_source(df: DataFrame, source_col: str = "source", default: str = DEF
 
 def clean_reviews(raw: DataFrame, default: str = DEFAULT_SOURCE) -> DataFrame:
     """Run steps 1 to 6 and project the clean stage columns."""
-    kept = dedup_by_text(dedup_by_id(validate_rating(drop_missing(raw.select(*RAW_COLUMNS)))))
+    rated = validate_rating(drop_missing(raw.select(*RAW_COLUMNS)))
+    kept = dedup_by_text(dedup_by_id(rated), keep_null_text=False)
     dated = kept.withColumn("date", utc_day("date")).filter(F.col("date").isNotNull())
     return default_source(dated, default=default).select(*CLEAN_COLUMNS)
 

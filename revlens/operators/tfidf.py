@@ -14,12 +14,13 @@ frequencies. Per group:
 
 Plan shape. Term counts per text are computed inside the row (sort, then run
 lengths), so no shuffle is needed to count terms. Document frequencies are one
-partial-then-final aggregate by ``(group, term)``; a sentinel term per text
-makes the same aggregate yield ``N``. The vocabulary is cut per group with a
-``row_number`` whose limit Spark applies before the shuffle. Weighting joins
-each text to its group's vocabulary, packed as one ``map<term, idf>`` per
-group and broadcast when the number of groups is small; otherwise the long
-``(group, term)`` join is used.
+partial-then-final aggregate by ``(group, term)``; ``N`` is a count per group
+that reads only the normalised text. The vocabulary is cut per group with a
+``row_number`` whose limit Spark applies before the shuffle. Weighting explodes
+the in-row counts and joins them to the vocabulary on ``(group, term)``: a
+broadcast hash join when the vocabulary (at most ``max_features`` terms per
+group) is under a checked size, a shuffle join otherwise. The per-text L2 norm
+regroups the kept terms of each text (unique keys, so no skew).
 """
 
 from __future__ import annotations
@@ -35,12 +36,10 @@ MIN_DF = 2
 MAX_DF = 0.85
 MAX_FEATURES = 500
 SCORE_DECIMALS = 9
-# Largest number of groups whose packed vocabularies are broadcast.
+# Largest number of groups whose vocabularies are broadcast.
 MAX_BROADCAST_GROUPS = 2000
 MAX_STOP_WORDS = 100_000
 
-_SENTINEL = ""
-
 
 def load_stop_words(stop_words: DataFrame, column: str = "word") -> list[str]:
     """Read a stop-word table into a parameter list, checking that it is bounded."""
@@ -91,16 +90,31 @@ def _with_term_counts(df: DataFrame, terms_col: str, out_col: str = "tfs") -> Da
 def prepare_corpus(
     df: DataFrame, group_cols: Sequence[str], id_col: str, text_col: str, stop_words: Sequence[str]
 ) -> DataFrame:
-    """Texts with non-empty normalised form, with in-row term counts ``tfs``."""
+    """Texts with in-row term counts ``tfs`` and ``_kept``: whether the normalised text is non-empty.
+
+    Texts whose normalised form is empty are flagged rather than filtered: a
+    filter on the normalisation would be pushed into the scan and run there a
+    second time; flagged texts simply contribute no terms.
+    """
     stop = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
     docs = df.filter(F.col(text_col).isNotNull()).select(
         *[F.col(c) for c in group_cols], F.col(id_col), normalize_text(text_col).alias("_norm")
     )
-    docs = docs.filter(F.col("_norm") != "")
+    docs = docs.withColumn("_kept", F.col("_norm") != "")
     docs = docs.withColumn("_words", word_tokens("_norm"))
     docs = docs.withColumn("_tokens", F.filter("_words", lambda t: ~F.array_contains(stop, t)))
     docs = docs.withColumn("_terms", _terms(F.col("_tokens")))
-    return _with_term_counts(docs, "_terms").select(*group_cols, id_col, "tfs")
+    return _with_term_counts(docs, "_terms").select(*group_cols, id_col, "_kept", "tfs")
+
+
+def _explode_terms(corpus: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per (text, term) as ``t``.
+
+    ``explode_outer`` plus a NULL filter instead of ``explode``: for ``explode``
+    the optimizer infers a ``size(tfs) > 0`` filter and pushes it towards the
+    scan, where it would evaluate the whole tokenisation a second time.
+    """
+    return corpus.select(*keep, F.explode_outer("tfs").alias("t")).filter(F.col("t").isNotNull())
 
 
 def fit_vocabulary(
@@ -111,13 +125,12 @@ def fit_vocabulary(
     max_features: int = MAX_FEATURES,
 ) -> DataFrame:
     """Per group: kept terms with their ``idf`` (``group..., term, idf``)."""
-    sentinel = F.array(F.struct(F.lit(_SENTINEL).alias("term"), F.lit(1).cast("long").alias("tf")))
-    exploded = corpus.select(*group_cols, F.explode(F.concat(F.col("tfs"), sentinel)).alias("t"))
+    exploded = _explode_terms(corpus, group_cols)
     stats = exploded.groupBy(*group_cols, F.col("t.term").alias("term")).agg(
         F.count(F.lit(1)).alias("df"), F.sum("t.tf").alias("total")
     )
-    sizes = stats.filter(F.col("term") == _SENTINEL).select(*group_cols, F.col("df").alias("n_docs"))
-    terms = stats.filter(F.col("term") != _SENTINEL).join(sizes, list(group_cols))
+    sizes = corpus.groupBy(*group_cols).agg(F.count_if("_kept").alias("n_docs"))
+    terms = stats.join(sizes, list(group_cols))
     eligible = terms.filter((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df) * F.col("n_docs")))
     by_count = Window.partitionBy(*group_cols).orderBy(F.col("total").desc(), F.col("term").asc())
     kept = eligible.withColumn("_rank", F.row_number().over(by_count)).filter(F.col("_rank") <= max_features)
@@ -148,35 +161,19 @@ def tfidf_weights(
     if not group_cols:
         raise ValueError("tfidf_weights needs at least one group column; use a constant column for one corpus")
     corpus = prepare_corpus(df, group_cols, id_col, text_col, stop_words)
-    vocab = fit_vocabulary(corpus, group_cols, min_df, max_df, max_features)
-    packed = vocab.groupBy(*group_cols).agg(F.map_from_entries(F.collect_list(F.struct("term", "idf"))).alias("_vocab"))
-    packed = packed.persist()
-    if packed.count() <= MAX_BROADCAST_GROUPS:
-        joined = corpus.join(F.broadcast(packed), group_cols)
-        weighted = joined.select(
-            *group_cols,
-            id_col,
-            F.filter(
-                F.transform(
-                    "tfs",
-                    lambda x: F.struct(
-                        x["term"].alias("term"), (x["tf"] * F.try_element_at(F.col("_vocab"), x["term"])).alias("w")
-                    ),
-                ),
-                lambda x: x["w"].isNotNull(),
-            ).alias("_pairs"),
-        )
-        normalized = _with_normalized_weights(weighted, "_pairs", "_weights")
-        out = normalized.select(*group_cols, id_col, F.explode("_weights").alias("p"))
-        return out.select(*group_cols, id_col, "p.term", "p.weight").filter(F.col("weight") > 0)
-    long_form = corpus.select(*group_cols, id_col, F.explode("tfs").alias("t")).select(
-        *group_cols, id_col, "t.term", "t.tf"
+    vocab = fit_vocabulary(corpus, group_cols, min_df, max_df, max_features).persist()
+    if vocab.count() <= MAX_BROADCAST_GROUPS * max_features:
+        vocab = F.broadcast(vocab)
+    long_form = _explode_terms(corpus, [*group_cols, id_col]).select(
+        *group_cols, id_col, F.col("t.term").alias("term"), F.col("t.tf").alias("tf")
+    )
+    weighted = long_form.join(vocab, [*group_cols, "term"]).select(
+        *group_cols, id_col, F.struct("term", (F.col("tf") * F.col("idf")).alias("w")).alias("_p")
     )
-    joined = long_form.join(vocab, [*group_cols, "term"])
-    w = F.col("tf") * F.col("idf")
-    per_text = Window.partitionBy(*group_cols, id_col)
-    norm = F.sqrt(F.sum(w * w).over(per_text))
-    return joined.select(*group_cols, id_col, "term", (w / norm).alias("weight")).filter(F.col("weight") > 0)
+    per_text = weighted.groupBy(*group_cols, id_col).agg(F.collect_list("_p").alias("_pairs"))
+    normalized = _with_normalized_weights(per_text, "_pairs", "_weights")
+    out = normalized.select(*group_cols, id_col, F.explode("_weights").alias("p"))
+    return out.select(*group_cols, id_col, "p.term", "p.weight").filter(F.col("weight") > 0)
 
 
 def top_terms(

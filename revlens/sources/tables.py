@@ -48,13 +48,33 @@ SCHEMAS = {
 }
 
 
+# Tables whose rows grow with the data; the others are small fixed dimensions.
+GROWING = {STORE_PAYLOADS, RAW_REVIEWS, SCORED_REVIEWS, CLASSIFIER_SCORES, REVIEW_FACTS}
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, parallelism: int) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than ``parallelism``.
+
+    Large inputs already split into many scan tasks and are returned as they
+    are; a small input stored as a single row group would otherwise run all of
+    its per-row text work in one task. Filters and column pruning still reach
+    the scan below the repartition.
+    """
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one project table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    """Read one project table with its declared schema (growing tables spread over the cluster)."""
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    if name in GROWING:
+        return spread(df, spark.sparkContext.defaultParallelism)
+    return df
 
 
 class Tables:

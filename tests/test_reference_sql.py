@@ -8,7 +8,7 @@ import pytest
 
 from revlens import jobs
 from revlens.functions import labels, text
-from revlens.operators import cleaning, insights, metrics, themes, warehouse
+from revlens.operators import cleaning, insights, metrics, releases, themes, warehouse
 from revlens.sources import payloads, stage_csv
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -61,6 +61,7 @@ CASES = {
     "ingest_store_feeds": (jobs.ingest_store_feeds, payloads.INGEST_STORE_FEEDS_SQL),
     "union_feeds": (jobs.union_feeds, payloads.UNION_FEEDS_SQL),
     "feed_overlap": (jobs.feed_overlap, payloads.FEED_OVERLAP_SQL),
+    "version_regressions": (jobs.version_regressions, releases.VERSION_REGRESSIONS_SQL),
     "csv_round_trip": (jobs.csv_round_trip, stage_csv.CSV_ROUND_TRIP_SQL),
 }
 
