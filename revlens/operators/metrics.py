@@ -20,6 +20,22 @@ def _pct(num: Column, den: Column, scale: float = 100.0) -> Column:
     return F.try_divide(num * F.lit(scale), den)
 
 
+# Doubles are summed as decimals of this type: exact addition makes sums and
+# means independent of partitioning and row order.
+EXACT_SUM_TYPE = "decimal(38,15)"
+
+
+def exact_sum(c) -> Column:
+    col = F.col(c) if isinstance(c, str) else c
+    return F.sum(col.cast(EXACT_SUM_TYPE))
+
+
+def exact_mean(c) -> Column:
+    """Mean of a double column, independent of summation order (NULL when no values)."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.avg(col.cast(EXACT_SUM_TYPE)).cast("double")
+
+
 def review_counts(df: DataFrame, bank_col: str = "bank") -> DataFrame:
     """Rows per bank label (``scope='bank'``) plus one ``scope='total'`` row."""
     per_bank = df.groupBy(bank_col).agg(F.count(F.lit(1)).alias("n"))
@@ -44,7 +60,7 @@ def sentiment_by_bank(df: DataFrame) -> DataFrame:
         .groupBy("bank")
         .agg(
             F.count("sentiment_score").alias("review_count"),
-            F.avg("sentiment_score").alias("mean_confidence"),
+            exact_mean("sentiment_score").alias("mean_confidence"),
             F.avg(numeric).alias("mean_sentiment_numeric"),
             _pct(F.count_if(label == POSITIVE), F.count(F.lit(1))).alias("pct_positive"),
             _pct(F.count_if(label == NEGATIVE), F.count(F.lit(1))).alias("pct_negative"),
@@ -61,7 +77,7 @@ def sentiment_summary_parts(df: DataFrame) -> DataFrame:
     return df.groupBy("bank").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("sentiment_score").alias("scored"),
-        F.sum("sentiment_score").alias("score_sum"),
+        exact_sum("sentiment_score").alias("score_sum"),
         F.count(numeric).alias("labelled"),
         F.sum(numeric).alias("numeric_sum"),
         F.count_if(label == POSITIVE).alias("positives"),
@@ -74,7 +90,7 @@ def sentiment_summary_from_parts(parts: DataFrame) -> DataFrame:
     return parts.select(
         "bank",
         F.col("scored").cast("bigint").alias("review_count"),
-        F.try_divide(F.col("score_sum"), F.col("scored")).alias("mean_confidence"),
+        F.try_divide(F.col("score_sum"), F.col("scored")).cast("double").alias("mean_confidence"),
         F.try_divide(F.col("numeric_sum"), F.col("labelled")).alias("mean_sentiment_numeric"),
         _pct(F.col("positives"), F.col("rows")).alias("pct_positive"),
         _pct(F.col("negatives"), F.col("rows")).alias("pct_negative"),
@@ -88,7 +104,7 @@ def sentiment_by_rating(df: DataFrame) -> DataFrame:
         .groupBy("bank", "rating")
         .agg(
             F.count("sentiment_score").alias("count"),
-            F.avg("sentiment_score").alias("mean_confidence"),
+            exact_mean("sentiment_score").alias("mean_confidence"),
             _pct(F.count_if(F.col("sentiment_label") == POSITIVE), F.count(F.lit(1))).alias("pct_positive_label"),
         )
     )

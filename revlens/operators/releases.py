@@ -69,7 +69,7 @@ r AS (SELECT package_id, app_version, CAST(COUNT(*) AS BIGINT) AS reviews, AVG(s
 o AS (SELECT r.*,
         lag(app_version) OVER w AS previous_version, lag(mean_score) OVER w AS previous_mean_score
       FROM r WINDOW w AS (PARTITION BY package_id
-        ORDER BY list_transform(string_split(app_version, '.'), p -> TRY_CAST(p AS INTEGER)), app_version))
+        ORDER BY list_transform(string_split(app_version, '.'), lambda p: TRY_CAST(p AS INTEGER)), app_version))
 SELECT o.package_id, a.bank_label, app_version, reviews, mean_score, negative_share, previous_version,
        previous_mean_score, mean_score - previous_mean_score AS score_change,
        COALESCE(mean_score - previous_mean_score <= -0.5 AND reviews >= 20, false) AS regression

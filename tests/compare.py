@@ -59,10 +59,29 @@ def normalized(rows) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= 2e-6
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _coarse(rows):
+    def key(r):
+        return tuple(round(x, 3) if isinstance(x, float) else x for x in r)
+
+    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in key(r)))
+
+
 def assert_same_rows(spark_df, expected_rows, columns=None, label=""):
+    """Equal as multisets; doubles compared to 6 decimals, with a 2e-6 allowance for last-digit rounding."""
     cols = columns or spark_df.columns
     got = normalized(spark_df.select(*cols).collect())
     want = normalized(expected_rows)
+    if got != want and len(got) == len(want):
+        if all(_close(a, b) for a, b in zip(_coarse(got), _coarse(want))):
+            return
     if got != want:
         missing = [r for r in want if r not in got][:5]
         extra = [r for r in got if r not in want][:5]
