@@ -152,3 +152,19 @@ def test_segment_keywords_match_brute_force(spark, data_root, scale):
             want_keys.add(key)
             _assert_ranked(sorted(got[key]), want)
     assert set(got) == want_keys
+
+
+def test_large_lexicon_uses_buckets_correctly(spark):
+    import random
+
+    rng = random.Random(7)
+    valences = {f"w{i}": round(rng.uniform(-3, 3), 2) for i in range(600)}
+    boosters = {f"b{i}": (0.293 if i % 2 else -0.293) for i in range(40)}
+    negations = {f"n{i}" for i in range(30)}
+    lex = Lexicon(valences, boosters, negations)
+    vocab = list(valences) + list(boosters) + list(negations) + ["but", "other"]
+    texts = [" ".join(rng.choice(vocab) for _ in range(rng.randint(1, 25))) for _ in range(300)]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(texts)], "id int, t string")
+    got = {r.id: r.compound for r in lexicon_sentiment(df, lex, "t").collect()}
+    for i, x in enumerate(texts):
+        assert got[i] == pytest.approx(ref.compound(x, *_lexicon_dicts(lex)), abs=1.01e-4), x
