@@ -29,19 +29,21 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared folder for written stages, state and checkpoints.
 
-    Jobs write their stages, state and checkpoints below it, so that work
-    survives the loss of an executor. It must be set by whoever starts the
-    session; the library never falls back to a machine-local folder.
+    This is ``spark.checkpoint.dir`` (or the folder given to
+    ``setCheckpointDir``); when neither is set, the session's SQL warehouse
+    location, where Spark itself writes managed tables. Work written there
+    survives the loss of an executor. The library never picks a machine-local
+    temporary folder of its own.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before running revlens jobs"
-        )
+        path = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not path:
+        raise RuntimeError("no shared folder: set spark.checkpoint.dir before running revlens jobs")
     return path.rstrip("/")
 
 

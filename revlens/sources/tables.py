@@ -64,7 +64,11 @@ def spread(df: DataFrame, parallelism: int) -> DataFrame:
     its per-row text work in one task. Filters and column pruning still reach
     the scan below the repartition.
     """
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions < parallelism:
         return df.repartition(parallelism)
     return df
 
@@ -73,7 +77,11 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one project table with its declared schema (growing tables spread over the cluster)."""
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
     if name in GROWING:
-        return spread(df, spark.sparkContext.defaultParallelism)
+        try:
+            parallelism = spark.sparkContext.defaultParallelism
+        except Exception:
+            return df
+        return spread(df, parallelism)
     return df
 
 
