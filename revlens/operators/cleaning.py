@@ -106,7 +106,7 @@ def tag_cleaning(raw: DataFrame) -> DataFrame:
 
     Also carries ``stars`` and ``day``, the parsed rating and date. The
     de-duplication steps only move ``(key, ingest_seq)`` pairs through the
-    shuffle; the verdicts are joined back on the unique ``ingest_seq``.
+    shuffle; the keep flags are joined back on the unique ``ingest_seq``.
     """
     base = raw.select(
         *RAW_COLUMNS,

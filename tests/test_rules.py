@@ -142,19 +142,19 @@ def test_insights_small_frame(spark):
         (1, "negative", "Account Access Issues", "cannot login today"),
         (1, "negative", "Transaction Performance", "app crashes on transfer"),
     ]
-    df = _scored(spark, [(b, *r) for b in ("CBE", "BOA") for r in frame])
+    df = _scored(spark, [(b, *r) for b in ("NORTH", "SOUTH") for r in frame])
     summary = {r.bank: r for r in metrics.cross_bank_summary(df).collect()}
-    assert summary["CBE"].n == 8 and summary["CBE"].avg_rating == pytest.approx(3.125)
-    assert (summary["CBE"].pct_positive, summary["CBE"].pct_neutral) == (0.375, 0.25)
-    box = {r.bank: r for r in metrics.rating_distribution(df).collect()}["BOA"]
+    assert summary["NORTH"].n == 8 and summary["NORTH"].avg_rating == pytest.approx(3.125)
+    assert (summary["NORTH"].pct_positive, summary["NORTH"].pct_neutral) == (0.375, 0.25)
+    box = {r.bank: r for r in metrics.rating_distribution(df).collect()}["SOUTH"]
     assert (box.q1, box.median, box.q3, box.whisker_low, box.whisker_high, box.outliers) == (1.75, 3.5, 4.25, 1, 5, 0)
     dp = {(r.bank, r.kind, r["rank"]): r for r in insights.drivers_and_pains(df, []).collect()}
-    assert dp[("CBE", "pain", 1)].theme == "Account Access Issues"
-    assert dp[("CBE", "pain", 1)].share_of_segment == pytest.approx(2 / 3)
-    assert dp[("CBE", "driver", 1)].theme == "UI & Design"
-    assert dp[("CBE", "driver", 2)].theme == "Transaction Performance"
-    assert dp[("CBE", "pain", 1)].top_keywords == []
-    recs = sorted((r.seq, r.text) for r in insights.recommendations(df, []).collect() if r.bank == "CBE")
+    assert dp[("NORTH", "pain", 1)].theme == "Account Access Issues"
+    assert dp[("NORTH", "pain", 1)].share_of_segment == pytest.approx(2 / 3)
+    assert dp[("NORTH", "driver", 1)].theme == "UI & Design"
+    assert dp[("NORTH", "driver", 2)].theme == "Transaction Performance"
+    assert dp[("NORTH", "pain", 1)].top_keywords == []
+    recs = sorted((r.seq, r.text) for r in insights.recommendations(df, []).collect() if r.bank == "NORTH")
     assert [s for s, _ in recs] == [1, 2]
     assert "~67%" in recs[0][1] and "(n=2)" in recs[0][1] and "review language" in recs[0][1]
     assert "~33%" in recs[1][1]
