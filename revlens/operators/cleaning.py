@@ -60,8 +60,20 @@ def first_per_key(df: DataFrame, keys: list[str], order_col: str = "ingest_seq")
     return firsts.select(*[F.col(k) for k in keys], "_first.*").select(*df.columns)
 
 
-def dedup_by_id(df: DataFrame, id_col: str = "review_id") -> DataFrame:
-    """Step 3: first row per non-NULL store id across banks; rows with a NULL id all stay."""
+KEEP_NULL_IDS = "keep"
+COLLAPSE_NULL_IDS = "collapse"
+
+
+def dedup_by_id(df: DataFrame, id_col: str = "review_id", null_ids: str = KEEP_NULL_IDS) -> DataFrame:
+    """Step 3: first row per non-NULL store id across banks.
+
+    With ``null_ids='keep'`` (the default) rows with a NULL id all stay; with
+    ``'collapse'`` they count as one id and only the first of them stays.
+    """
+    if null_ids not in (KEEP_NULL_IDS, COLLAPSE_NULL_IDS):
+        raise ValueError(f"null_ids must be {KEEP_NULL_IDS!r} or {COLLAPSE_NULL_IDS!r}")
+    if null_ids == COLLAPSE_NULL_IDS:
+        return first_per_key(df, [id_col])
     with_id = first_per_key(df.filter(F.col(id_col).isNotNull()), [id_col])
     return with_id.unionByName(df.filter(F.col(id_col).isNull()))
 
@@ -93,10 +105,10 @@ def default_source(df: DataFrame, source_col: str = "source", default: str = DEF
 
 # -- the whole run ----------------------------------------------------------
 
-def clean_reviews(raw: DataFrame, default: str = DEFAULT_SOURCE) -> DataFrame:
+def clean_reviews(raw: DataFrame, default: str = DEFAULT_SOURCE, null_ids: str = KEEP_NULL_IDS) -> DataFrame:
     """Run steps 1 to 6 and project the clean stage columns."""
     rated = validate_rating(drop_missing(raw.select(*RAW_COLUMNS)))
-    kept = dedup_by_text(dedup_by_id(rated), keep_null_text=False)
+    kept = dedup_by_text(dedup_by_id(rated, null_ids=null_ids), keep_null_text=False)
     dated = kept.withColumn("date", utc_day("date")).filter(F.col("date").isNotNull())
     return default_source(dated, default=default).select(*CLEAN_COLUMNS)
 

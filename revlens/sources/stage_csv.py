@@ -10,6 +10,7 @@ multi-line reader (which cannot split a file) parallel.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -38,9 +39,26 @@ def write_stage_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
-def read_stage_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a headered CSV folder with an explicit schema; a missing folder is an error."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+def read_stage_csv(
+    spark: SparkSession, path: str, schema: str, na_values: tuple[str, ...] = ()
+) -> DataFrame:
+    """Read a headered CSV folder with an explicit schema; a missing folder is an error.
+
+    Only empty fields are NULL by default; ``na_values`` lists further texts
+    (such as ``'N/A'``) to read as NULL in every string column.
+    """
+    df = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    if not na_values:
+        return df
+    markers = F.array(*[F.lit(v) for v in na_values])
+    return df.select(
+        *[
+            F.when(F.array_contains(markers, F.col(f.name)), F.lit(None).cast("string")).otherwise(F.col(f.name)).alias(f.name)
+            if f.dataType.simpleString() == "string"
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
 
 
 # -- reference SQL (DuckDB) ------------------------------------------------------

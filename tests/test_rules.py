@@ -216,3 +216,27 @@ def test_model_harness_batches(spark):
     assert one == many
     assert one[0][0] == "positive" and one[1][0] == "negative"
     assert one[2] == ("neutral", 0.0) and one[3] == ("neutral", 0.0) and one[4][0] == "neutral"
+
+
+def test_null_ids_can_collapse(spark):
+    raw = raw_rows(
+        spark,
+        [
+            ("one", "5", "2024-01-01", "A", "a", None, None),
+            ("two", "5", "2024-01-01", "A", "a", None, None),
+            ("three", "5", "2024-01-01", "A", "a", None, "r1"),
+        ],
+    )
+    assert cleaning.clean_reviews(raw).count() == 3
+    assert sorted(r.ingest_seq for r in cleaning.clean_reviews(raw, null_ids="collapse").collect()) == [1, 3]
+    with pytest.raises(ValueError):
+        cleaning.dedup_by_id(raw, null_ids="drop")
+
+
+def test_csv_na_values(spark):
+    raw = raw_rows(spark, [("N/A", "N/A", "2024-01-01", "A", "a", None, "x")])
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-", dir="/tmp"), "raw")
+    stage_csv.write_stage_csv(raw, path)
+    plain = stage_csv.read_stage_csv(spark, path, RAW).collect()[0]
+    marked = stage_csv.read_stage_csv(spark, path, RAW, na_values=("N/A",)).collect()[0]
+    assert plain.review == "N/A" and marked.review is None and marked.rating is None and marked.date == "2024-01-01"
