@@ -102,8 +102,10 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     wh = _seeded_warehouse(spark, t)
     banks, reviews = warehouse.cascade_delete(wh.read("reviews"), wh.read("banks"))
-    wh.replace("reviews", reviews)
-    wh.replace("banks", banks)
+    reviews_path, _ = wh.stage("reviews", reviews)
+    banks_path, _ = wh.stage("banks", banks)
+    wh.commit("reviews", reviews_path)
+    wh.commit("banks", banks_path)
     return wh.read("reviews")
 
 

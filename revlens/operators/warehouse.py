@@ -358,15 +358,23 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.table(name))
 
-    def replace(self, name: str, df: DataFrame) -> int:
-        """Write ``df`` as a new snapshot, then repoint the table at it in one catalog update."""
+    def stage(self, name: str, df: DataFrame) -> tuple[str, int]:
+        """Write ``df`` as a new, not yet visible snapshot of table ``name``; return its path and row count."""
         cols = BANKS_COLUMNS if name == "banks" else REVIEWS_COLUMNS
         path = self._snapshot_path(name)
         typed = df.select(*[F.col(n).cast(t).alias(n) for n, t, _ in cols])
         typed.write.mode("errorifexists").parquet(path)
-        written = self.spark.read.parquet(path).count()
+        return path, self.spark.read.parquet(path).count()
+
+    def commit(self, name: str, path: str) -> None:
+        """Make a staged snapshot the table's content in one catalog update."""
         self.spark.sql(f"ALTER TABLE {self.table(name)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(self.table(name))
+
+    def replace(self, name: str, df: DataFrame) -> int:
+        """Write ``df`` as a new snapshot, then repoint the table at it in one catalog update."""
+        path, written = self.stage(name, df)
+        self.commit(name, path)
         return written
 
     def columns(self) -> DataFrame:
@@ -389,13 +397,16 @@ class Warehouse:
     def load(self, analysed: DataFrame, apps: DataFrame) -> LoadResult:
         """Upsert banks, conform and replace the review table, then verify.
 
-        Unknown bank labels fail the load before anything is written, so both
-        tables stay as they were.
+        Validation (required columns, unknown bank labels) and both snapshot
+        writes happen before either table is repointed, so a failed load
+        leaves both tables as they were.
         """
         conformed = conform_for_load(analysed, apps, check=True)
         banks = upsert_dimension(self.read("banks"), bank_dimension(apps))
-        self.replace("banks", banks)
-        written = self.replace("reviews", conformed)
+        banks_path, _ = self.stage("banks", banks)
+        reviews_path, written = self.stage("reviews", conformed)
+        self.commit("banks", banks_path)
+        self.commit("reviews", reviews_path)
         if written < LOAD_TARGET:
             log.warning("loaded %d reviews, under the target of %d", written, LOAD_TARGET)
         return LoadResult(written, verify_warehouse(self.read("reviews"), self.read("banks")))
