@@ -82,3 +82,18 @@ def test_feed_overlap(spark):
         "package_id": "p.x", "bank_label": "X", "newest_entries": 3, "relevant_entries": 2,
         "newest_ids": 2, "relevant_ids": 1, "shared_ids": 1, "id_less_entries": 2,
     }
+
+
+def test_release_order_is_numeric(spark):
+    from revlens.operators.releases import version_regressions
+
+    rows = []
+    for version, scores in (("1.9.0", [5] * 25), ("1.10.0", [1] * 25), ("1.2.0", [4] * 25)):
+        for i, s in enumerate(scores):
+            rows.append(("p.x", "newest", 0, len(rows), f"{version}-{i}", None, "t", s, "2024-01-01", 0, version, T0))
+    df = spark.createDataFrame(rows, SCHEMAS["store_payloads"])
+    got = {r.app_version: r for r in version_regressions(df, apps(spark)).collect()}
+    assert got["1.9.0"].previous_version == "1.2.0"
+    assert got["1.10.0"].previous_version == "1.9.0"
+    assert got["1.10.0"].regression and not got["1.9.0"].regression
+    assert got["1.10.0"].score_change == -4.0
