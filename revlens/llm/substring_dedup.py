@@ -34,7 +34,8 @@ from revlens.llm.words import Words, find_words, mix, slices, sliding_min
 
 MIN_WORDS = 20
 GRAM = 8
-SUFFIXES = "head long, tail long, doc_id long, at int, settled boolean"
+#: ``place`` is twice the number of the suffix's first word, plus one if the suffix is known to be a repeat.
+SUFFIXES = "head long, tail long, doc_id long, place int"
 
 
 def _anchors(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,12 +91,11 @@ def _suffix_rows(min_words: int):
             head, tail = (words.grams(n)[0] for n in (half, min_words - half))
             head, tail = head[starts].astype(np.int64), tail[starts + half].astype(np.int64)
             order = np.lexsort((at, ids, tail, head))
-            head, tail, ids, at = head[order], tail[order], ids[order], at[order]
-            first, later = _settle(head, tail, ids, at)
-            rows = first | later
-            head = np.where(later, mix(ids.astype(np.uint64) + mix(at.astype(np.uint64))).astype(np.int64), head)
-            columns = [pa.array(c[rows]) for c in (head, np.where(later, 0, tail), ids, at, later)]
-            yield pa.RecordBatch.from_arrays(columns, ["head", "tail", "doc_id", "at", "settled"])
+            later = np.zeros(len(order), bool)
+            later[order] = _settle(head[order], tail[order], ids[order], at[order])[1]
+            spread = mix(ids.astype(np.uint64)).astype(np.int64)
+            columns = [np.where(later, spread, head), np.where(later, 0, tail), ids, 2 * at + later.astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["head", "tail", "doc_id", "place"])
 
     return run
 
@@ -106,16 +106,16 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not len(batch):
             continue
-        columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("head", "tail", "doc_id", "at", "settled")]
+        columns = [batch.column(c).to_numpy() for c in ("head", "tail", "doc_id", "place")]
         if last is not None:
             columns = [np.concatenate([a, b]) for a, b in zip(last, columns, strict=True)]
-        head, tail, doc, at, settled = columns
-        first, later = _settle(head, tail, doc, at)
-        leader = np.flatnonzero(first)[-1]
-        found = settled | later
+        head, tail, doc, place = columns
+        first, later = _settle(head, tail, doc, place)
+        found = later | (place % 2 == 1)
         found[: last is not None] = False
-        last = [c[leader : leader + 1] for c in columns[:4]] + [np.zeros(1, bool)]
-        yield pa.RecordBatch.from_arrays([pa.array(doc[found]), pa.array(at[found])], ["doc_id", "at"])
+        leader = np.flatnonzero(first)[-1]
+        last = [c[leader : leader + 1] for c in columns]
+        yield pa.RecordBatch.from_arrays([pa.array(doc[found]), pa.array(place[found] // 2)], ["doc_id", "at"])
 
 
 def _cut(min_words: int):
@@ -158,7 +158,7 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     own = own.agg(F.collect_set("anchor").alias("anchors"))
     suffixes = texts.join(own, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select("doc_id", "text", "anchors")
     suffixes = suffixes.mapInArrow(_suffix_rows(min_words), SUFFIXES)
-    subtrees = suffixes.repartitionByRange("head", "tail").sortWithinPartitions("head", "tail", "doc_id", "at")
+    subtrees = suffixes.repartitionByRange("head", "tail").sortWithinPartitions("head", "tail", "doc_id", "place")
     places = subtrees.mapInArrow(_repeats, "doc_id long, at int")
     nothing = F.lit(int(np.iinfo(np.int64).min))
     places = places.groupBy(F.nullif("doc_id", nothing).alias("_id")).agg(F.collect_set("at").alias("places"))
