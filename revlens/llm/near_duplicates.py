@@ -6,11 +6,12 @@ sampling draws one shingle per hash function such that two documents draw the
 same one with a probability equal to their weighted Jaccard similarity. Draws
 are grouped into bands; texts that agree on a whole band share a bucket.
 
-Within a bucket every text is compared with one leader, on the full weighted
-sets, and texts that aren't similar to it go on among themselves with the next
-leader. So a bucket costs its size, not its square, and the bands, whose buckets
-have different leaders, tie a group together in many ways. Linked texts form
-classes.
+Within a bucket every text is compared, on the full weighted sets, with one leader:
+the text that shares the most buckets with others, which for copies that were
+edited independently is their original. Texts that aren't similar to it go on in
+smaller buckets, among those that agree on a further band as well. So a bucket
+costs its size, not its square, and the bands tie a group together in many ways.
+Linked texts form classes.
 
 Frequent shingles weigh at least three quarters of rare ones. Without that floor a
 large group of near copies would make its own shingles frequent, hence light, and
@@ -188,25 +189,34 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     names = stored(texts.select("doc_id", "node"), "text_names")
     frequent = frequent_shingles(texts, names.count())
     signed = stored(texts.select("node", "text").mapInArrow(_signatures(frequent), "node long, bands array<long>"), "signatures")
-    buckets = signed.select("node", F.explode("bands").alias("bucket")).distinct()
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("_texts")).where("_texts > 1").select("bucket")
+    signed = signed.dropDuplicates(["node"])
+    buckets = signed.select("node", F.posexplode("bands").alias("band", "bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     buckets = stored(buckets.join(shared, "bucket"), "buckets")
-    holders = names.join(buckets.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    central = buckets.groupBy("node").agg(F.sum("texts").alias("central"))
+    bands = stored(signed.join(central, "node"), "shared_bands")
+    holders = names.join(bands.select("node"), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     sets = texts.join(holders, ["doc_id", "node"], "left_semi").select("node", "text")
     sets = sets.mapInArrow(_sets(frequent), "node long, shingles binary, weights binary")
     sets = stored(sets, "shingle_sets")
     links = None
-    while not buckets.isEmpty():
-        leaders = buckets.groupBy("bucket").agg(F.min("node").alias("leader"))
-        open_pairs = buckets.join(leaders, "bucket").where("node != leader")
+    for used in range(1, BANDS + 1):
+        if buckets.isEmpty():
+            break
+        members = buckets.select("node", "band", "bucket").join(bands, "node")
+        leaders = members.groupBy("bucket").agg(F.max(F.struct("central", "node"))["node"].alias("leader"))
+        open_pairs = members.join(leaders, "bucket").where("node != leader")
         pairs = open_pairs.select("node", "leader").distinct()
         pairs = pairs.join(sets.selectExpr("node", "shingles s1", "weights w1"), "node")
         pairs = pairs.join(sets.selectExpr("node leader", "shingles s2", "weights w2"), "leader")
         judged = stored(pairs.mapInArrow(_compare, "node long, leader long, similarity double"), "similarities")
         found = judged.where(F.col("similarity") >= similarity).select("node", "leader")
         links = found if links is None else links.union(found)
-        left = open_pairs.join(judged.where(F.col("similarity") < similarity), ["node", "leader"], "left_semi").select("node", "bucket")
-        buckets = stored(left, "buckets")
+        left = open_pairs.join(judged.where(F.col("similarity") < similarity), ["node", "leader"], "left_semi")
+        finer = F.xxhash64("bucket", F.get("bands", (F.col("band") + used) % BANDS)).alias("bucket")
+        left = left.select("node", "band", finer)
+        shared = left.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+        buckets = stored(left.join(shared, "bucket"), "buckets")
     labelled = names if links is None else names.join(classes(links), "node", "left")
     label = F.lit(None).cast("long") if links is None else F.col("label")
     labelled = labelled.select("doc_id", F.coalesce(label, "node").alias("_class"))
