@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.tables import stored
+
 #: A template is boilerplate from this many different surroundings on.
 MIN_SURROUNDINGS = 10
 LEADING_WORDS = 3
@@ -31,22 +33,26 @@ def _leaf(line: Column) -> Column:
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """One row per line that isn't blank: document, line number, line, leaf and the leaves around it."""
+    """One row per line that isn't blank: document, line number, leaf and the leaves around it."""
     lines = texts.select("doc_id", F.split("text", "\n").alias("lines"))
     lines = lines.withColumn("leaves", F.transform("lines", _leaf))
     around = lambda i, step: F.coalesce(F.get("leaves", i + step), F.lit(0))
     rows = F.transform(
         "lines",
-        lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line"), F.get("leaves", i).alias("leaf"), F.xxhash64(around(i, -1), around(i, 1)).alias("around")),
+        lambda line, i: F.struct(i.alias("at"), F.get("leaves", i).alias("leaf"), F.xxhash64(around(i, -1), around(i, 1)).alias("around")),
     )
     return lines.select("doc_id", F.inline(F.filter(rows, lambda r: r["leaf"].isNotNull())))
 
 
 def boilerplate_lines(texts: DataFrame, surroundings: int = MIN_SURROUNDINGS) -> DataFrame:
     """``doc_id, at`` of every line whose template recurs between at least ``surroundings`` different neighbours."""
-    lines = _lines(texts)
-    busy = lines.groupBy("leaf").agg(F.count_distinct("around").alias("_n")).where(F.col("_n") >= surroundings).select("leaf")
-    lines = lines.join(busy, "leaf", "left_semi")
+    places = stored(_lines(texts), "line_leaves")
+    busy = places.groupBy("leaf").agg(F.count_distinct("around").alias("_n")).where(F.col("_n") >= surroundings).select("leaf")
+    places = places.join(busy, "leaf", "left_semi").groupBy(F.col("doc_id").alias("_id"))
+    places = places.agg(F.collect_set(F.struct("at", "leaf", "around")).alias("places"))
+    joined = texts.join(places, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    read = lambda lines: F.transform("places", lambda p: F.struct(p["at"], p["leaf"], p["around"], F.trim(F.get(lines, p["at"])).alias("line")))
+    lines = joined.select("doc_id", F.inline(F.transform(F.array(F.split("text", "\n")), read)[0]))
     words = lines.select("leaf", F.posexplode(F.split("line", " ")).alias("place", "word"))
     shared = words.groupBy("leaf", "place", "word").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= surroundings)
     fixed = shared.groupBy("leaf").agg(F.collect_set(F.concat_ws(" ", "place", "word")).alias("fixed"))
