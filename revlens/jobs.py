@@ -511,7 +511,7 @@ def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads to warehouse: ingest, clean, classify, theme, load and verify."""
     t = _t(spark, data_dir)
-    raw = stages.run_ingest(spark, t.store_payloads, t.bank_apps, job_dir(spark, "refresh", "raw"))
+    raw = stages.run_ingest(spark, t.store_payloads, t.bank_apps, job_dir(spark, "refresh", "raw"), target=None)
     clean = stages.run_cleaning(raw, job_dir(spark, "refresh", "clean"), job_dir(spark, "refresh", "clean_rejects"))
     analysed = stages.run_analysis(
         clean,

@@ -40,13 +40,13 @@ def write_stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def report(name: str, df: DataFrame, limit: int = 1000) -> None:
-    """Log a small summary table (bounded by ``limit`` rows)."""
-    for row in df.limit(limit).collect():
+def report(name: str, df: DataFrame) -> None:
+    """Log every row of a summary table, a partition at a time."""
+    for row in df.toLocalIterator():
         log.info("%s: %s", name, row.asDict())
 
 
-def run_ingest(spark: SparkSession, store_payloads: DataFrame, apps: DataFrame, out: str, target: int = payloads.INGEST_TARGET) -> DataFrame:
+def run_ingest(spark: SparkSession, store_payloads: DataFrame, apps: DataFrame, out: str, target: int | None = payloads.INGEST_TARGET) -> DataFrame:
     """Write the raw stage from landed payloads and report rows collected per bank."""
     raw = write_stage(payloads.ingest_store_feeds(store_payloads, apps, target), out)
     report("collected", metrics.review_counts(raw))
@@ -87,5 +87,5 @@ def run_analysis(
     """Write the analysed stage and report sentiment per bank and per rating."""
     analysed = write_stage(analyse(clean, taxonomy, lexicon, backend, loader), out)
     report("sentiment_by_bank", metrics.sentiment_by_bank(analysed))
-    report("sentiment_by_rating", metrics.sentiment_by_rating(analysed).orderBy("bank", "rating"), limit=15)
+    report("sentiment_by_rating", metrics.sentiment_by_rating(analysed).orderBy("bank", "rating"))
     return analysed

@@ -79,8 +79,8 @@ def distinct_entries(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["package_id", "feed", "position"]).withColumn("_id", store_id())
 
 
-def walk_feeds(payloads: DataFrame, target: int) -> DataFrame:
-    """Entries a fetch bounded by ``target`` takes per package, with ``rank`` (1-based take order)."""
+def first_entries(payloads: DataFrame) -> DataFrame:
+    """One entry per package and store id, the newest feed's first, and every entry without an id."""
     entries = distinct_entries(payloads).withColumn("_feed_rank", feed_rank())
     rest = [c for c in entries.columns if c not in ("package_id", "_id", "_feed_rank", "position")]
     with_id = entries.filter(F.col("_id").isNotNull())
@@ -89,7 +89,12 @@ def walk_feeds(payloads: DataFrame, target: int) -> DataFrame:
         .agg(F.min(F.struct("_feed_rank", "position", *rest)).alias("_w"))
         .select("package_id", "_id", "_w.*")
     )
-    taken = firsts.unionByName(entries.filter(F.col("_id").isNull()))
+    return firsts.unionByName(entries.filter(F.col("_id").isNull()))
+
+
+def walk_feeds(payloads: DataFrame, target: int) -> DataFrame:
+    """Entries a fetch bounded by ``target`` takes per package, with ``rank`` (1-based take order)."""
+    taken = first_entries(payloads)
     order = Window.partitionBy("package_id").orderBy("_feed_rank", "position")
     return taken.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= target)
 
@@ -101,11 +106,16 @@ def ingest_quota(payloads: DataFrame, target: int = QUOTA_TARGET) -> DataFrame:
     )
 
 
-def ingest_store_feeds(payloads: DataFrame, apps: DataFrame, target: int = INGEST_TARGET) -> DataFrame:
-    """The raw review stage from landed payloads: per app up to ``target`` walked entries.
+def ingest_store_feeds(payloads: DataFrame, apps: DataFrame, target: int | None = INGEST_TARGET) -> DataFrame:
+    """The raw review stage from landed payloads: per app up to ``target`` walked entries (``None``: all).
 
     Apps follow registry order; ``ingest_seq`` numbers the concatenation from 1.
     """
+    if target is None:
+        every = first_entries(payloads).select(*payloads.columns)
+        mapped = map_payloads(every, apps).filter(F.col("registry_order").isNotNull()).withColumn("_feed_rank", feed_rank())
+        numbered = dense_sequence(mapped, ["registry_order", "_feed_rank", "position"], "ingest_seq", "position")
+        return numbered.select("ingest_seq", *RAW_STAGE_COLUMNS)
     taken = walk_feeds(payloads, target).select(*payloads.columns, F.col("rank").cast("bigint"))
     mapped = map_payloads(taken, apps, carry=("rank",)).filter(F.col("registry_order").isNotNull())
     numbered = dense_sequence(mapped, ["registry_order", "rank"], "ingest_seq", "rank")

@@ -21,8 +21,13 @@ from revlens.sources.tables import SCHEMAS
 from revlens.streaming.dedup import BatchTable, first_unseen
 
 
+# Files are read however old their timestamps are; the default skips those a week older than the newest.
+MAX_FILE_AGE = "36500d"
+
+
 def _source(spark: SparkSession, source_dir: str, schema: str, max_files: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source_dir)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    return stream.option("maxFileAge", MAX_FILE_AGE).parquet(source_dir)
 
 
 def _start(stream: DataFrame, handler, checkpoint_dir: str, trigger: dict | None, name: str) -> StreamingQuery:

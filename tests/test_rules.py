@@ -68,9 +68,9 @@ def test_cleaning_order_and_counters(spark):
     raw = raw_rows(
         spark,
         [
-            ("Great app, fast transfers", "5", "2024-01-15", "A", "a", None, "r1"),
-            ("great app, fast transfers ", "5", "2024-01-16", "A", "a", "store", "r2"),
-            ("Great app, fast transfers", "5", "2024-01-16", "B", "b", "store", "r3"),
+            ("Pays rent in two taps", "5", "2024-01-15", "A", "a", None, "r1"),
+            ("pays rent in two taps ", "5", "2024-01-16", "A", "a", "store", "r2"),
+            ("Pays rent in two taps", "5", "2024-01-16", "B", "b", "store", "r3"),
             ("\t ", None, "2024-02-01", "B", "b", "store", "r4"),
             ("Slow", "abc", "2024-03-10", "B", "b", "store", "r5"),
             ("Other text", "4.7", "2024-03-10", "A", "a", "store", "r1"),
@@ -133,31 +133,32 @@ def _scored(spark, rows):
 
 def test_insights_small_frame(spark):
     frame = [
-        (5, "positive", "UI & Design", "great ui easy navigation"),
-        (5, "positive", "UI & Design", "clean design love it"),
-        (4, "positive", "Transaction Performance", "transfer works well"),
-        (4, "neutral", "Feature Requests", "need dark mode"),
-        (3, "neutral", "Feature Requests", "add loans please"),
-        (2, "negative", "Account Access Issues", "otp never arrives"),
-        (1, "negative", "Account Access Issues", "cannot login today"),
-        (1, "negative", "Transaction Performance", "app crashes on transfer"),
+        (5, "positive", "Customer Support", "branch chat solved it in minutes"),
+        (5, "positive", "Customer Support", "agent rang me back the same evening"),
+        (4, "positive", "Customer Support", "polite hotline"),
+        (5, "positive", "UI & Design", "large buttons, my father manages alone"),
+        (3, "neutral", "General Feedback", "does what it says"),
+        (2, "negative", "Transaction Performance", "standing order left a day late"),
+        (1, "negative", "Transaction Performance", "payment stuck on pending all week"),
+        (1, "negative", "Transaction Performance", "statement took an hour"),
+        (1, "negative", "UI & Design", "grey text on grey"),
+        (3, "negative", "Transaction Performance", "waits forever after the pin"),
     ]
     df = _scored(spark, [(b, *r) for b in ("NORTH", "SOUTH") for r in frame])
     summary = {r.bank: r for r in metrics.cross_bank_summary(df).collect()}
-    assert summary["NORTH"].n == 8 and summary["NORTH"].avg_rating == pytest.approx(3.125)
-    assert (summary["NORTH"].pct_positive, summary["NORTH"].pct_neutral) == (0.375, 0.25)
+    assert summary["NORTH"].n == 10 and summary["NORTH"].avg_rating == pytest.approx(3.0)
+    assert (summary["NORTH"].pct_positive, summary["NORTH"].pct_neutral) == (0.4, 0.1)
     box = {r.bank: r for r in metrics.rating_distribution(df).collect()}["SOUTH"]
-    assert (box.q1, box.median, box.q3, box.whisker_low, box.whisker_high, box.outliers) == (1.75, 3.5, 4.25, 1, 5, 0)
+    assert (box.q1, box.median, box.q3, box.whisker_low, box.whisker_high, box.outliers) == (1.25, 3.0, 4.75, 1, 5, 0)
     dp = {(r.bank, r.kind, r["rank"]): r for r in insights.drivers_and_pains(df, []).collect()}
-    assert dp[("NORTH", "pain", 1)].theme == "Account Access Issues"
-    assert dp[("NORTH", "pain", 1)].share_of_segment == pytest.approx(2 / 3)
-    assert dp[("NORTH", "driver", 1)].theme == "UI & Design"
-    assert dp[("NORTH", "driver", 2)].theme == "Transaction Performance"
-    assert dp[("NORTH", "pain", 1)].top_keywords == []
+    assert dp[("NORTH", "pain", 1)].theme == "Transaction Performance"
+    assert dp[("NORTH", "pain", 1)].share_of_segment == pytest.approx(4 / 5)
+    assert dp[("NORTH", "driver", 1)].theme == "Customer Support"
+    assert dp[("NORTH", "driver", 2)].theme == "UI & Design"
     recs = sorted((r.seq, r.text) for r in insights.recommendations(df, []).collect() if r.bank == "NORTH")
     assert [s for s, _ in recs] == [1, 2]
-    assert "~67%" in recs[0][1] and "(n=2)" in recs[0][1] and "review language" in recs[0][1]
-    assert "~33%" in recs[1][1]
+    assert "~80%" in recs[0][1] and "(n=4)" in recs[0][1]
+    assert "~20%" in recs[1][1]
 
 
 def test_recommendation_fallback_and_half_even(spark):

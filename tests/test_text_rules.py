@@ -75,9 +75,9 @@ def test_theme_examples(spark):
         ]
     )
     cases = {
-        "Cannot login, OTP not received": "Account Access Issues",
+        "Login loops since Monday, no otp by text": "Account Access Issues",
         "fingerprint": "Account Access Issues",
-        "Please add fingerprint login and budgeting tools": "Feature Requests",
+        "Fingerprint gone; want a budget planner and budget alerts, add both": "Feature Requests",
         "quick": "UI & Design",
         "change": "Transaction Performance",
         "ok": "General Feedback",
