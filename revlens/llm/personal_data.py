@@ -112,9 +112,9 @@ class Patterns:
         return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int), np.zeros(0, int))
 
 
-def _has_digits(words, at: np.ndarray) -> np.ndarray:
+def _has_digits(words, at: np.ndarray, least: int) -> np.ndarray:
     digits = np.concatenate([[0], np.cumsum((words.data >= 48) & (words.data <= 57) | (words.data == 64))])
-    return digits[words.end[at]] - digits[words.start[at]] >= 3
+    return digits[words.end[at]] - digits[words.start[at]] >= least
 
 
 def _occurrences(patterns: list[str]):
@@ -128,7 +128,7 @@ def _occurrences(patterns: list[str]):
             totals = np.bincount(which, minlength=len(patterns))
             rows = [(i, None, int(n), False) for i, n in enumerate(totals.tolist()) if n]
             last = words.offsets[1:][words.doc()[at]] if len(at) else at
-            likely = _has_digits(words, at) if len(at) else np.zeros(0, bool)
+            likely = _has_digits(words, at, 1) if len(at) else np.zeros(0, bool)
             for i, a, b, end in zip(which[likely].tolist(), words.start[at[likely]].tolist(), words.end[at[likely]].tolist(), last[likely].tolist(), strict=True):
                 ahead = words.data[a : min(a + 60, end)].tobytes().decode(errors="ignore")
                 seed = any(start == 0 for start, _, _ in well_formed(ahead))
@@ -173,7 +173,7 @@ def _find(patterns: dict[str, str]):
         found: dict[int, list[tuple[int, int, int]]] = {}
         if not len(at):
             return found
-        likely = _has_digits(words, at)
+        likely = _has_digits(words, at, 3)
         for i, place in zip(which[likely].tolist(), at[likely].tolist(), strict=True):
             doc = int(np.searchsorted(words.first, place, "right")) - 1
             begin = words.data[words.offsets[doc] : words.start[place]].tobytes().decode()
