@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from revlens import jobs
@@ -33,6 +34,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
     parser.add_argument("--cores", type=int, default=8, help="local cores when no cluster master is configured")
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("revlens").setLevel(logging.INFO)
     spark = local_session(cores=args.cores)
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out:

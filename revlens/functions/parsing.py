@@ -38,6 +38,11 @@ def parse_stars(c, low: int = MIN_STARS, high: int = MAX_STARS) -> Column:
     return F.when(v.between(float(low), float(high)), v.cast("int"))
 
 
+def _iso_parts(text: Column) -> tuple[Column, Column, Column]:
+    """Day, time and offset of an ISO string; absent parts are empty."""
+    return tuple(F.regexp_extract(text, ISO_INSTANT_PATTERN, k) for k in (1, 2, 3))
+
+
 def utc_day(c) -> Column:
     """UTC calendar day of an ISO date or date-time string, NULL when invalid.
 
@@ -45,14 +50,25 @@ def utc_day(c) -> Column:
     Impossible dates such as ``2024-02-30`` and all other forms give NULL.
     """
     t = strip_ws(_col(c))
-    matches = t.rlike(ISO_INSTANT_PATTERN)
-    day_part = F.regexp_extract(t, ISO_INSTANT_PATTERN, 1)
-    time_part = F.regexp_extract(t, ISO_INSTANT_PATTERN, 2)
-    zone_part = F.regexp_extract(t, ISO_INSTANT_PATTERN, 3)
+    day_part, time_part, zone_part = _iso_parts(t)
     zone = F.when(zone_part == "", F.lit("Z")).otherwise(zone_part)
     instant = F.concat(day_part, F.lit("T"), time_part, zone).try_cast("timestamp")
     from_instant = F.date_from_unix_date(F.floor(F.unix_seconds(instant) / F.lit(86400)).cast("int"))
     return F.when(
-        matches,
+        t.rlike(ISO_INSTANT_PATTERN),
         F.when(time_part == "", day_part.try_cast("date")).otherwise(from_instant),
     )
+
+
+def utc_instant(c) -> Column:
+    """Instant of an ISO date or date-time string or of 13 digits of epoch milliseconds, NULL when invalid.
+
+    Outer whitespace is ignored; an absent time is midnight, an absent offset UTC.
+    """
+    t = strip_ws(_col(c))
+    day_part, time_part, zone_part = _iso_parts(t)
+    time = F.when(time_part == "", F.lit("00:00:00")).otherwise(time_part)
+    zone = F.when(zone_part == "", F.lit("Z")).otherwise(zone_part)
+    return F.when(
+        t.rlike(ISO_INSTANT_PATTERN), F.concat(day_part, F.lit("T"), time, zone).try_cast("timestamp")
+    ).when(t.rlike("^[0-9]{13}$"), F.timestamp_millis(t.try_cast("bigint")))

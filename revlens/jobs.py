@@ -3,32 +3,50 @@
 Every function takes ``(spark, data_dir)``, reads the tables it needs from
 ``data_dir`` (``<name>.parquet`` each) and returns a DataFrame. Jobs that
 persist a stage or a warehouse table write below the session's shared folder
-(``spark.checkpoint.dir``), replacing their previous output.
+(``spark.checkpoint.dir``), replacing their previous output. Jobs that load
+the warehouse start from the stored bank and review tables of ``data_dir``, read in
+place, or from the lasting warehouse below ``warehouse_root`` if that is given.
+Jobs that classify text take a ``scorer``; without one, they train a classifier on
+the stars of the reviews at hand.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions import labels
 from revlens.functions.parsing import parse_stars, utc_day
 from revlens.functions.text import normalize_text as normalize_text_col
-from revlens.operators import cleaning, insights, metrics, releases, sketches, tfidf, warehouse
+from revlens.operators import (
+    cleaning,
+    insights,
+    landing,
+    metrics,
+    releases,
+    reliability,
+    report,
+    requests,
+    sketches,
+    star_classifier,
+    tfidf,
+    warehouse,
+)
 from revlens.operators.lexicon import Lexicon, lexicon_sentiment as lexicon_scores
-from revlens.operators.model import model_sentiment as model_scores, valence_classifier
+from revlens.operators.model import Scorer, model_sentiment as model_scores
 from revlens.operators.sentiment import LEXICON, MODEL, add_sentiment as add_sentiment_columns
 from revlens.operators.themes import DEFAULT_THEME, Taxonomy, assign_theme as theme_column
 from revlens.plans import stages
-from revlens.session import job_dir
+from revlens.session import fresh_dir, job_dir
 from revlens.sources import payloads, stage_csv
-from revlens.sources.tables import SCHEMAS, Tables
+from revlens.sources.snapshots import Snapshots
+from revlens.sources.tables import BANK_DIM, REVIEW_FACTS, SCHEMAS, Tables, table_path
 
 TOP_KEYWORDS = 20
 BANK_KEYWORDS = 15
 SEGMENT_THEMES = 3
+# Pretrained text classifiers read at most this many characters of a review.
+MODEL_CHARS = 512
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -39,9 +57,9 @@ def _stop_words(t: Tables) -> list[str]:
     return tfidf.load_stop_words(t.stop_words)
 
 
-def _model_loader(t: Tables):
-    """The packaged stand-in classifier: logistic over the lexicon's word valences."""
-    return valence_classifier(Lexicon.from_table(t.sentiment_lexicon).valences)
+def _star_scorer(reviews: DataFrame, text_col: str) -> Scorer:
+    """A classifier trained on the stars of ``reviews``."""
+    return star_classifier.scorer(star_classifier.fit(reviews, text_col, "rating"))
 
 
 # -- warehouse checks ---------------------------------------------------------
@@ -81,31 +99,23 @@ def verify_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.verify_warehouse(t.review_facts, t.bank_dim)
 
 
-def _seeded_warehouse(spark: SparkSession, t: Tables) -> warehouse.Warehouse:
-    """A warehouse in a new folder, its tables created from the stored bank and review tables."""
-    run = uuid.uuid4().hex[:12]
-    wh = warehouse.Warehouse(spark, job_dir(spark, "warehouse", run), database=f"revlens_wh_{run}")
-    wh.ensure_tables(t.bank_dim, t.review_facts)
+def _warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> warehouse.Warehouse:
+    """The warehouse below ``root`` (default: a new one), created over the stored tables if it has none."""
+    wh = warehouse.Warehouse(spark, root or fresh_dir(spark, "warehouse"))
+    wh.ensure_tables(banks=table_path(data_dir, BANK_DIM), reviews=table_path(data_dir, REVIEW_FACTS))
     return wh
 
 
-def warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_tables(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Declared columns of the bank and review tables after creating them if absent."""
-    t = _t(spark, data_dir)
-    wh = _seeded_warehouse(spark, t)
-    wh.ensure_tables()
-    return wh.columns()
+    return _warehouse(spark, data_dir, warehouse_root).columns()
 
 
-def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+def cascade_delete(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Retire bank 999: the review table without its reviews."""
-    t = _t(spark, data_dir)
-    wh = _seeded_warehouse(spark, t)
+    wh = _warehouse(spark, data_dir, warehouse_root)
     banks, reviews = warehouse.cascade_delete(wh.read("reviews"), wh.read("banks"))
-    reviews_path, _ = wh.stage("reviews", reviews)
-    banks_path, _ = wh.stage("banks", banks)
-    wh.commit("reviews", reviews_path)
-    wh.commit("banks", banks_path)
+    wh.replace(banks=banks, reviews=reviews)
     return wh.read("reviews")
 
 
@@ -114,11 +124,11 @@ def bank_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.bank_dimension(_t(spark, data_dir).bank_apps)
 
 
-def upsert_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_dimension(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """The stored bank dimension after upserting the registry's banks."""
-    t = _t(spark, data_dir)
-    wh = _seeded_warehouse(spark, t)
-    wh.replace("banks", warehouse.upsert_dimension(wh.read("banks"), warehouse.bank_dimension(t.bank_apps)))
+    wh = _warehouse(spark, data_dir, warehouse_root)
+    incoming = warehouse.bank_dimension(_t(spark, data_dir).bank_apps)
+    wh.replace(banks=warehouse.upsert_dimension(wh.read("banks"), incoming))
     return wh.read("banks")
 
 
@@ -142,20 +152,31 @@ def conform_for_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.conform_for_load(t.scored_reviews, t.bank_apps)
 
 
-def replace_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_reviews(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Replace the review table with conformed rows; report the rows written."""
     t = _t(spark, data_dir)
-    wh = _seeded_warehouse(spark, t)
-    written = wh.replace("reviews", warehouse.conform_for_load(t.scored_reviews, t.bank_apps))
-    return spark.createDataFrame([(written,)], "rows_written bigint")
+    wh = _warehouse(spark, data_dir, warehouse_root)
+    wh.replace(reviews=warehouse.conform_for_load(t.scored_reviews, t.bank_apps))
+    return wh.read("reviews").agg(F.count(F.lit(1)).alias("rows_written"))
 
 
-def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_warehouse(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Load the analysed stage into the warehouse and return the review table after the load."""
     t = _t(spark, data_dir)
-    wh = _seeded_warehouse(spark, t)
+    wh = _warehouse(spark, data_dir, warehouse_root)
     result = wh.load(t.scored_reviews, t.bank_apps)
-    stages.report("verify_warehouse", result.verification)
+    stages.report(job_dir(spark, "reports", "load"), verification=result.verification)
+    return wh.read("reviews")
+
+
+def load_clean_reviews(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Load all landed payloads, cleaned but not analysed, and return the review table after the load."""
+    t = _t(spark, data_dir)
+    raw = stages.write_stage(payloads.union_feeds(t.store_payloads, t.bank_apps), job_dir(spark, "clean_load", "raw"))
+    clean = stages.run_cleaning(raw, job_dir(spark, "clean_load", "clean"))
+    wh = _warehouse(spark, data_dir, warehouse_root)
+    result = wh.load(warehouse.number_clean_reviews(clean), t.bank_apps)
+    stages.report(job_dir(spark, "reports", "clean_load"), verification=result.verification)
     return wh.read("reviews")
 
 
@@ -227,7 +248,7 @@ def review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw stage as headered CSV and read it back."""
     raw = _t(spark, data_dir).raw_reviews
-    path = job_dir(spark, "stages", "raw_csv")
+    path = fresh_dir(spark, "stages", "raw_csv")
     stage_csv.write_stage_csv(raw, path)
     return stage_csv.read_stage_csv(spark, path, SCHEMAS["raw_reviews"])
 
@@ -253,17 +274,17 @@ def analyze_reviews_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def analyze_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def analyze_reviews(spark: SparkSession, data_dir: str, scorer: Scorer | None = None) -> DataFrame:
     """The analysis job with the classifier backend; writes the analysed stage."""
     t = _t(spark, data_dir)
-    clean = cleaning.clean_reviews(t.raw_reviews)
+    clean = stages.run_cleaning(t.raw_reviews, job_dir(spark, "stages", "clean"))
     return stages.run_analysis(
         clean,
         Taxonomy.from_table(t.theme_keywords),
         Lexicon.from_table(t.sentiment_lexicon),
         job_dir(spark, "stages", "analysed"),
         backend=MODEL,
-        loader=_model_loader(t),
+        scorer=scorer or _star_scorer(clean, "review"),
     )
 
 
@@ -304,6 +325,11 @@ def version_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.version_regressions(t.store_payloads, t.bank_apps)
 
 
+def late_landing_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app and landing week, the share of payload rows that landed weeks late."""
+    return landing.late_landing_share(_t(spark, data_dir).store_payload_history)
+
+
 # -- analysed reviews: summaries ---------------------------------------------------
 
 def cross_bank_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,13 +427,40 @@ def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("review_id", "compound", "label", "score")
 
 
-def model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_sentiment(spark: SparkSession, data_dir: str, scorer: Scorer | None = None) -> DataFrame:
     """Classifier sentiment of the first 512 characters of every review text."""
-    t = _t(spark, data_dir)
-    scored = model_scores(t.scored_reviews.select("review_id", "review_text"), _model_loader(t), "review_text")
+    reviews = _t(spark, data_dir).scored_reviews
+    scorer = scorer or _star_scorer(reviews, "review_text")
+    scored = model_scores(reviews.select("review_id", "review_text"), scorer, "review_text", MODEL_CHARS)
     return scored.select("review_id", "model_label", "model_score", "label", "score")
 
 
+def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment of every review from a classifier trained on other reviews' stars.
+
+    Also saves a classifier trained on all of them below ``models/stars`` in the
+    shared folder, for :func:`revlens.operators.star_classifier.load`, and reports the
+    held-out accuracy beside the share of the commoner star label.
+    """
+    reviews = _t(spark, data_dir).scored_reviews
+    judged = star_classifier.held_out_sentiment(reviews, "review_id", "review_text", "rating")
+    judged = stages.write_stage(judged, job_dir(spark, "stages", "star_sentiment"))
+    stages.report(job_dir(spark, "stages", "star_sentiment"), accuracy=star_classifier.accuracy(judged))
+    star_classifier.fit(reviews, "review_text", "rating").write().overwrite().save(job_dir(spark, "models", "stars"))
+    return judged.select("review_id", "label", "score")
+
+
+def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often classifier and lexicon agree, per model version and bank."""
+    t = _t(spark, data_dir)
+    return reliability.model_agreement(t.classifier_scores, t.scored_reviews)
+
+
+def language_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often stored labels agree with the stars, per bank and script."""
+    return reliability.language_reliability(_t(spark, data_dir).scored_reviews)
+
+
 def add_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon sentiment with the rating fallback for blank text."""
     t = _t(spark, data_dir)
@@ -506,20 +559,42 @@ def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.recommendations(t.scored_reviews, _stop_words(t))
 
 
+def requests_and_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions of every theme keyword per bank, with how unhappy those reviews are."""
+    t = _t(spark, data_dir)
+    return requests.requests_and_complaints(t.scored_reviews, Taxonomy.from_table(t.theme_keywords))
+
+
+def insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report's tables (charts, comparison, insights, recommendations) and return the chart numbers."""
+    t = _t(spark, data_dir)
+    df, stop_words = t.scored_reviews, _stop_words(t)
+    written = Snapshots(spark, job_dir(spark, "reports", "insights"))
+    written.publish(
+        charts=report.chart_numbers(df, stop_words),
+        cross_bank_summary=metrics.cross_bank_summary(df),
+        bank_insights=insights.bank_insights(df, stop_words),
+        recommendations=insights.recommendations(df, stop_words),
+    )
+    return written.read("charts")
+
+
 # -- whole chain -----------------------------------------------------------------
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, data_dir: str, scorer: Scorer | None = None, warehouse_root: str | None = None
+) -> DataFrame:
     """Payloads to warehouse: ingest, clean, classify, theme, load and verify."""
     t = _t(spark, data_dir)
     raw = stages.run_ingest(spark, t.store_payloads, t.bank_apps, job_dir(spark, "refresh", "raw"), target=None)
-    clean = stages.run_cleaning(raw, job_dir(spark, "refresh", "clean"), job_dir(spark, "refresh", "clean_rejects"))
+    clean = stages.run_cleaning(raw, job_dir(spark, "refresh", "clean"))
     analysed = stages.run_analysis(
         clean,
         Taxonomy.from_table(t.theme_keywords),
         Lexicon.from_table(t.sentiment_lexicon),
         job_dir(spark, "refresh", "analysed"),
         backend=MODEL,
-        loader=_model_loader(t),
+        scorer=scorer or _star_scorer(clean, "review"),
     )
-    wh = _seeded_warehouse(spark, t)
+    wh = _warehouse(spark, data_dir, warehouse_root)
     return wh.load(analysed, t.bank_apps).verification

@@ -55,6 +55,8 @@ def first_per_key(df: DataFrame, keys: list[str], order_col: str = "ingest_seq")
     of ``min(struct(order_col, rest...))``, which is skew-safe.
     """
     rest = [c for c in df.columns if c not in keys and c != order_col]
+    if not rest:
+        return df.groupBy(*keys).agg(F.min(order_col).alias(order_col)).select(*df.columns)
     packed = F.min(F.struct(F.col(order_col), *[F.col(c) for c in rest])).alias("_first")
     firsts = df.groupBy(*keys).agg(packed)
     return firsts.select(*[F.col(k) for k in keys], "_first.*").select(*df.columns)
@@ -107,13 +109,16 @@ def default_source(df: DataFrame, source_col: str = "source", default: str = DEF
 
 def clean_reviews(raw: DataFrame, default: str = DEFAULT_SOURCE, null_ids: str = KEEP_NULL_IDS) -> DataFrame:
     """Run steps 1 to 6 and project the clean stage columns."""
-    rated = validate_rating(drop_missing(raw.select(*RAW_COLUMNS)))
-    kept = dedup_by_text(dedup_by_id(rated, null_ids=null_ids), keep_null_text=False)
-    dated = kept.withColumn("date", utc_day("date")).filter(F.col("date").isNotNull())
-    return default_source(dated, default=default).select(*CLEAN_COLUMNS)
+    return kept_reviews(tag_cleaning(raw, null_ids), default)
 
 
-def tag_cleaning(raw: DataFrame) -> DataFrame:
+def kept_reviews(tagged: DataFrame, default: str = DEFAULT_SOURCE) -> DataFrame:
+    """The clean stage out of tagged rows: those that no step drops, with parsed rating and date."""
+    kept = tagged.filter(F.col("reason").isNull()).withColumns({"rating": F.col("stars"), "date": F.col("day")})
+    return default_source(kept, default=default).select(*CLEAN_COLUMNS)
+
+
+def tag_cleaning(raw: DataFrame, null_ids: str = KEEP_NULL_IDS) -> DataFrame:
     """Every raw row with ``reason``: the first step that drops it, NULL when kept.
 
     Also carries ``stars`` and ``day``, the parsed rating and date. The
@@ -128,15 +133,8 @@ def tag_cleaning(raw: DataFrame) -> DataFrame:
         utc_day("date").alias("day"),
     )
     survivors = base.filter(~F.col("_blank") & ~F.col("_no_rating") & F.col("stars").isNotNull())
-    first_ids = (
-        survivors.filter(F.col("review_id").isNotNull())
-        .groupBy("review_id")
-        .agg(F.min("ingest_seq").alias("ingest_seq"))
-        .select("ingest_seq")
-    )
-    after_ids = survivors.join(first_ids, "ingest_seq", "left_semi").unionByName(
-        survivors.filter(F.col("review_id").isNull())
-    )
+    after_ids = dedup_by_id(survivors.select("ingest_seq", "review_id"), null_ids=null_ids)
+    after_ids = survivors.select("ingest_seq", "review", "bank").join(after_ids, "ingest_seq", "left_semi")
     first_texts = (
         after_ids.groupBy(text_key("review").alias("_text_key"), "bank")
         .agg(F.min("ingest_seq").alias("ingest_seq"))
@@ -157,13 +155,22 @@ def tag_cleaning(raw: DataFrame) -> DataFrame:
 
 def cleaning_rejects(raw: DataFrame) -> DataFrame:
     """Every raw row the cleaning run drops, unchanged, with the step that dropped it."""
-    return tag_cleaning(raw).filter(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
+    return dropped_reviews(tag_cleaning(raw))
+
+
+def dropped_reviews(tagged: DataFrame) -> DataFrame:
+    """The rejects out of tagged rows."""
+    return tagged.filter(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
 
 
 def cleaning_stats(raw: DataFrame) -> DataFrame:
     """One row of cleaning counters; both "missing" counters are taken on the input."""
-    t = tag_cleaning(raw)
-    stats = t.agg(
+    return count_reasons(tag_cleaning(raw))
+
+
+def count_reasons(tagged: DataFrame) -> DataFrame:
+    """The cleaning counters out of tagged rows."""
+    stats = tagged.agg(
         F.count(F.lit(1)).alias("initial_count"),
         F.count_if(F.col("_blank")).alias("dropped_missing_review"),
         F.count_if(F.col("_no_rating")).alias("dropped_missing_rating"),

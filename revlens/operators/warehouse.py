@@ -1,23 +1,21 @@
 """Warehouse tables: the bank dimension, the review fact and their checks.
 
 Conforming, upserting and verifying are DataFrame operators. The
-:class:`Warehouse` class stores the two tables as catalog tables over Parquet
-snapshots: a load writes a complete new snapshot folder and then repoints the
-table at it with ``ALTER TABLE ... SET LOCATION``, a single catalog update, so
-readers see either the whole previous table or the whole new one.
+:class:`Warehouse` class stores both tables below one folder and replaces them
+together, so readers see either the whole previous state or the whole new one.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from revlens.functions.text import is_blank_spaces
+from revlens.operators.cleaning import assign_review_ids
+from revlens.sources.snapshots import Snapshots
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +51,12 @@ THEME_MAX = 128
 SOURCE_MAX = 64
 
 REQUIRED_ANALYSED = ["review_id", "review_text", "bank", "rating", "date"]
-OPTIONAL_ANALYSED = {"sentiment_label": "string", "sentiment_score": "double", "identified_theme": "string"}
+OPTIONAL_ANALYSED = {
+    "sentiment_label": "string",
+    "sentiment_score": "double",
+    "identified_theme": "string",
+    "source": "string",
+}
 
 
 class UnknownBanksError(ValueError):
@@ -95,9 +98,9 @@ def unknown_banks(df: DataFrame, apps: DataFrame, bank_col: str = "bank") -> Dat
     return labels.join(apps.select(F.col("bank_key").alias("bank")), "bank", "left_anti")
 
 
-def check_known_banks(df: DataFrame, apps: DataFrame, bank_col: str = "bank", limit: int = 1000) -> None:
-    """Fail with the sorted distinct unknown labels, if there are any."""
-    found = unknown_banks(df, apps, bank_col).orderBy("bank").limit(limit).collect()
+def check_known_banks(df: DataFrame, apps: DataFrame, bank_col: str = "bank") -> None:
+    """Fail with all distinct unknown labels in order, if there are any."""
+    found = unknown_banks(df, apps, bank_col).orderBy("bank").collect()
     if found:
         raise UnknownBanksError([r.bank if r.bank is not None else "NULL" for r in found])
 
@@ -107,7 +110,7 @@ def conform_for_load(analysed: DataFrame, apps: DataFrame, check: bool = True) -
 
     Required columns must be present; absent label columns become NULL. Rows
     with a rating outside 1..5 are dropped, dates that are NULL stay NULL,
-    NULL text is stored as ``'nan'`` and the source takes the store default.
+    NULL text is stored as ``'nan'`` and a missing source takes the store default.
     With ``check``, unknown bank labels make the step fail.
     """
     missing = [c for c in REQUIRED_ANALYSED if c not in analysed.columns]
@@ -130,13 +133,13 @@ def conform_for_load(analysed: DataFrame, apps: DataFrame, check: bool = True) -
         F.col("sentiment_label").cast("string"),
         F.col("sentiment_score").cast("double"),
         F.col("identified_theme").cast("string"),
-        F.lit(DEFAULT_SOURCE).alias("source"),
+        F.coalesce(F.col("source"), F.lit(DEFAULT_SOURCE)).alias("source"),
     )
 
 
-def cast_reviews(df: DataFrame) -> DataFrame:
-    """Cast the nine review columns to their declared warehouse types."""
-    return df.select(*[F.col(n).cast(t).alias(n) for n, t, _ in REVIEWS_COLUMNS])
+def number_clean_reviews(clean: DataFrame) -> DataFrame:
+    """The clean stage as loadable reviews: numbered from 1 in landing order, without sentiment or theme."""
+    return assign_review_ids(clean).withColumnRenamed("review", "review_text")
 
 
 # -- checks -----------------------------------------------------------------
@@ -305,15 +308,6 @@ def cascade_delete(facts: DataFrame, dim: DataFrame, bank_id: int = RETIRED_BANK
     )
 
 
-def declared_columns() -> list[tuple[str, int, str, str, bool]]:
-    """``(table_name, position, column_name, data_type, nullable)`` of both declared tables."""
-    out = []
-    for table, cols in (("banks", BANKS_COLUMNS), ("reviews", REVIEWS_COLUMNS)):
-        for pos, (name, dtype, nullable) in enumerate(cols, start=1):
-            out.append((table, pos, name, dtype, nullable))
-    return out
-
-
 # -- storage ----------------------------------------------------------------
 
 @dataclass
@@ -323,101 +317,67 @@ class LoadResult:
 
 
 class Warehouse:
-    """The bank and review tables as catalog tables over Parquet snapshots under ``root``."""
+    """The bank and review tables below ``root``, replaced together (see :mod:`revlens.sources.snapshots`)."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "revlens_wh"):
+    COLUMNS = {"banks": BANKS_COLUMNS, "reviews": REVIEWS_COLUMNS}
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.database = database
-
-    def table(self, name: str) -> str:
-        return f"{self.database}.{name}"
-
-    def _snapshot_path(self, name: str) -> str:
-        return f"{self.root}/{name}/snapshot={uuid.uuid4().hex}"
-
-    def _ddl(self, cols) -> str:
-        return ", ".join(f"{n} {t}{'' if nullable else ' NOT NULL'}" for n, t, nullable in cols)
-
-    def ensure_tables(self, banks_seed: DataFrame | None = None, reviews_seed: DataFrame | None = None) -> None:
-        """Create each table only if absent, from a seed when given; existing tables are left alone."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        for name, cols, seed in (("banks", BANKS_COLUMNS, banks_seed), ("reviews", REVIEWS_COLUMNS, reviews_seed)):
-            if self.spark.catalog.tableExists(self.table(name)):
-                continue
-            path = self._snapshot_path(name)
-            schema = ", ".join(f"{n} {t}" for n, t, _ in cols)
-            first = seed.select(*[F.col(n).cast(t).alias(n) for n, t, _ in cols]) if seed is not None else (
-                self.spark.createDataFrame([], schema)
-            )
-            first.write.mode("errorifexists").parquet(path)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.table(name)} ({schema}) USING parquet LOCATION '{path}'"
-            )
+        self.snapshots = Snapshots(spark, root)
+
+    def _schema(self, name: str) -> str:
+        return ", ".join(f"{column} {dtype}" for column, dtype, _ in self.COLUMNS[name])
+
+    def ensure_tables(self, banks: str | None = None, reviews: str | None = None) -> None:
+        """Create each table only if absent: over existing Parquet files, in place, or else empty."""
+        _, present = self.snapshots.current()
+        absent = {name: path for name, path in (("banks", banks), ("reviews", reviews)) if name not in present}
+        existing = {name: path for name, path in absent.items() if path}
+        if existing:
+            self.snapshots.point(**existing)
+        empty = {name: self.spark.createDataFrame([], self._schema(name)) for name in absent if name not in existing}
+        if empty:
+            self.snapshots.publish(**empty)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(self.table(name))
-
-    def stage(self, name: str, df: DataFrame) -> tuple[str, int]:
-        """Write ``df`` as a new, not yet visible snapshot of table ``name``; return its path and row count."""
-        cols = BANKS_COLUMNS if name == "banks" else REVIEWS_COLUMNS
-        path = self._snapshot_path(name)
-        typed = df.select(*[F.col(n).cast(t).alias(n) for n, t, _ in cols])
-        typed.write.mode("errorifexists").parquet(path)
-        return path, self.spark.read.parquet(path).count()
-
-    def commit(self, name: str, path: str) -> None:
-        """Make a staged snapshot the table's content in one catalog update."""
-        self.spark.sql(f"ALTER TABLE {self.table(name)} SET LOCATION '{path}'")
-        self.spark.catalog.refreshTable(self.table(name))
-
-    def replace(self, name: str, df: DataFrame) -> int:
-        """Write ``df`` as a new snapshot, then repoint the table at it in one catalog update."""
-        path, written = self.stage(name, df)
-        self.commit(name, path)
-        return written
+        return self.snapshots.read(name, self._schema(name))
+
+    def replace(self, **tables: DataFrame) -> None:
+        """Replace the content of the given tables as one change."""
+        typed = {
+            name: df.select(*[F.col(column).cast(dtype).alias(column) for column, dtype, _ in self.COLUMNS[name]])
+            for name, df in tables.items()
+        }
+        self.snapshots.publish(**typed)
 
     def columns(self) -> DataFrame:
-        """Columns of the stored tables: names and types as the catalog reports them.
+        """Declared columns of both tables.
 
         Parquet stores every column as nullable, so nullability is the declared
         constraint (checked by :func:`constraint_violations`).
         """
-        declared = {("banks", n): nullable for n, _, nullable in BANKS_COLUMNS}
-        declared.update({("reviews", n): nullable for n, _, nullable in REVIEWS_COLUMNS})
-        rows = []
-        for table in ("banks", "reviews"):
-            for pos, field in enumerate(self.spark.table(self.table(table)).schema.fields, start=1):
-                nullable = declared.get((table, field.name), field.nullable)
-                rows.append((table, pos, field.name, field.dataType.simpleString(), nullable))
+        rows = [
+            (table, position, column, self.read(table).schema[column].dataType.simpleString(), nullable)
+            for table, columns in self.COLUMNS.items()
+            for position, (column, _, nullable) in enumerate(columns, start=1)
+        ]
         return self.spark.createDataFrame(
             rows, "table_name string, position int, column_name string, data_type string, nullable boolean"
         )
 
     def load(self, analysed: DataFrame, apps: DataFrame) -> LoadResult:
-        """Upsert banks, conform and replace the review table, then verify.
+        """Upsert banks, conform and replace the review table as one change, then verify.
 
-        Validation (required columns, unknown bank labels) and both snapshot
-        writes happen before either table is repointed, so a failed load
-        leaves both tables as they were.
+        A load that fails, by an unknown bank label or while writing, leaves
+        both tables as they were.
         """
         conformed = conform_for_load(analysed, apps, check=True)
-        banks = upsert_dimension(self.read("banks"), bank_dimension(apps))
-        banks_path, _ = self.stage("banks", banks)
-        reviews_path, written = self.stage("reviews", conformed)
-        self.commit("banks", banks_path)
-        self.commit("reviews", reviews_path)
+        self.replace(banks=upsert_dimension(self.read("banks"), bank_dimension(apps)), reviews=conformed)
+        written = self.read("reviews").count()
         if written < LOAD_TARGET:
             log.warning("loaded %d reviews, under the target of %d", written, LOAD_TARGET)
         return LoadResult(written, verify_warehouse(self.read("reviews"), self.read("banks")))
 
-    def drop_tables(self) -> None:
-        for name in ("reviews", "banks"):
-            try:
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.table(name)}")
-            except AnalysisException:
-                pass
-
 
 # -- reference SQL (DuckDB) ------------------------------------------------------
 # Each constant states a check's expected result over the tables registered as

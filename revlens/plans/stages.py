@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from revlens.operators import cleaning, metrics
 from revlens.operators.lexicon import Lexicon
-from revlens.operators.model import Loader
+from revlens.operators.model import Scorer
 from revlens.operators.sentiment import LEXICON, add_sentiment
 from revlens.operators.themes import Taxonomy, assign_theme
 from revlens.sources import payloads
+from revlens.sources.snapshots import Snapshots
 
 log = logging.getLogger(__name__)
 
@@ -35,31 +36,36 @@ ANALYSED_COLUMNS = [
 
 
 def write_stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing it, and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Make ``df`` the current stage below ``path`` and read it back; earlier results stay readable."""
+    stage = Snapshots(df.sparkSession, path)
+    stage.publish(rows=df)
+    return stage.read("rows")
 
 
-def report(name: str, df: DataFrame) -> None:
-    """Log every row of a summary table, a partition at a time."""
-    for row in df.toLocalIterator():
-        log.info("%s: %s", name, row.asDict())
+def report(path: str, **tables: DataFrame) -> None:
+    """Write summary tables beside the stage below ``path`` and log their rows."""
+    stage = Snapshots(next(iter(tables.values())).sparkSession, path)
+    stage.publish(**tables)
+    for name in tables:
+        for row in stage.read(name).toLocalIterator():
+            log.info("%s: %s", name, row.asDict())
 
 
 def run_ingest(spark: SparkSession, store_payloads: DataFrame, apps: DataFrame, out: str, target: int | None = payloads.INGEST_TARGET) -> DataFrame:
     """Write the raw stage from landed payloads and report rows collected per bank."""
     raw = write_stage(payloads.ingest_store_feeds(store_payloads, apps, target), out)
-    report("collected", metrics.review_counts(raw))
+    report(out, collected=metrics.review_counts(raw))
     return raw
 
 
-def run_cleaning(raw: DataFrame, out: str, quarantine: str | None = None) -> DataFrame:
-    """Write the clean stage (and optionally the rejects beside it) and report the counters."""
-    clean = write_stage(cleaning.clean_reviews(raw), out)
-    if quarantine is not None:
-        cleaning.cleaning_rejects(raw).write.mode("overwrite").parquet(quarantine)
-    report("cleaning", cleaning.cleaning_stats(raw))
-    return clean
+def run_cleaning(raw: DataFrame, out: str) -> DataFrame:
+    """Write every raw row with the step that drops it; return the clean stage among them.
+
+    The counters and the rejects (:func:`cleaning.dropped_reviews`) come from the same written rows.
+    """
+    tagged = write_stage(cleaning.tag_cleaning(raw), out)
+    report(out, counters=cleaning.count_reasons(tagged))
+    return cleaning.kept_reviews(tagged)
 
 
 def analyse(
@@ -67,11 +73,11 @@ def analyse(
     taxonomy: Taxonomy,
     lexicon: Lexicon,
     backend: str = LEXICON,
-    loader: Loader | None = None,
+    scorer: Scorer | None = None,
 ) -> DataFrame:
     """Number clean reviews, add sentiment and a theme, and project the analysed stage."""
     numbered = cleaning.assign_review_ids(clean)
-    scored = add_sentiment(numbered, lexicon, "review", "rating", backend, loader)
+    scored = add_sentiment(numbered, lexicon, "review", "rating", backend, scorer)
     themed = assign_theme(scored, taxonomy, "review", "identified_theme")
     return themed.select(*[F.col("review").alias("review_text") if c == "review_text" else F.col(c) for c in ANALYSED_COLUMNS])
 
@@ -82,10 +88,13 @@ def run_analysis(
     lexicon: Lexicon,
     out: str,
     backend: str = LEXICON,
-    loader: Loader | None = None,
+    scorer: Scorer | None = None,
 ) -> DataFrame:
     """Write the analysed stage and report sentiment per bank and per rating."""
-    analysed = write_stage(analyse(clean, taxonomy, lexicon, backend, loader), out)
-    report("sentiment_by_bank", metrics.sentiment_by_bank(analysed))
-    report("sentiment_by_rating", metrics.sentiment_by_rating(analysed).orderBy("bank", "rating"))
+    analysed = write_stage(analyse(clean, taxonomy, lexicon, backend, scorer), out)
+    report(
+        out,
+        sentiment_by_bank=metrics.sentiment_by_bank(analysed),
+        sentiment_by_rating=metrics.sentiment_by_rating(analysed).orderBy("bank", "rating"),
+    )
     return analysed

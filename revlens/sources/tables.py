@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 STORE_PAYLOADS = "store_payloads"
+STORE_PAYLOAD_HISTORY = "store_payload_history"
 RAW_REVIEWS = "raw_reviews"
 SCORED_REVIEWS = "scored_reviews"
 CLASSIFIER_SCORES = "classifier_scores"
@@ -19,11 +20,13 @@ SENTIMENT_LEXICON = "sentiment_lexicon"
 THEME_KEYWORDS = "theme_keywords"
 STOP_WORDS = "stop_words"
 
+PAYLOAD_SCHEMA = (
+    "package_id string, feed string, page int, position bigint, reviewId string, review_id string, "
+    "content string, score int, at string, thumbs_up int, app_version string, fetched_at timestamp"
+)
 SCHEMAS = {
-    STORE_PAYLOADS: (
-        "package_id string, feed string, page int, position bigint, reviewId string, review_id string, "
-        "content string, score int, at string, thumbs_up int, app_version string, fetched_at timestamp"
-    ),
+    STORE_PAYLOADS: PAYLOAD_SCHEMA,
+    STORE_PAYLOAD_HISTORY: PAYLOAD_SCHEMA,
     RAW_REVIEWS: (
         "ingest_seq bigint, review string, rating string, date string, bank string, app_name string, "
         "source string, review_id string"
@@ -49,7 +52,7 @@ SCHEMAS = {
 
 
 # Tables whose rows grow with the data; the others are small fixed dimensions.
-GROWING = {STORE_PAYLOADS, RAW_REVIEWS, SCORED_REVIEWS, CLASSIFIER_SCORES, REVIEW_FACTS}
+GROWING = {STORE_PAYLOADS, STORE_PAYLOAD_HISTORY, RAW_REVIEWS, SCORED_REVIEWS, CLASSIFIER_SCORES, REVIEW_FACTS}
 
 
 def table_path(base: str, name: str) -> str:

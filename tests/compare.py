@@ -10,6 +10,7 @@ import duckdb
 
 PROJECT_TABLES = [
     "store_payloads",
+    "store_payload_history",
     "raw_reviews",
     "scored_reviews",
     "classifier_scores",

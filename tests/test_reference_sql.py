@@ -8,7 +8,7 @@ import pytest
 
 from revlens import jobs
 from revlens.functions import labels, text
-from revlens.operators import cleaning, insights, metrics, releases, themes, warehouse
+from revlens.operators import cleaning, insights, landing, metrics, releases, reliability, requests, themes, warehouse
 from revlens.sources import payloads, stage_csv
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -62,6 +62,10 @@ CASES = {
     "union_feeds": (jobs.union_feeds, payloads.UNION_FEEDS_SQL),
     "feed_overlap": (jobs.feed_overlap, payloads.FEED_OVERLAP_SQL),
     "version_regressions": (jobs.version_regressions, releases.VERSION_REGRESSIONS_SQL),
+    "late_landing_share": (jobs.late_landing_share, landing.LATE_LANDING_SHARE_SQL),
+    "model_agreement": (jobs.model_agreement, reliability.MODEL_AGREEMENT_SQL),
+    "language_reliability": (jobs.language_reliability, reliability.LANGUAGE_RELIABILITY_SQL),
+    "requests_and_complaints": (jobs.requests_and_complaints, requests.REQUESTS_AND_COMPLAINTS_SQL),
     "csv_round_trip": (jobs.csv_round_trip, stage_csv.CSV_ROUND_TRIP_SQL),
 }
 
