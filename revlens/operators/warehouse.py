@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.text import is_blank_spaces
-from revlens.operators.cleaning import assign_review_ids
+from revlens.operators.cleaning import CLEAN_REVIEWS_SQL, assign_review_ids
+from revlens.sources.payloads import UNION_FEEDS_SQL
 from revlens.sources.snapshots import Snapshots
 
 log = logging.getLogger(__name__)
@@ -484,6 +485,15 @@ FROM scored_reviews s LEFT JOIN bank_apps a ON a.bank_key = s.bank
 WHERE s.rating BETWEEN 1 AND 5
 """
 
+LOAD_CLEAN_REVIEWS_SQL = f"""
+WITH raw_reviews AS (SELECT * REPLACE (CAST(rating AS VARCHAR) AS rating) FROM ({UNION_FEEDS_SQL}))
+SELECT CAST(row_number() OVER (ORDER BY ingest_seq) AS BIGINT) AS review_id, a.registry_order AS bank_id,
+       review AS review_text, CAST(rating AS SMALLINT) AS rating, date AS review_date,
+       CAST(NULL AS VARCHAR) AS sentiment_label, CAST(NULL AS DOUBLE) AS sentiment_score,
+       CAST(NULL AS VARCHAR) AS identified_theme, source
+FROM ({CLEAN_REVIEWS_SQL}) c JOIN bank_apps a ON a.bank_key = c.bank
+"""
+
 REPLACE_REVIEWS_SQL = """
 SELECT CAST(COUNT(*) AS BIGINT) AS rows_written FROM (""" + CONFORM_FOR_LOAD_SQL + """)
 """

@@ -9,6 +9,7 @@ import os
 import pytest
 
 from revlens import jobs
+from revlens.operators.model import batched
 
 
 def physical_plan(df) -> str:
@@ -44,7 +45,8 @@ def test_no_python_evaluation(spark, data_root, name):
 
 
 def test_model_backend_uses_arrow_batches(spark, data_root):
-    plan = physical_plan(jobs.model_sentiment(spark, os.path.join(data_root, "sf0.001")))
+    scorer = batched(lambda: lambda texts: [("POSITIVE", 1.0)] * len(texts))
+    plan = physical_plan(jobs.model_sentiment(spark, os.path.join(data_root, "sf0.001"), scorer))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
 
 

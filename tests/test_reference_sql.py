@@ -26,6 +26,7 @@ CASES = {
     "unknown_banks": (jobs.unknown_banks, warehouse.UNKNOWN_BANKS_SQL),
     "conform_for_load": (jobs.conform_for_load, warehouse.CONFORM_FOR_LOAD_SQL),
     "load_warehouse": (jobs.load_warehouse, warehouse.CONFORM_FOR_LOAD_SQL),
+    "load_clean_reviews": (jobs.load_clean_reviews, warehouse.LOAD_CLEAN_REVIEWS_SQL),
     "replace_reviews": (jobs.replace_reviews, warehouse.REPLACE_REVIEWS_SQL),
     "warehouse_tables": (jobs.warehouse_tables, warehouse.WAREHOUSE_TABLES_SQL),
     "review_counts": (jobs.review_counts, metrics.REVIEW_COUNTS_SQL),

@@ -13,7 +13,7 @@ from revlens.functions import labels
 from revlens.functions.parsing import parse_stars, utc_day
 from revlens.functions.text import is_blank, normalize_text
 from revlens.operators import cleaning, insights, metrics, warehouse
-from revlens.operators.model import model_sentiment, valence_classifier
+from revlens.operators.model import batched, model_sentiment
 from revlens.operators.ordering import dense_sequence
 from revlens.sources import stage_csv
 from revlens.sources.tables import SCHEMAS
@@ -174,7 +174,7 @@ def test_recommendation_fallback_and_half_even(spark):
 def test_warehouse_failed_load_keeps_old_tables(spark):
     root = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
     apps = spark.createDataFrame([("A", "p.a", "App A", "A", None, 1)], SCHEMAS["bank_apps"])
-    wh = warehouse.Warehouse(spark, root, database="wh_failed_load")
+    wh = warehouse.Warehouse(spark, root)
     wh.ensure_tables()
     good = _scored(spark, [("A", 5, "positive", "UI", "ok")])
     assert wh.load(good, apps).rows_written == 1
@@ -185,6 +185,17 @@ def test_warehouse_failed_load_keeps_old_tables(spark):
     assert [r.review_text for r in wh.read("reviews").collect()] == ["ok"]
     wh.ensure_tables()
     assert wh.read("banks").count() == 1
+    # The bank table is written before the review table fails; neither may change.
+    broken = good.withColumn("review_text", F.raise_error(F.lit("made up for the test")).cast("string"))
+    with pytest.raises(Exception, match="made up for the test"):
+        wh.load(broken, apps.withColumn("app_name", F.lit("Renamed")))
+    assert [r.app_name for r in wh.read("banks").collect()] == ["App A"]
+    assert [r.review_text for r in wh.read("reviews").collect()] == ["ok"]
+    # A second load replaces the first, also through a newly opened warehouse.
+    wh.load(_scored(spark, [("A", 2, "negative", "UI", "new")] * 2), apps)
+    again = warehouse.Warehouse(spark, root)
+    again.ensure_tables()
+    assert [r.review_text for r in again.read("reviews").collect()] == ["new", "new"]
 
 
 def test_conform_requires_columns(spark):
@@ -210,10 +221,12 @@ def test_csv_round_trip_keeps_text(spark):
 
 
 def test_model_harness_batches(spark):
-    loader = valence_classifier({"good": 2.0, "bad": -2.0})
+    def loader():
+        return lambda texts: [("NEGATIVE", 0.9) if "bad" in t else ("POSITIVE", 0.9 if "good" in t else 0.5) for t in texts]
+
     df = spark.createDataFrame([(i, t) for i, t in enumerate(["good", "bad", "", None, "meh"] * 20)], "id int, t string")
-    one = {r.id: (r.label, r.score) for r in model_sentiment(df.repartition(1), loader, "t", batch_size=1).collect()}
-    many = {r.id: (r.label, r.score) for r in model_sentiment(df.repartition(4), loader, "t", batch_size=32).collect()}
+    one = {r.id: (r.label, r.score) for r in model_sentiment(df.repartition(1), batched(loader, 1), "t").collect()}
+    many = {r.id: (r.label, r.score) for r in model_sentiment(df.repartition(4), batched(loader), "t").collect()}
     assert one == many
     assert one[0][0] == "positive" and one[1][0] == "negative"
     assert one[2] == ("neutral", 0.0) and one[3] == ("neutral", 0.0) and one[4][0] == "neutral"
