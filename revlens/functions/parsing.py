@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from revlens.functions.text import _col, strip_ws
+from revlens.functions.text import _col, sql_strip, strip_ws
 
 # A decimal number: optional sign, digits with optional fraction (or a bare
 # fraction), optional exponent.
@@ -72,3 +72,14 @@ def utc_instant(c) -> Column:
     return F.when(
         t.rlike(ISO_INSTANT_PATTERN), F.concat(day_part, F.lit("T"), time, zone).try_cast("timestamp")
     ).when(t.rlike("^[0-9]{13}$"), F.timestamp_millis(t.try_cast("bigint")))
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+
+def sql_utc_instant(expr: str) -> str:
+    """DuckDB expression for :func:`utc_instant`."""
+    text = sql_strip(expr)
+    iso = "[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?"
+    return f"""CASE WHEN regexp_full_match({text}, '[0-9]{{13}}')
+                    THEN CAST(make_timestamp(TRY_CAST({text} AS BIGINT) * 1000) AS TIMESTAMPTZ)
+                    WHEN regexp_full_match({text}, '{iso}') THEN TRY_CAST({text} AS TIMESTAMPTZ) END"""

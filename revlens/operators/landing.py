@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.parsing import utc_instant
-from revlens.functions.text import sql_strip
+from revlens.functions.parsing import sql_utc_instant, utc_instant
 
 DAY_MICROS = 86_400_000_000
 DELAY_WEEKS = (2, 4, 8)
@@ -33,11 +32,8 @@ def late_landing_share(payloads: DataFrame) -> DataFrame:
 # -- reference SQL (DuckDB) ------------------------------------------------------
 
 LATE_LANDING_SHARE_SQL = f"""
-WITH t AS (SELECT package_id, fetched_at, {sql_strip('"at"')} AS a FROM store_payload_history),
-p AS (SELECT package_id, CAST(fetched_at AS TIMESTAMPTZ) AS landed,
-        CASE WHEN regexp_full_match(a, '[0-9]{{13}}') THEN CAST(make_timestamp(TRY_CAST(a AS BIGINT) * 1000) AS TIMESTAMPTZ)
-             WHEN regexp_full_match(a, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?)?')
-             THEN TRY_CAST(a AS TIMESTAMPTZ) END AS written FROM t),
+WITH p AS (SELECT package_id, CAST(fetched_at AS TIMESTAMPTZ) AS landed, {sql_utc_instant('"at"')} AS written
+           FROM store_payload_history),
 d AS (SELECT package_id, CAST(date_trunc('week', landed) AS DATE) AS landing_week,
              epoch_us(landed) - epoch_us(written) AS delay FROM p)
 SELECT package_id, landing_week, CAST(COUNT(*) AS BIGINT) AS rows, CAST(COUNT(delay) AS BIGINT) AS dated_rows,

@@ -32,7 +32,9 @@ class BatchTable:
         """Rows of all batches before ``batch_id`` (empty when there are none yet)."""
         try:
             table = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/batch=*")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
         return table.filter(F.col("batch") < batch_id).drop("batch")
 

@@ -16,6 +16,7 @@ from revlens.functions.parsing import parse_stars, utc_day
 from revlens.functions.text import is_blank, text_key
 from revlens.operators import metrics
 from revlens.operators.cleaning import CLEAN_COLUMNS, DEFAULT_SOURCE, RAW_COLUMNS
+from revlens.operators.revisions import CURRENT_COLUMNS, current_reviews
 from revlens.sources.payloads import RAW_STAGE_COLUMNS, feed_rank, map_payloads, store_id
 from revlens.sources.tables import SCHEMAS
 from revlens.streaming.dedup import BatchTable, first_unseen
@@ -145,6 +146,42 @@ def read_payload_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     return BatchTable(spark, f"{out_dir}/raw").read().select("package_id", "feed", "position", *RAW_STAGE_COLUMNS)
 
 
+# -- current reviews ----------------------------------------------------------
+
+def start_current_reviews_stream(
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int = 1,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep the current version of every store review as payloads land, in any order.
+
+    Spark's keyed state holds each review's versions, so a batch costs its own
+    rows. Every batch writes the reviews that it touched; a repeated batch
+    rewrites the same files.
+    """
+    changes = current_reviews(_source(spark, source_dir, SCHEMAS["store_payload_history"], max_files_per_trigger))
+    out = BatchTable(spark, f"{out_dir}/reviews")
+    writer = (
+        changes.writeStream.outputMode("update")
+        .foreachBatch(_snapshot_handler(out, lambda df: df))
+        .option("checkpointLocation", checkpoint_dir)
+        .queryName("current_reviews_stream")
+    )
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def read_current_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each review as the latest batch that touched it left it."""
+    root = f"{out_dir}/reviews"
+    changes = spark.read.option("basePath", root).parquet(f"{root}/batch=*")
+    keys = CURRENT_COLUMNS[:2]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*CURRENT_COLUMNS[2:]), "batch").alias("_review"))
+    return latest.select(*keys, "_review.*")
+
+
 # -- sentiment summaries ----------------------------------------------------
 
 def _snapshot_handler(out: BatchTable, finish):
