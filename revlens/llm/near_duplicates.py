@@ -38,6 +38,7 @@ BANDS, ROWS = 12, 4
 COMMON = 0.005
 WEIGHT_STEPS = 64
 _BLOCK = 1 << 15
+_SLICE_BYTES = 1 << 20
 
 
 def _gamma_quantiles(steps: int = 1 << 16) -> np.ndarray:
@@ -110,7 +111,7 @@ def sample(shingle: np.ndarray, weight: np.ndarray, first: np.ndarray, quantiles
 def _signatures(frequent: tuple[np.ndarray, np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         quantiles = _gamma_quantiles()
-        for batch in slices(batches):
+        for batch in slices(batches, size=_SLICE_BYTES):
             doc, shingle, times = shingles(find_words(batch.column("text")))
             weight = _weights(shingle, times, frequent)
             owner, first = np.unique(doc, return_index=True)
@@ -134,7 +135,7 @@ def _signatures(frequent: tuple[np.ndarray, np.ndarray]):
 
 def _sets(frequent: tuple[np.ndarray, np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=_SLICE_BYTES):
             doc, shingle, times = shingles(find_words(batch.column("text")))
             weight = _weights(shingle, times, frequent)
             owner, first = np.unique(doc, return_index=True)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,23 +32,29 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """``base**i`` and its inverse modulo 2**64 for i below ``2**bits``."""
-    tables = []
-    for b in (base, pow(base, -1, 1 << 64)):
-        table = np.ones(1 << bits, np.uint64)
-        for k in range(bits):
-            table[1 << k : 2 << k] = table[: 1 << k] * np.uint64(pow(b, 1 << k, 1 << 64))
-        tables.append(table)
-    return tables[0], tables[1]
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
+def _powers(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """``base**i`` and its inverse modulo 2**64 for i up to ``count`` at least; the longest tables so far are kept."""
+    if base not in _POWERS or len(_POWERS[base][0]) <= count:
+        bits = max(20, count.bit_length())
+        tables = []
+        for b in (base, pow(base, -1, 1 << 64)):
+            table = np.ones(1 << bits, np.uint64)
+            for k in range(bits):
+                table[1 << k : 2 << k] = table[: 1 << k] * np.uint64(pow(b, 1 << k, 1 << 64))
+            tables.append(table)
+        _POWERS[base] = tables[0], tables[1]
+    return _POWERS[base]
 
 
 def _sums(values: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
     """Running sums of ``values[i] * base**i`` with a leading zero, and the inverse powers."""
-    up, down = _powers(base, max(22, int(len(values)).bit_length()))
+    up, down = _powers(base, len(values))
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[: len(values)], out=sums[1:])
+    np.multiply(values, up[: len(values)], out=sums[1:])
+    np.cumsum(sums, out=sums)
     return sums, down
 
 
@@ -139,14 +144,14 @@ def whole_texts(texts: pa.Array) -> Words:
     return Words(data, offsets, np.searchsorted(start, offsets), start, end, hashed)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``SLICE_BYTES`` of text (one document at
-    least) and at most ``SLICE_ROWS`` documents."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds at most ``size`` bytes of text (one document at
+    least) and ``SLICE_ROWS`` documents."""
     for batch in batches:
         _, offsets = text_buffers(batch.column(column))
         at = 0
         while at < len(batch):
-            to = int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1
+            to = int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1
             to = min(max(to, at + 1), at + SLICE_ROWS, len(batch))
             yield batch.slice(at, to - at)
             at = to
