@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from revlens.operators import cleaning, metrics
@@ -51,8 +52,6 @@ def test_sentiment_summary_stream_does_not_double_count(spark):
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     landing, out, ckpt = f"{root}/landing", f"{root}/out", f"{root}/ckpt"
     schema = SCHEMAS["scored_reviews"]
-    import datetime as dt
-
     rows = [
         (i, "t", label, score, "UI", bank, 5, dt.date(2024, 1 + i % 3, 1), 0.0)
         for i, (bank, label, score) in enumerate(
@@ -68,3 +67,21 @@ def test_sentiment_summary_stream_does_not_double_count(spark):
     got = normalized(streams.read_sentiment_by_bank(spark, out).collect())
     want = normalized(metrics.sentiment_by_bank(df).select(*streams.read_sentiment_by_bank(spark, out).columns).collect())
     assert got == want
+
+
+def test_current_reviews_keep_the_newest_version(spark):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    landing, out, ckpt = f"{root}/landing", f"{root}/out", f"{root}/ckpt"
+    # Made-up payloads: the second landing brings an older version of r1 and a revision of r2.
+    landings = [
+        [("r1", "now fine", 4, "2024-03-02"), ("r2", "slow", 2, None), ("", "no id", 1, "2024-03-01")],
+        [("r1", "broken", 1, "2024-02-01"), ("r2", None, 5, "2024-03-05"), ("r3", "new", 3, "2024-03-05")],
+    ]
+    for day, rows in enumerate(landings, 1):
+        landed = dt.datetime(2024, 4, day)
+        payloads = [("app", "newest", 0, i, rid, None, text, stars, at, 0, "1.0", landed) for i, (rid, text, stars, at) in enumerate(rows)]
+        df = spark.createDataFrame(payloads, SCHEMAS["store_payload_history"])
+        df.union(df).write.mode("append").parquet(landing)
+        streams.start_current_reviews_stream(spark, landing, out, ckpt).awaitTermination()
+    got = {r.review_id: (r.review, r.rating, r.first_rating, r.revisions) for r in streams.read_current_reviews(spark, out).collect()}
+    assert got == {"r1": ("now fine", 4, 1, 1), "r2": (None, 5, 2, 0), "r3": ("new", 3, 3, 0)}
