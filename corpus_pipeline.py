@@ -21,10 +21,9 @@ MIN_LANGUAGE_SHARE = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and documents that no language makes up half of."""
-    found = language_id.identify_language(docs, language_id.train(docs))
-    rejected = found.where((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SHARE))
-    rejected = stored(rejected.select(F.col("doc_id").alias("_id")).distinct(), "rejected_languages")
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    others = [c for c in docs.columns if c != "doc_id"]
+    found = language_id.identify_language(docs, language_id.train(docs), also=others)
+    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SHARE)).select(docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,10 +33,12 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the least id."""
-    found = near_duplicates.near_duplicate_classes(docs)
-    first = stored(found.select("class_id").distinct(), "first_documents")
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("class_id")), "left_semi").dropDuplicates(["doc_id"])
+    """Of each group of near duplicates, keep the document with the least id; ids may be null or shared."""
+    first = near_duplicates.first_of_each_class(docs).select(F.col("doc_id").alias("_id"), F.col("node").alias("_node"))
+    first = stored(first, "first_documents")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_node"))
+    kept = docs.withColumn("_digest", near_duplicates.text_digest()).join(first, same, "left_semi")
+    return kept.dropDuplicates(["doc_id", "_digest"]).drop("_digest")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

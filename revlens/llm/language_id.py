@@ -10,13 +10,14 @@ most of its letters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from revlens.llm.tables import share_of
 from revlens.llm.words import Words, find_words, slices
@@ -142,7 +143,7 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_PEN
     return path
 
 
-def _identify(model: LanguageModel, penalty: float):
+def _identify(model: LanguageModel, penalty: float, also: Sequence[str]):
     span_type = pa.list_(pa.struct([("first_word", pa.int32()), ("words", pa.int32()), ("lang", pa.string())]))
     names = np.array([*model.languages, UNKNOWN], object)
 
@@ -170,25 +171,29 @@ def _identify(model: LanguageModel, penalty: float):
             spans = pa.StructArray.from_arrays([pa.array(at), pa.array(lengths.astype(np.int32)), pa.array(names[path[opens]], pa.string())], fields=list(span_type.value_type))
             share = np.where(silent, 0.0, weight.max(axis=1) / np.maximum(total, 1))
             columns = [pa.array(names[label], pa.string()), pa.array(share), pa.ListArray.from_arrays(pa.array(ends), spans)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "lang_pred", "score", "spans"])
+            columns = [batch.column("doc_id"), *columns, *map(batch.column, also)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "spans", *also])
 
     return run
 
 
-def identify_language(documents: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
+def identify_language(documents: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY, also: Sequence[str] = ()) -> DataFrame:
     """The language of every whole text, from its text alone.
 
-    Returns one row per input row: ``doc_id, lang_pred, score, spans``. ``score``
+    Returns one row per input row: ``doc_id, lang_pred, score, spans`` and the
+    columns named in ``also``. ``score``
     is the share of the letters that lie in spans of that language; a span holds
     its first word, its number of words and its language. A text that is null or
     has no letters is ``und`` with score 0, as is every text if the model has
     learned no language.
     """
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, lang_pred string, score double, spans array<struct<first_word: int, words: int, lang: string>>"
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *[c for c in also if c != "text"])
+    schema = StructType.fromDDL("doc_id long, lang_pred string, score double, spans array<struct<first_word: int, words: int, lang: string>>")
+    schema = StructType([*schema.fields, *(rows.schema[c] for c in also)])
+    nothing = F.array().cast("array<struct<first_word: int, words: int, lang: string>>")
+    unknown = ["doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), nothing.alias("spans"), *also]
     if not model.languages:
-        nothing = F.array().cast("array<struct<first_word: int, words: int, lang: string>>")
-        return rows.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), nothing.alias("spans"))
-    known = rows.where(F.col("text").rlike(r"\p{L}")).mapInArrow(_identify(model, penalty), schema)
+        return rows.select(*unknown)
+    known = rows.where(F.col("text").rlike(r"\p{L}")).mapInArrow(_identify(model, penalty, also), schema)
     silent = rows.where(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    return known.union(silent.select("doc_id", F.lit(UNKNOWN), F.lit(0.0), F.array().cast("array<struct<first_word: int, words: int, lang: string>>")))
+    return known.union(silent.select(*unknown))

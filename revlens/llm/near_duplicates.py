@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.tables import stored
@@ -177,16 +177,15 @@ def classes(links: DataFrame) -> DataFrame:
         labels = joined.select("node", "label")
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Group documents whose weighted Jaccard similarity is ``similarity`` or more.
+def text_digest() -> Column:
+    """The same number for equal texts; null counts as empty."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
-    Returns one row per input row: ``doc_id, class_id, class_docs``, where
-    ``class_id`` is the least id of the class. Equal texts are in one class, null
-    and empty texts in another; a text of one to four words is one shingle.
-    Repeated ids are grouped by their texts. Empty input gives no rows.
-    """
+
+def _classed(documents: DataFrame, similarity: float) -> DataFrame:
+    """One row per document: ``doc_id, node, _class``, where ``node`` is the digest of its text."""
     text = F.coalesce("text", F.lit(""))
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("node"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), text_digest().alias("node"))
     names = stored(texts.select("doc_id", "node"), "text_names")
     frequent = frequent_shingles(texts, names.count())
     signed = stored(texts.select("node", "text").mapInArrow(_signatures(frequent), "node long, bands array<long>"), "signatures")
@@ -220,6 +219,26 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
         buckets = stored(left.join(shared, "bucket"), "buckets")
     labelled = names if links is None else names.join(classes(links), "node", "left")
     label = F.lit(None).cast("long") if links is None else F.col("label")
-    labelled = labelled.select("doc_id", F.coalesce(label, "node").alias("_class"))
+    return labelled.select("doc_id", "node", F.coalesce(label, "node").alias("_class"))
+
+
+def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Group documents whose weighted Jaccard similarity is ``similarity`` or more.
+
+    Returns one row per input row: ``doc_id, class_id, class_docs``, where
+    ``class_id`` is the least id of the class. Equal texts are in one class, null
+    and empty texts in another; a text of one to four words is one shingle.
+    Repeated ids are grouped by their texts. Empty input gives no rows.
+    """
+    labelled = _classed(documents, similarity)
     sizes = labelled.groupBy("_class").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_docs"))
     return labelled.join(sizes, "_class").select("doc_id", "class_id", "class_docs")
+
+
+def first_of_each_class(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``doc_id, node`` of one document per class: the least id, and the digest of its text (see ``text_digest``).
+
+    Ids may be null or shared by different texts; a null id counts as the greatest.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("_null"), "doc_id", "node")).alias("first")
+    return _classed(documents, similarity).groupBy("_class").agg(first).select("first.doc_id", "first.node")

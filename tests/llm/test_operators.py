@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from revlens.llm import (
     byte_bpe, fertility, language_id, line_templates, near_duplicates, packing, personal_data, sharding, substring_dedup, winnowing,
 )
@@ -172,6 +173,16 @@ def test_near_duplicates(spark):
     assert {r.doc_id: r.class_id for r in rows} == want
 
 
+def test_documents_without_own_ids_are_kept(spark):
+    texts = [prose(60) for _ in range(6)]
+    rows = [(None, t) for t in texts[:3]] + [(7, t) for t in texts[3:]] + [(None, "12 34"), (7, "56"), (None, texts[0]), (9, texts[0])]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    known = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert known.columns == docs.columns and sorted(r.text for r in known.collect()) == sorted([*texts, texts[0], texts[0]])
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each_group(spark, known, "").collect()]
+    assert sorted(kept, key=str) == sorted([(9, texts[0])] + [(None, t) for t in texts[1:3]] + [(7, t) for t in texts[3:]], key=str)
+
+
 def test_languages_and_spans(spark):
     one, two = "the house and the garden were quiet ", "das haus und der garten waren still "
     labelled = spark.createDataFrame([(one * 3, "en"), (two * 3, "de")] * 20, "text string, lang string")
