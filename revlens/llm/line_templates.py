@@ -2,10 +2,13 @@
 
 A fixed-depth tree sorts lines by their number of words, then by their leading
 words, where a word with a digit in it counts as a variable. In a leaf, a word
-that many lines share at a place belongs to the template; other places are
-variable fields. Lines of one template that recur in many documents, between
-different neighbours, are boilerplate and are dropped. Whole copied documents
-don't count as recurrence: their lines always have the same neighbours.
+that many lines share at a place belongs to the template; other
+places are variable fields. Lines that recur in many documents, word for word or
+by their template, are boilerplate and are dropped.
+
+Copied documents don't count as recurrence. Documents are told apart by what is left
+of them without their recurring lines. Where next to nothing is left, as in
+copies with small edits, the recurring lines themselves stand for the document.
 """
 
 from __future__ import annotations
@@ -17,11 +20,13 @@ from pyspark.sql import functions as F
 
 from revlens.llm.tables import stored
 
-#: A template is boilerplate from this many different surroundings on.
-MIN_SURROUNDINGS = 10
+#: A template is boilerplate from this many different documents on.
+MIN_DOCUMENTS = 10
 LEADING_WORDS = 3
 #: At least this share of a template's words is fixed.
 MIN_FIXED = 0.6
+#: A document with less than this share of its characters outside recurring lines is told apart by those lines.
+MIN_OWN = 0.1
 
 
 def _leaf(line: Column) -> Column:
@@ -32,51 +37,64 @@ def _leaf(line: Column) -> Column:
     return F.when(line != "", F.xxhash64(count, leading))
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    """One row per line that isn't blank: document, line number, leaf and the leaves around it."""
-    lines = texts.select("doc_id", F.split("text", "\n").alias("lines"))
-    lines = lines.withColumn("leaves", F.transform("lines", _leaf))
-    around = lambda i, step: F.coalesce(F.get("leaves", i + step), F.lit(0))
-    rows = F.transform(
-        "lines",
-        lambda line, i: F.struct(i.alias("at"), F.get("leaves", i).alias("leaf"), F.xxhash64(around(i, -1), around(i, 1)).alias("around")),
-    )
-    return lines.select("doc_id", F.inline(F.filter(rows, lambda r: r["leaf"].isNotNull())))
-
-
-def boilerplate_lines(texts: DataFrame, surroundings: int = MIN_SURROUNDINGS) -> DataFrame:
-    """``doc_id, at`` of every line whose template recurs between at least ``surroundings`` different neighbours."""
-    places = stored(_lines(texts), "line_leaves")
-    busy = places.groupBy("leaf").agg(F.count_distinct("around").alias("_n")).where(F.col("_n") >= surroundings).select("leaf")
-    places = places.join(busy, "leaf", "left_semi").groupBy(F.col("doc_id").alias("_id"))
-    places = places.agg(F.collect_set(F.struct("at", "leaf", "around")).alias("places"))
-    joined = texts.join(places, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    read = lambda lines: F.transform("places", lambda p: F.struct(p["at"], p["leaf"], p["around"], F.trim(F.get(lines, p["at"])).alias("line")))
-    lines = joined.select("doc_id", F.inline(F.transform(F.array(F.split("text", "\n")), read)[0]))
-    words = lines.select("leaf", F.posexplode(F.split("line", " ")).alias("place", "word"))
-    shared = words.groupBy("leaf", "place", "word").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= surroundings)
+def _part(line: Column) -> Column:
+    """A line's part in the digest of its document, small enough to sum; 0 for a blank line."""
+    return F.when(F.trim(line) == "", 0).otherwise(F.shiftrightunsigned(F.xxhash64(F.trim(line)), 24))
+
+
+def _row() -> Column:
+    """Names a document by its id and text, as ids may be null or shared."""
+    return F.xxhash64("doc_id", "text")
+
+
+def boilerplate_lines(texts: DataFrame, documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """``row, at`` of every line that recurs in at least ``documents`` different documents."""
+    leaves = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), _leaf(line).alias("leaf")))
+    places = texts.select(_row().alias("row"), F.xxhash64("text").alias("doc"), F.inline(F.filter(leaves, lambda p: p["leaf"].isNotNull())))
+    places = stored(places, "line_leaves")
+    busy = places.groupBy("leaf").agg(F.count_distinct("doc").alias("_n"), F.count("doc").alias("leaf_lines")).where(F.col("_n") >= documents)
+    places = places.join(busy.drop("_n"), "leaf").groupBy("row").agg(F.collect_set(F.struct("at", "leaf", "leaf_lines")).alias("places"))
+    joined = texts.withColumn("row", _row()).join(places, "row").withColumn("lines", F.split("text", "\n"))
+    read = F.transform("places", lambda p: F.struct(p["at"], p["leaf"], p["leaf_lines"], F.trim(F.get("lines", p["at"])).alias("line")))
+    sum_of = lambda part: F.aggregate("lines", F.lit(0).cast("long"), lambda done, line: done + part(line))
+    whole, size = sum_of(_part), sum_of(lambda line: F.length(F.trim(line)))
+    lines = joined.select("row", F.xxhash64("text").alias("doc"), size.alias("size"), whole.alias("whole"), read.alias("read"))
+    lines = lines.select("row", "doc", "size", "whole", F.inline("read"))
+
+    words = lines.select("leaf", "leaf_lines", F.posexplode(F.split("line", " ")).alias("place", "word"))
+    shared = words.groupBy("leaf", "leaf_lines", "place", "word").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= documents)
     fixed = shared.groupBy("leaf").agg(F.collect_set(F.concat_ws(" ", "place", "word")).alias("fixed"))
     marked = F.transform(F.split("line", " "), lambda word, i: F.when(F.array_contains("fixed", F.concat_ws(" ", i, word)), word).otherwise("\u0000"))
-    templates = lines.join(fixed, "leaf").withColumn("template", marked)
+    templates = lines.join(fixed, "leaf", "left").withColumn("template", marked)
     variable = F.size(F.filter("template", lambda word: word == "\u0000"))
-    templates = templates.where(variable <= (1 - MIN_FIXED) * F.size("template"))
-    templates = templates.select("doc_id", "at", "around", F.xxhash64("leaf", "template").alias("template"))
-    recurring = templates.groupBy("template").agg(F.count_distinct("around").alias("_n")).where(F.col("_n") >= surroundings)
-    return templates.join(recurring, "template", "left_semi").select("doc_id", "at")
+    template = F.when(variable <= (1 - MIN_FIXED) * F.size("template"), F.xxhash64("leaf", "template"))
+    ways = F.array_compact(F.array(F.xxhash64("line"), template))
+    templates = templates.select("row", "doc", "size", "whole", "at", _part(F.col("line")).alias("part"), F.length("line").alias("chars"), F.explode(ways).alias("template"))
+    templates = stored(templates, "line_templates")
+
+    def recurring(rows: DataFrame, by: str) -> DataFrame:
+        often = rows.groupBy("template").agg(F.count_distinct(by).alias("_n")).where(F.col("_n") >= documents)
+        return rows.join(often, "template", "left_semi")
+
+    found = stored(recurring(templates, "doc"), "recurring_lines")
+    lines = found.groupBy("row", "size", "whole").agg(F.collect_set(F.struct("at", "part", "chars")).alias("lines"), F.min("template").alias("least"))
+    total = lambda name: F.aggregate(F.col(f"lines.{name}"), F.lit(0).cast("long"), lambda done, x: done + x)
+    own = F.when(F.col("size") - total("chars") >= MIN_OWN * F.col("size"), F.col("whole") - total("part")).otherwise(F.col("least"))
+    return recurring(found.join(lines.select("row", own.alias("own")), "row"), "own").select("row", "at")
 
 
-def drop_boilerplate(documents: DataFrame, surroundings: int = MIN_SURROUNDINGS, also: Sequence[str] = ()) -> DataFrame:
-    """Drop boilerplate lines from every whole text.
+def drop_boilerplate(documents: DataFrame, least: int = MIN_DOCUMENTS, also: Sequence[str] = ()) -> DataFrame:
+    """Drop lines that recur in at least ``least`` different documents from every whole text.
 
     Returns one row per input row: ``doc_id, kept_text, n_lines, n_dropped`` and the
     columns named in ``also``.
     Lines end at newlines and are compared without outer spaces. Blank lines
-    stay. A null or empty text stays as it is and counts as one line. An id names
-    one document; rows that share an id lose the lines found in any of them.
+    stay. A null or empty text stays as it is and counts as one line. Ids may be
+    null or shared.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *also)
-    places = boilerplate_lines(texts.select("doc_id", "text"), surroundings).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("at").alias("dropped"))
-    joined = texts.join(places, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    places = boilerplate_lines(texts.select("doc_id", "text"), least).groupBy("row").agg(F.collect_set("at").alias("dropped"))
+    joined = texts.withColumn("row", _row()).join(places, "row", "left")
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     kept = F.filter(lines, lambda line, i: ~F.array_contains("dropped", i))
     untouched = F.col("dropped").isNull()

@@ -133,6 +133,16 @@ def test_boilerplate_lines_go_and_copies_stay(spark):
     assert all(rows[i].kept_text == copy for i in range(30, 60)) and rows[60].kept_text is None and rows[61].kept_text == ""
 
 
+def test_boilerplate_between_blank_lines_and_in_footers(spark):
+    footer = "Subscribe to our weekly letter\nAll content is owned by the publisher\nContact the office for reprints"
+    texts = [f"{prose(12)}\n\nShare this page with friends\n\n{prose(12)}\n\n{footer}" for _ in range(15)]
+    original = [prose(10) for _ in range(20)]
+    copies = ["\n".join(prose(10) if k == i % 20 else line for k, line in enumerate(original)) for i in range(40)]
+    rows = {r.doc_id: r for r in line_templates.drop_boilerplate(frame(spark, texts + copies)).collect()}
+    assert all(rows[i].kept_text.split("\n") == [line for k, line in enumerate(texts[i].split("\n")) if k not in (2, 6, 7, 8)] for i in range(15))
+    assert all(rows[i].kept_text == copies[i - 15] for i in range(15, 55))
+
+
 def test_shards_hold_the_mixture(docs):
     rows = sharding.interleaved_shards(docs, 4).toPandas()
     sizes = rows.groupby("shard").size()
