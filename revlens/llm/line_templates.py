@@ -2,7 +2,7 @@
 
 A fixed-depth tree sorts lines by their number of words, then by their leading
 words, where a word with a digit in it counts as a variable. In a leaf, a word
-that many lines share at a place belongs to the template; other
+that a good share of the lines has at a place belongs to the template; other
 places are variable fields. Lines that recur in many documents, word for word or
 by their template, are boilerplate and are dropped.
 
@@ -23,6 +23,8 @@ from revlens.llm.tables import stored
 #: A template is boilerplate from this many different documents on.
 MIN_DOCUMENTS = 10
 LEADING_WORDS = 3
+#: A word belongs to the template if at least this share of the leaf's lines has it at its place.
+FIXED_SHARE = 0.2
 #: At least this share of a template's words is fixed.
 MIN_FIXED = 0.6
 #: A document with less than this share of its characters outside recurring lines is told apart by those lines.
@@ -62,7 +64,7 @@ def boilerplate_lines(texts: DataFrame, documents: int = MIN_DOCUMENTS) -> DataF
     lines = lines.select("row", "doc", "size", "whole", F.inline("read"))
 
     words = lines.select("leaf", "leaf_lines", F.posexplode(F.split("line", " ")).alias("place", "word"))
-    shared = words.groupBy("leaf", "leaf_lines", "place", "word").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= documents)
+    shared = words.groupBy("leaf", "leaf_lines", "place", "word").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= FIXED_SHARE * F.col("leaf_lines"))
     fixed = shared.groupBy("leaf").agg(F.collect_set(F.concat_ws(" ", "place", "word")).alias("fixed"))
     marked = F.transform(F.split("line", " "), lambda word, i: F.when(F.array_contains("fixed", F.concat_ws(" ", i, word)), word).otherwise("\u0000"))
     templates = lines.join(fixed, "leaf", "left").withColumn("template", marked)

@@ -143,6 +143,13 @@ def test_boilerplate_between_blank_lines_and_in_footers(spark):
     assert all(rows[i].kept_text == copies[i - 15] for i in range(15, 55))
 
 
+def test_frequent_values_of_a_field_stay_variable(spark):
+    # Each of 40 days and 40 names occurs 30 times, but no day and name together occur ten times.
+    texts = [f"{prose(12)}\nArticle was posted on day{chr(97 + i % 40 // 8)}{chr(97 + i % 8)} by {VOCABULARY[i // 40 + i % 40]}\n{prose(12)}" for i in range(1200)]
+    rows = line_templates.drop_boilerplate(frame(spark, texts)).collect()
+    assert all(r.n_dropped == 1 and "Article" not in r.kept_text for r in rows)
+
+
 def test_shards_hold_the_mixture(docs):
     rows = sharding.interleaved_shards(docs, 4).toPandas()
     sizes = rows.groupby("shard").size()
