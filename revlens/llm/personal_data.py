@@ -36,7 +36,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _VALUE = re.compile(r"[\w@+][\w@.+()/:-]*\w")
+_GROUP = r"(?:\([0-9]++\)|[0-9]++)"
+#: Digit groups with spaces, dots, hyphens, slashes or brackets between them, and an extension.
+_GROUPS = re.compile(rf"\+?{_GROUP}(?:(?: - |[ \u00a0]{{1,2}}|[./-])?{_GROUP})*(?: ?(?:x|ext\.?|#) ?[0-9]++)?(?![\w@])", re.IGNORECASE)
 _NOT_DIGITS = re.compile(r"[^0-9]")
+_NOT_SIGNS = re.compile(r"[^0-9@]")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -165,33 +169,60 @@ def learn_patterns(texts: DataFrame, confidence: float = CONFIDENCE, rounds: int
     return {found[i][0]: KINDS[found[i][1]] for i in sorted(trusted)}
 
 
+def _value(ahead: str, word: int) -> tuple[int, int, int] | None:
+    """Start and end of the identifier in the first ``word`` characters, and its end with all digit groups that follow."""
+    value = _VALUE.search(ahead, 0, word)
+    if not value:
+        return None
+    start, end = value.span()
+    groups = _GROUPS.match(ahead, start - 1) if ahead[start - 1 : start] == "(" else None
+    groups = groups or _GROUPS.match(ahead, start)
+    if groups and groups.end() >= end:
+        return groups.start(), end, groups.end()
+    return start, end, end
+
+
+def _apart(found: list[tuple[int, int, int, int]], base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Learned spans that overlap no well-formed one, by their first word if need be, and don't begin inside each other."""
+    kept: list[tuple[int, int, int]] = []
+    for start, kind, word, whole in sorted(set(found)):
+        if kept and kept[-1][0] < start < kept[-1][2]:
+            continue
+        free = [end for end in (whole, word) if not any(start < b and a < end for a, _, b in base)]
+        if free:
+            kept.append((start, kind, free[0]))
+    return kept
+
+
 def _find(patterns: dict[str, str]):
     kinds = [KINDS.index(k) for k in patterns.values()]
 
-    def learned(words, finder: Patterns, texts: list[str]) -> dict[int, list[tuple[int, int, int]]]:
+    def learned(words, finder: Patterns) -> dict[int, list[tuple[int, int, int, int]]]:
         which, at = finder.following(words)
-        found: dict[int, list[tuple[int, int, int]]] = {}
+        found: dict[int, list[tuple[int, int, int, int]]] = {}
         if not len(at):
             return found
-        likely = _has_digits(words, at, 3)
+        likely = _has_digits(words, at, 1)
         for i, place in zip(which[likely].tolist(), at[likely].tolist(), strict=True):
             doc = int(np.searchsorted(words.first, place, "right")) - 1
-            begin = words.data[words.offsets[doc] : words.start[place]].tobytes().decode()
-            value = _VALUE.search(words.data[words.start[place] : words.end[place]].tobytes().decode())
-            if value:
-                found.setdefault(doc, []).append((len(begin) + value.start(), kinds[i], len(begin) + value.end()))
+            a, b = words.start[place], words.end[place]
+            word = len(words.data[a:b].tobytes().decode())
+            ahead = words.data[a : min(b + 60, words.offsets[doc + 1])].tobytes().decode(errors="ignore")
+            value = _value(ahead, word)
+            if value and len(_NOT_SIGNS.sub("", ahead[value[0] : value[2]])) >= 3:
+                begin = int(np.count_nonzero((words.data[words.offsets[doc] : a] & 0xC0) != 0x80))
+                found.setdefault(doc, []).append((begin + value[0], kinds[i], begin + value[1], begin + value[2]))
         return found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = Patterns([*patterns]) if patterns else None
         for batch in slices(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            more = learned(find_words(batch.column("text")), finder, texts) if finder else {}
+            more = learned(find_words(batch.column("text")), finder) if finder else {}
             rows = []
             for doc, text in enumerate(texts):
                 base = well_formed(text)
-                new = {s for s in more.get(doc, []) if not any(s[0] < b and a < s[2] for a, _, b in base)}
-                spans = sorted([(*s, False) for s in base] + [(*s, True) for s in new])
+                spans = sorted([(*s, False) for s in base] + [(*s, True) for s in _apart(more.get(doc, []), base)])
                 rows.append([{"kind": KINDS[k], "start": a, "end": b, "learned": n} for a, k, b, n in spans])
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("learned", pa.bool_())]))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, kind)], [*batch.schema.names, "spans"])

@@ -117,6 +117,14 @@ def test_personal_data_by_form_and_by_introduction(spark):
         assert span.learned and span.kind == "phone" and texts[i][span.start : span.end] == f"55501{i - 40:02d}"
 
 
+def test_introduced_numbers_are_masked_whole(spark):
+    # Made-up contact lines and numbers.
+    numbers = ["555 0138 x2", "12 345 678", "(555) 0138", "555-01-38", "555.0138 ext. 4", "(5550138)", "5550138"]
+    texts = [f"{prose(5)} phone: +1 555 010 {i:04d} {prose(5)}" for i in range(40)] + [f"ünten phone: {n}, 3rd floor" for n in numbers]
+    rows = personal_data.find_spans(frame(spark, texts)).where("doc_id >= 40").select("doc_id", personal_data.mask().alias("masked")).collect()
+    assert {r.doc_id - 40: r.masked for r in rows} == {i: "ünten phone: <phone>, 3rd floor" for i in range(7)}
+
+
 def test_well_formed_matches_plain_patterns():
     letters = "ab1.@ -+()0%"
     plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
