@@ -4,7 +4,8 @@ A vocabulary learned from ordinary text covers ordinary text with long and
 varied tokens. Junk shows in three figures: few characters per token, many byte
 tokens (characters that the vocabulary lacks), and tokens that repeat too much or
 too little. What is ordinary differs between languages, so each language gets its
-own bands, from the quartiles of its documents.
+own bands, from the quartiles of its documents. Longer texts repeat more tokens, so
+how varied tokens are is judged against texts of the same length.
 """
 
 from __future__ import annotations
@@ -27,8 +28,12 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 #: A document is rejected beyond this many interquartile ranges from its language's quartiles.
 BAND_WIDTH = 4.0
+#: The same for tokens that repeat too much for the length of the text, as in texts full of symbols.
+REPETITION_WIDTH = 1.5
 #: The least interquartile range assumed, so that a very even language doesn't reject small deviations.
-LEAST_RANGE = {"chars_per_token": 0.2, "byte_share": 0.01, "entropy": 0.03}
+LEAST_RANGE = {"chars_per_token": 0.2, "byte_share": 0.01, "entropy": 0.03, "evenness": 0.02}
+#: The spread of entropy between texts of one length shrinks with about this power of their tokens.
+LENGTH_POWER = 0.25
 _SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 MEASURES = (
     "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
@@ -120,13 +125,19 @@ def quality_verdicts(documents: DataFrame, model_path: str, language: Column | N
     rows = rows.mapInArrow(_measure(model), MEASURES)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     rows = stored(rows.withColumn("base_failed", failed), "quality_measures")
+    ordinary, length = rows.where("NOT base_failed"), F.log(F.greatest("n_tokens", F.lit(1)))
+    slope = F.coalesce(F.regr_slope("entropy", length), F.lit(0.0))
+    trend = ordinary.groupBy("lang").agg(slope.alias("_slope"), (F.avg("entropy") - slope * F.avg(length)).alias("_level"))
+    evenness = (F.col("entropy") - F.col("_level") - F.col("_slope") * length) * F.pow("n_tokens", F.lit(LENGTH_POWER))
     quartiles = [F.percentile_approx(m, [0.25, 0.75], 10_000).alias(f"_{m}") for m in LEAST_RANGE]
-    bands = rows.where("NOT base_failed").groupBy("lang").agg(*quartiles)
-    rows = rows.join(bands, "lang", "left")
+    bands = ordinary.join(F.broadcast(trend), "lang").withColumn("evenness", evenness).groupBy("lang").agg(*quartiles)
+    rows = rows.join(F.broadcast(trend.join(bands, "lang")), "lang", "left").withColumn("evenness", evenness)
     low, high = {}, {}
     for m, least in LEAST_RANGE.items():
         quarter, three = F.col(f"_{m}")[0], F.col(f"_{m}")[1]
-        width = BAND_WIDTH * F.greatest(three - quarter, F.lit(least))
-        low[m], high[m] = F.col(m) >= quarter - width, F.col(m) <= three + width
-    fits = low["chars_per_token"] & high["chars_per_token"] & high["byte_share"] & low["entropy"] & high["entropy"]
-    return rows.withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(False))).drop(*[f"_{m}" for m in LEAST_RANGE])
+        spread = F.greatest(three - quarter, F.lit(least))
+        low[m] = F.col(m) >= quarter - (REPETITION_WIDTH if m == "evenness" else BAND_WIDTH) * spread
+        high[m] = F.col(m) <= three + BAND_WIDTH * spread
+    fits = low["chars_per_token"] & high["chars_per_token"] & high["byte_share"] & low["entropy"] & high["entropy"] & low["evenness"]
+    rows = rows.withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(False)))
+    return rows.drop("evenness", "_slope", "_level", *[f"_{m}" for m in LEAST_RANGE])

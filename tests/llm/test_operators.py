@@ -174,6 +174,22 @@ def test_quality_counts(docs):
         assert not (r.kept and r.base_failed)
 
 
+def test_symbol_filled_texts_are_rejected(spark):
+    # Made-up junk: ordinary words that end in runs of symbols, with few repeats.
+    common = (
+        "the house garden water people light small river green under before winter summer table letter music paper doctor market "
+        "school window street father mother sister brother morning evening yellow silver simple strong quick heavy story answer "
+        "question number country mountain island forest village kitchen bridge station engine picture moment reason animal"
+    ).split()
+    text = lambda n: [RNG.choice(common) for _ in range(n)]
+    junk = [" ".join(w + RNG.choice(["###", "$$$", "%%%", "***", "&&&"]) for w in text(100 + 20 * i)) for i in range(8)]
+    texts = [" ".join(text(100 + 4 * i)) for i in range(100)]
+    docs = frame(spark, texts + junk).withColumn("lang", F.lit("en"))
+    rows = {r.doc_id: r for r in fertility.quality_verdicts(docs, fertility.pieces_path()).collect()}
+    assert not any(r.base_failed for r in rows.values())
+    assert sum(rows[i].kept for i in range(100)) >= 97 and not any(rows[i].kept for i in range(100, 108))
+
+
 def test_bpe_equals_tiktoken():
     vocabulary = byte_bpe.read_ranks(byte_bpe.ranks_path())
     library = tiktoken.Encoding("own", pat_str=byte_bpe.RANKS_PATTERN, mergeable_ranks=vocabulary.whole, special_tokens={})
