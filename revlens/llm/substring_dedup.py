@@ -1,21 +1,17 @@
-"""Removal of passages that repeat anywhere in the corpus, by suffix trees.
-
-A suffix is the text from one word onwards. All suffixes of a corpus form a tree
-in which two suffixes share their path for as many words as they have in common,
-so every repeat of at least ``min_words`` words is a node at that depth or
-deeper.
-
-1. Most suffixes are leaves right below the root's first branches and can't be
-   part of a repeat. Each window of ``min_words`` words is anchored at its run of
-   ``GRAM`` words with the least hash; equal windows have equal anchors, so a
-   window whose anchor occurs once in the corpus is dropped without loss.
-2. The suffixes that remain are ordered by their first words and cut into ranges
-   of even size. The cuts are prefixes as long as it takes to split the suffixes
-   evenly, so that each range is a group of whole subtrees that fits one task.
-3. In a sorted range, suffixes below one node are neighbours. Below each node of
-   depth ``min_words``, all but the first occurrence are repeats.
-
-Before the suffixes are dealt out, each task settles the repeats among its own
+"""Removal of passages that repeat anywhere in the corpus, by hashed windows of words.
+
+Every repeat of at least ``min_words`` words consists of repeated windows of
+exactly ``min_words`` words, so it is enough to find those.
+
+1. Each window is anchored at its run of ``GRAM`` words with the least hash; equal
+   windows have equal anchors, so a window whose anchor occurs once in the corpus
+   is dropped without loss.
+2. The windows that remain become two hashes, one for each half, and are dealt out
+   in sorted ranges of even size.
+3. In a sorted range, equal windows are neighbours. All but the first occurrence
+   are repeats.
+
+Before the windows are dealt out, each task settles the repeats among its own
 documents, so that a passage found in a large part of the corpus sends a few
 rows per task.
 """
