@@ -6,18 +6,21 @@ digests, so that results of two runs can be compared by their rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.llm import (
     byte_bpe,
     fertility,
+    fill_in_middle,
+    filter_audit,
     language_id,
     line_templates,
     near_duplicates,
     packing,
     personal_data,
     sharding,
+    source_mixing,
     substring_dedup,
     winnowing,
 )
@@ -103,3 +106,23 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return rows.select("doc_id", *map(count, personal_data.KINDS), F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix all sources, weighted 5, 2, 1 in turn by name, to as many words as the corpus has: the words taken of every document."""
+    documents = read_documents(spark, data_dir)
+    by_name = Window.orderBy(F.col("source").asc_nulls_last())
+    weight = F.element_at(F.array(F.lit(5), F.lit(2), F.lit(1)), (F.row_number().over(by_name) - 1) % 3 + 1)
+    return source_mixing.words_taken(documents, documents.select("source").distinct().withColumn("weight", weight))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of application, and how many good documents that costs."""
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
+    rows = filter_audit.failures(read_documents(spark, data_dir), filter_audit.text_rules(), "E", labels)
+    return filter_audit.audit(rows, "ABCDE")
+
+
+def move_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange all texts for fill-in-the-middle training: form, part lengths, and digests of output and restored text."""
+    return fill_in_middle.digests(read_documents(spark, data_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from revlens.session import fresh_dir
 
 BUCKET_ROWS = 100_000
+RANGE_ROWS = 20_000
 
 
 def stored(table: DataFrame, name: str) -> DataFrame:
@@ -43,3 +44,21 @@ def ranked(rows: DataFrame, name: str, keys: Sequence[str], share: str, then: Se
     within = Window.partitionBy(*keys, "_part").orderBy(share, *then)
     joined = rows.join(sizes, [*keys, "_part"])
     return joined.withColumn(name, F.col("_before") + F.row_number().over(within) - 1).drop("_part", "_before")
+
+
+def accumulated(rows: DataFrame, keys: Sequence[str], share: str, then: Sequence[str], value: str, total: int) -> DataFrame:
+    """Add ``_place`` and ``_before``: the number of earlier rows with equal ``keys`` and the sum of their ``value``.
+
+    Rows are in order of ``share`` (a number from 0 to 1; higher ones count as 1),
+    then of ``then``. Like in ``ranked``, equal ranges of ``share`` are sorted on
+    their own and go on from the sums of the ranges before.
+    """
+    parts = total // RANGE_ROWS + 1
+    rows = rows.withColumn("_part", F.least(F.floor(F.col(share) * parts), F.lit(parts - 1)))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_sum"))
+    sums = sums.select(*keys, "_part", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("_rows", "_sum")))
+    order = Window.partitionBy(*keys, "_part").orderBy(share, *then)
+    joined = rows.join(sums, [*keys, "_part"]).withColumn("_place", F.col("_rows") + F.row_number().over(order) - 1)
+    before = F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col(value)
+    return joined.withColumn("_before", F.col("_sum") + before).drop("_part", "_rows", "_sum")
