@@ -111,8 +111,8 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def find_words(texts: pa.Array, gaps: bool = False) -> Words:
-    """Find and hash the words of a string column.
+def find_words(texts: pa.Array, gaps: bool = False, hashed: bool = True) -> Words:
+    """Find the words of a string column, and hash them unless ``hashed`` is false.
 
     With ``gaps``, each word takes the white space before it along, and white
     space at the end of a document is a word of its own, so that nothing is lost.
@@ -130,9 +130,12 @@ def find_words(texts: pa.Array, gaps: bool = False) -> Words:
     if gaps:
         end = np.union1d(end, offsets[1:][np.diff(offsets) > 0])
         start = np.concatenate([[0], end[:-1]]) if len(end) else end
+    first = np.searchsorted(start, offsets)
+    if not hashed:
+        return Words(data, offsets, first, start, end, np.zeros(0, np.uint64))
     sums, down = _sums(_BYTE_VALUES[data], _BYTE_BASE)
-    hashed = mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
-    return Words(data, offsets, np.searchsorted(start, offsets), start, end, hashed)
+    hashes = mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
+    return Words(data, offsets, first, start, end, hashes)
 
 
 def whole_texts(texts: pa.Array) -> Words:
