@@ -6,8 +6,9 @@ persist a stage or a warehouse table write below the session's shared folder
 (``spark.checkpoint.dir``), replacing their previous output. Jobs that load
 the warehouse start from the stored bank and review tables of ``data_dir``, read in
 place, or from the lasting warehouse below ``warehouse_root`` if that is given.
-Jobs that classify text take a ``scorer``; without one, they train a classifier on
-the stars of the reviews at hand.
+Jobs that classify text take a ``scorer`` or a model's path; without one, they use a
+classifier that learned from the stars of the reviews at hand. It is trained once and
+kept by version.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from revlens.operators import (
     insights,
     landing,
     metrics,
+    periods,
     releases,
     reliability,
     report,
@@ -30,21 +32,25 @@ from revlens.operators import (
     sketches,
     star_classifier,
     tfidf,
+    topics,
     warehouse,
 )
 from revlens.operators.lexicon import Lexicon, lexicon_sentiment as lexicon_scores
 from revlens.operators.model import Scorer, model_sentiment as model_scores
+from revlens.operators.model_store import ModelStore, load_scorer, score_reviews
 from revlens.operators.sentiment import LEXICON, MODEL, add_sentiment as add_sentiment_columns
 from revlens.operators.themes import DEFAULT_THEME, Taxonomy, assign_theme as theme_column
 from revlens.plans import stages
 from revlens.session import fresh_dir, job_dir
 from revlens.sources import payloads, stage_csv
 from revlens.sources.snapshots import Snapshots
-from revlens.sources.tables import BANK_DIM, REVIEW_FACTS, SCHEMAS, Tables, table_path
+from revlens.sources.tables import BANK_DIM, REVIEW_FACTS, SCHEMAS, Tables, table_path, written
 
 TOP_KEYWORDS = 20
 BANK_KEYWORDS = 15
 SEGMENT_THEMES = 3
+# Reviews from this day on are new to the stored sentiment model.
+MODEL_CUTOFF = "2024-01-01"
 # Pretrained text classifiers read at most this many characters of a review.
 MODEL_CHARS = 512
 
@@ -57,9 +63,15 @@ def _stop_words(t: Tables) -> list[str]:
     return tfidf.load_stop_words(t.stop_words)
 
 
-def _star_scorer(reviews: DataFrame, text_col: str) -> Scorer:
-    """A classifier trained on the stars of ``reviews``."""
-    return star_classifier.scorer(star_classifier.fit(reviews, text_col, "rating"))
+def _scorer(given: Scorer | str | None, reviews: DataFrame, text_col: str) -> Scorer:
+    """The given model or that at the given path; else the stored one that learned from the stars of ``reviews``."""
+    if given is None:
+        given = _models(reviews.sparkSession).trained_on(reviews, text_col, "rating").path
+    return load_scorer(given) if isinstance(given, str) else given
+
+
+def _models(spark: SparkSession) -> ModelStore:
+    return ModelStore(spark, job_dir(spark, "models", "versions"))
 
 
 # -- warehouse checks ---------------------------------------------------------
@@ -274,7 +286,7 @@ def analyze_reviews_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def analyze_reviews(spark: SparkSession, data_dir: str, scorer: Scorer | None = None) -> DataFrame:
+def analyze_reviews(spark: SparkSession, data_dir: str, scorer: Scorer | str | None = None) -> DataFrame:
     """The analysis job with the classifier backend; writes the analysed stage."""
     t = _t(spark, data_dir)
     clean = stages.run_cleaning(t.raw_reviews, job_dir(spark, "stages", "clean"))
@@ -284,7 +296,7 @@ def analyze_reviews(spark: SparkSession, data_dir: str, scorer: Scorer | None =
         Lexicon.from_table(t.sentiment_lexicon),
         job_dir(spark, "stages", "analysed"),
         backend=MODEL,
-        scorer=scorer or _star_scorer(clean, "review"),
+        scorer=_scorer(scorer, clean, "review"),
     )
 
 
@@ -382,6 +394,17 @@ def keyword_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.keyword_mentions(_t(spark, data_dir).scored_reviews)
 
 
+def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, rating quartiles and different texts per bank and calendar period, from daily summaries.
+
+    The summaries are stored for :func:`revlens.operators.periods.date_range` and
+    :func:`revlens.operators.periods.add_reviews`.
+    """
+    store = Snapshots(spark, job_dir(spark, "summaries", "days"))
+    periods.store_summaries(store, _t(spark, data_dir).scored_reviews)
+    return periods.calendar_periods(store.read("days"))
+
+
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate rating quartiles per bank."""
     return sketches.approx_rating_quantiles(_t(spark, data_dir).scored_reviews)
@@ -427,10 +450,10 @@ def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("review_id", "compound", "label", "score")
 
 
-def model_sentiment(spark: SparkSession, data_dir: str, scorer: Scorer | None = None) -> DataFrame:
+def model_sentiment(spark: SparkSession, data_dir: str, scorer: Scorer | str | None = None) -> DataFrame:
     """Classifier sentiment of the first 512 characters of every review text."""
     reviews = _t(spark, data_dir).scored_reviews
-    scorer = scorer or _star_scorer(reviews, "review_text")
+    scorer = _scorer(scorer, reviews, "review_text")
     scored = model_scores(reviews.select("review_id", "review_text"), scorer, "review_text", MODEL_CHARS)
     return scored.select("review_id", "model_label", "model_score", "label", "score")
 
@@ -450,6 +473,25 @@ def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("review_id", "label", "score")
 
 
+def score_new_reviews(
+    spark: SparkSession, data_dir: str, scorer: Scorer | str | None = None, cutoff: str = MODEL_CUTOFF
+) -> DataFrame:
+    """Sentiment of the reviews written from ``cutoff`` on, by a model that learned from earlier ones.
+
+    The first run trains the model and stores it; later runs only load it. A path given
+    as ``scorer`` names another stored or exported model. Every row names its model.
+    """
+    reviews = _t(spark, data_dir).scored_reviews
+    day = F.lit(cutoff).cast("date")
+    version = scorer if isinstance(scorer, str) else getattr(scorer, "__name__", "custom")
+    if scorer is None:
+        version, scorer = _models(spark).trained_on(reviews.where(F.col("date") < day), "review_text", "rating")
+    arrived = reviews.where(F.col("date") >= day).select("review_id", "review_text")
+    scored = score_reviews(arrived, _scorer(scorer, arrived, "review_text"), version)
+    sentiment = labels.classifier_sentiment("label", "score").alias("sentiment")
+    return scored.select("review_id", "label", "score", sentiment, "model_version")
+
+
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often classifier and lexicon agree, per model version and bank."""
     t = _t(spark, data_dir)
@@ -533,6 +575,19 @@ def theme_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def discover_topics(spark: SparkSession, data_dir: str, n_topics: int = topics.TOPICS) -> DataFrame:
+    """The topic of every review that the theme taxonomy leaves under the default theme.
+
+    Also writes each topic's leading terms and number of reviews, to refine the taxonomy with.
+    """
+    t = _t(spark, data_dir)
+    general = t.scored_reviews.where(F.col("identified_theme") == DEFAULT_THEME)
+    words = stages.write_stage(topics.text_words(general, "review_id", "review_text", _stop_words(t)), job_dir(spark, "topics", "words"))
+    assigned = stages.write_stage(topics.assign_topics(words, topics.fit(words, n_topics)), job_dir(spark, "topics", "reviews"))
+    stages.report(job_dir(spark, "reports", "topics"), topics=topics.leading_terms(assigned))
+    return assigned.select("review_id", "topic")
+
+
 # -- insights ------------------------------------------------------------------
 
 def segment_theme_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -569,20 +624,21 @@ def insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report's tables (charts, comparison, insights, recommendations) and return the chart numbers."""
     t = _t(spark, data_dir)
     df, stop_words = t.scored_reviews, _stop_words(t)
-    written = Snapshots(spark, job_dir(spark, "reports", "insights"))
-    written.publish(
+    keywords = written(insights.segment_keywords(df, stop_words), "segment_keywords")
+    tables = Snapshots(spark, job_dir(spark, "reports", "insights"))
+    tables.publish(
         charts=report.chart_numbers(df, stop_words),
         cross_bank_summary=metrics.cross_bank_summary(df),
-        bank_insights=insights.bank_insights(df, stop_words),
-        recommendations=insights.recommendations(df, stop_words),
+        bank_insights=insights.bank_insights(df, stop_words, keywords),
+        recommendations=insights.recommendations(df, stop_words, keywords),
     )
-    return written.read("charts")
+    return tables.read("charts")
 
 
 # -- whole chain -----------------------------------------------------------------
 
 def full_refresh(
-    spark: SparkSession, data_dir: str, scorer: Scorer | None = None, warehouse_root: str | None = None
+    spark: SparkSession, data_dir: str, scorer: Scorer | str | None = None, warehouse_root: str | None = None
 ) -> DataFrame:
     """Payloads to warehouse: ingest, clean, classify, theme, load and verify."""
     t = _t(spark, data_dir)
@@ -594,7 +650,7 @@ def full_refresh(
         Lexicon.from_table(t.sentiment_lexicon),
         job_dir(spark, "refresh", "analysed"),
         backend=MODEL,
-        scorer=scorer or _star_scorer(clean, "review"),
+        scorer=_scorer(scorer, clean, "review"),
     )
     wh = _warehouse(spark, data_dir, warehouse_root)
     return wh.load(analysed, t.bank_apps).verification

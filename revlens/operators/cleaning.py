@@ -187,7 +187,7 @@ def count_reasons(tagged: DataFrame) -> DataFrame:
 
 def assign_review_ids(clean: DataFrame, order_col: str = "ingest_seq", out_col: str = "review_id") -> DataFrame:
     """Number rows densely from 1 in ``order_col`` order (see :mod:`revlens.operators.ordering`)."""
-    return dense_sequence(clean, [order_col], out_col, order_col)
+    return dense_sequence(clean, [order_col], out_col)
 
 
 # -- reference SQL (DuckDB) ------------------------------------------------------

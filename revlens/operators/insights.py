@@ -24,6 +24,7 @@ from revlens.functions.text import is_blank, sql_is_blank
 from revlens.operators import tfidf
 from revlens.operators.cleaning import CLEAN_REVIEWS_SQL
 from revlens.operators.themes import theme_sql
+from revlens.sources.tables import written
 
 DRIVER = "driver"
 PAIN = "pain"
@@ -134,12 +135,17 @@ def _evidence_array(dp: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def bank_insights(df: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """One insight record per bank."""
-    keywords = segment_keywords(df, stop_words)
+def bank_insights(df: DataFrame, stop_words: Sequence[str], keywords: DataFrame | None = None) -> DataFrame:
+    """One insight record per bank. ``keywords`` are those of :func:`segment_keywords`, if they are at hand."""
+    if keywords is None:
+        keywords = written(segment_keywords(df, stop_words), "segment_keywords")
     dp = drivers_and_pains(df, stop_words, keywords)
-    base = df.groupBy("bank").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating"))
-    label_counts = df.groupBy("bank", F.col("sentiment_label").alias("label")).agg(F.count(F.lit(1)).alias("count"))
+    label_counts = df.groupBy("bank", F.col("sentiment_label").alias("label")).agg(
+        F.count(F.lit(1)).alias("count"), F.sum("rating").alias("_stars"), F.count("rating").alias("_rated")
+    )
+    base = label_counts.groupBy("bank").agg(
+        F.sum("count").alias("n"), F.try_divide(F.sum("_stars"), F.sum("_rated")).alias("avg_rating")
+    )
     counts = label_counts.groupBy("bank").agg(
         F.array_sort(
             F.collect_list(F.struct((-F.col("count")).alias("_k"), F.col("label").isNull().alias("_null"), "label", "count"))
@@ -175,9 +181,14 @@ def bank_insights(df: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     )
 
 
-def recommendations(df: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """One sentence per pain point, plus a generic one when a bank has fewer than two pains."""
-    pains = drivers_and_pains(df, stop_words).filter(F.col("kind") == PAIN)
+def recommendations(df: DataFrame, stop_words: Sequence[str], keywords: DataFrame | None = None) -> DataFrame:
+    """One sentence per pain point, plus a generic one when a bank has fewer than two pains.
+
+    ``keywords`` are those of :func:`segment_keywords`, if they are at hand.
+    """
+    if keywords is None:
+        keywords = written(segment_keywords(df, stop_words), "segment_keywords")
+    pains = drivers_and_pains(df, stop_words, keywords).filter(F.col("kind") == PAIN)
     hint = F.when(F.size("top_keywords") > 0, F.array_join(F.slice("top_keywords", 1, HINT_KEYWORDS), ", ")).otherwise(
         F.lit(FALLBACK_HINT)
     )

@@ -1,49 +1,34 @@
 """Dense 1-based numbering in a total order, without a single-task window.
 
-A global ``row_number()`` moves every row into one task. Instead rows are
-bucketed by their order keys (the last key shifted right by ``bucket_bits``),
-each bucket is counted, a running total over the small bucket table gives each
-bucket's offset, and a ``row_number()`` within the bucket completes the id.
-Every step is deterministic, so a recomputed task yields the same ids.
+A global ``row_number()`` moves every row into one task. Instead the rows are
+partitioned by ranges of the order, sorted within each partition and written with
+their place in it. From then on only the partitions' row counts matter: their
+running total says where each partition's numbers begin. Any keys work, dense,
+sparse or hashed, since Spark draws the ranges from the keys themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_BITS = 20
-
-
-def dense_sequence(
-    df: DataFrame,
-    order_by: Sequence[str | Column],
-    out_col: str,
-    bucket_key: str,
-    bucket_bits: int = BUCKET_BITS,
-) -> DataFrame:
-    """Add ``out_col`` = 1-based position of each row in ``order_by`` order.
-
-    ``order_by`` must be a total order (no two rows tie). ``bucket_key`` names
-    the last, integral order key; rows are grouped into buckets of
-    ``2**bucket_bits`` consecutive values of it under the same leading keys.
-    """
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    leading = order_cols[:-1]
-    lead_names = [f"_lead{i}" for i in range(len(leading))]
-    bucketed = df.select(
-        "*",
-        *[c.alias(n) for c, n in zip(leading, lead_names)],
-        F.shiftright(F.col(bucket_key), bucket_bits).alias("_bucket"),
-    )
-    bucket_keys = [*lead_names, "_bucket"]
-    counts = bucketed.groupBy(*bucket_keys).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(*bucket_keys).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*bucket_keys, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*bucket_keys).orderBy(*order_cols)
-    numbered = bucketed.join(offsets, bucket_keys).withColumn(
-        out_col, (F.col("_offset") + F.row_number().over(within)).cast("bigint")
-    )
-    return numbered.drop(*bucket_keys, "_offset")
+from revlens.sources.tables import written
+
+# monotonically_increasing_id() has the partition above these bits and the row's place below.
+PLACE_BITS = 33
+
+
+def dense_sequence(df: DataFrame, order_by: Sequence[str], out_col: str) -> DataFrame:
+    """Add ``out_col`` = 1-based position of each row in ``order_by`` order, which must be total (no two rows tie)."""
+    ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    placed = written(ordered.withColumn("_at", F.monotonically_increasing_id()), "numbered")
+    placed = placed.withColumn("_range", F.shiftright("_at", PLACE_BITS))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = sizes.select("_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    # One row per partition, so broadcasting is safe.
+    numbered = placed.join(F.broadcast(offsets), "_range")
+    place = F.col("_at").bitwiseAND((1 << PLACE_BITS) - 1)
+    return numbered.withColumn(out_col, F.col("_offset") + place + 1).drop("_at", "_range", "_offset")

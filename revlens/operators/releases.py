@@ -29,7 +29,8 @@ def version_regressions(
     payloads: DataFrame, apps: DataFrame, drop: float = DROP_THRESHOLD, min_reviews: int = MIN_REVIEWS
 ) -> DataFrame:
     """Per app and version: reviews, mean stars, negative share, change against the previous version."""
-    entries = first_entries(payloads).filter(F.col("app_version").isNotNull() & F.col("score").isNotNull())
+    needed = payloads.select("package_id", "feed", "position", "reviewId", "review_id", "app_version", "score")
+    entries = first_entries(needed).filter(F.col("app_version").isNotNull() & F.col("score").isNotNull())
     per_release = entries.groupBy("package_id", "app_version").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.avg("score").alias("mean_score"),

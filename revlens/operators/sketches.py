@@ -52,8 +52,7 @@ def approx_distinct_texts(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame
 
 def frequent_terms(df: DataFrame, stop_words: Sequence[str], support: float = TERM_SUPPORT) -> DataFrame:
     """Per bank, every word whose count exceeds ``support`` of the bank's word total."""
-    stop = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
-    tokens = F.filter(word_tokens(normalize_text("review_text")), lambda t: ~F.array_contains(stop, t))
+    tokens = F.filter(word_tokens(normalize_text("review_text")), lambda t: ~t.isin(*stop_words))
     words = df.select("bank", F.explode_outer(tokens).alias("term")).filter(F.col("term").isNotNull())
     counts = words.groupBy("bank", "term").agg(F.count(F.lit(1)).alias("est_count"))
     total = F.sum("est_count").over(Window.partitionBy("bank"))

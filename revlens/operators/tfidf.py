@@ -13,7 +13,8 @@ frequencies. Per group:
    the kept terms.
 
 Plan shape. Term counts per text are computed inside the row (sort, then run
-lengths), so no shuffle is needed to count terms. Document frequencies are one
+lengths), so no shuffle is needed to count terms, and written once; all later steps
+read those counts instead of the texts. Document frequencies are one
 partial-then-final aggregate by ``(group, term)``; ``N`` is a count per group
 that reads only the normalised text. The vocabulary is cut per group with a
 ``row_number`` whose limit Spark applies before the shuffle. Weighting explodes
@@ -31,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.text import normalize_text, word_tokens
+from revlens.sources.tables import written
 
 MIN_DF = 2
 MAX_DF = 0.85
@@ -94,13 +96,12 @@ def prepare_corpus(
     filter on the normalisation would be pushed into the scan and run there a
     second time; flagged texts simply contribute no terms.
     """
-    stop = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
     docs = df.filter(F.col(text_col).isNotNull()).select(
         *[F.col(c) for c in group_cols], F.col(id_col), normalize_text(text_col).alias("_norm")
     )
     docs = docs.withColumn("_kept", F.col("_norm") != "")
     docs = docs.withColumn("_words", word_tokens("_norm"))
-    docs = docs.withColumn("_tokens", F.filter("_words", lambda t: ~F.array_contains(stop, t)))
+    docs = docs.withColumn("_tokens", F.filter("_words", lambda t: ~t.isin(*stop_words)))
     docs = docs.withColumn("_terms", _terms(F.col("_tokens")))
     return _with_term_counts(docs, "_terms").select(*group_cols, id_col, "_kept", "tfs")
 
@@ -158,7 +159,7 @@ def tfidf_weights(
     group_cols = list(group_cols)
     if not group_cols:
         raise ValueError("tfidf_weights needs at least one group column; use a constant column for one corpus")
-    corpus = prepare_corpus(df, group_cols, id_col, text_col, stop_words)
+    corpus = written(prepare_corpus(df, group_cols, id_col, text_col, stop_words), "terms")
     vocab = fit_vocabulary(corpus, group_cols, min_df, max_df, max_features)
     long_form = _explode_terms(corpus, [*group_cols, id_col]).select(
         *group_cols, id_col, F.col("t.term").alias("term"), F.col("t.tf").alias("tf")

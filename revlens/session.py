@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,11 +19,15 @@ DEFAULT_CONF = {
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "revlens") -> SparkSession:
-    """A local session configured the way the operators expect (UTC, AQE on)."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+    """A session configured the way the operators expect (UTC, AQE on).
+
+    It runs on ``cores`` local cores, or on the cluster that ``spark-submit`` was given.
+    """
+    builder = SparkSession.builder.appName(app_name)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:  # set by spark-submit, which brings its own master and settings
+        builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

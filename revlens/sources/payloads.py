@@ -101,7 +101,8 @@ def walk_feeds(payloads: DataFrame, target: int) -> DataFrame:
 
 def ingest_quota(payloads: DataFrame, target: int = QUOTA_TARGET) -> DataFrame:
     """Per package, the entries a fetch bounded by ``target`` keeps, in take order."""
-    return walk_feeds(payloads, target).select(
+    keys = payloads.select("package_id", "feed", "position", "reviewId", "review_id")
+    return walk_feeds(keys, target).select(
         "package_id", F.col("rank").cast("int"), "feed", "position", F.col("_id").alias("review_id")
     )
 
@@ -114,11 +115,11 @@ def ingest_store_feeds(payloads: DataFrame, apps: DataFrame, target: int | None
     if target is None:
         every = first_entries(payloads).select(*payloads.columns)
         mapped = map_payloads(every, apps).filter(F.col("registry_order").isNotNull()).withColumn("_feed_rank", feed_rank())
-        numbered = dense_sequence(mapped, ["registry_order", "_feed_rank", "position"], "ingest_seq", "position")
+        numbered = dense_sequence(mapped, ["registry_order", "_feed_rank", "position"], "ingest_seq")
         return numbered.select("ingest_seq", *RAW_STAGE_COLUMNS)
     taken = walk_feeds(payloads, target).select(*payloads.columns, F.col("rank").cast("bigint"))
     mapped = map_payloads(taken, apps, carry=("rank",)).filter(F.col("registry_order").isNotNull())
-    numbered = dense_sequence(mapped, ["registry_order", "rank"], "ingest_seq", "rank")
+    numbered = dense_sequence(mapped, ["registry_order", "rank"], "ingest_seq")
     return numbered.select("ingest_seq", *RAW_STAGE_COLUMNS)
 
 
@@ -126,7 +127,7 @@ def union_feeds(payloads: DataFrame, apps: DataFrame) -> DataFrame:
     """Every distinct entry of every app as raw rows, in registry, feed and position order."""
     entries = distinct_entries(payloads).drop("_id")
     mapped = map_payloads(entries, apps).filter(F.col("registry_order").isNotNull()).withColumn("_feed_rank", feed_rank())
-    numbered = dense_sequence(mapped, ["registry_order", "_feed_rank", "position"], "ingest_seq", "position")
+    numbered = dense_sequence(mapped, ["registry_order", "_feed_rank", "position"], "ingest_seq")
     return numbered.select("ingest_seq", *RAW_STAGE_COLUMNS)
 
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revlens.session import fresh_dir
+
 STORE_PAYLOADS = "store_payloads"
 STORE_PAYLOAD_HISTORY = "store_payload_history"
 RAW_REVIEWS = "raw_reviews"
@@ -88,6 +90,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return df
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write intermediate rows below the session's shared folder and read them back.
+
+    What follows starts from files that outlive any executor, and rows that are read
+    several times are computed once.
+    """
+    path = fresh_dir(df.sparkSession, "work", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Tables:
     """Lazy accessors for every project table below one folder."""
 

@@ -57,6 +57,15 @@ def test_scans_are_pruned_and_filtered(spark, data_root):
     assert read_schemas and all("review_text" not in line for line in read_schemas)
 
 
-def test_dense_ids_window_is_partitioned_by_bucket(spark, data_root):
-    plan = physical_plan(jobs.assign_review_ids(spark, os.path.join(data_root, "sf0.001")))
-    assert "hashpartitioning(_bucket" in plan
+def test_quota_and_release_jobs_leave_texts_alone(spark, data_root):
+    for job in (jobs.ingest_quota, jobs.version_regressions):
+        plan = physical_plan(job(spark, os.path.join(data_root, "sf0.001")))
+        read_schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+        assert read_schemas and all("content" not in line for line in read_schemas)
+
+
+def test_insights_read_texts_only_for_their_keywords(spark, data_root):
+    plan = physical_plan(jobs.bank_insights(spark, os.path.join(data_root, "sf0.001")))
+    scans = [line for line in plan.splitlines() if line.startswith("Location") and "scored_reviews" in line]
+    reads = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert scans and all("review_text" not in line for line in reads)

@@ -68,28 +68,32 @@ def test_cleaning_order_and_counters(spark):
     raw = raw_rows(
         spark,
         [
-            ("Pays rent in two taps", "5", "2024-01-15", "A", "a", None, "r1"),
-            ("pays rent in two taps ", "5", "2024-01-16", "A", "a", "store", "r2"),
-            ("Pays rent in two taps", "5", "2024-01-16", "B", "b", "store", "r3"),
-            ("\t ", None, "2024-02-01", "B", "b", "store", "r4"),
-            ("Slow", "abc", "2024-03-10", "B", "b", "store", "r5"),
-            ("Other text", "4.7", "2024-03-10", "A", "a", "store", "r1"),
-            ("Bad date first", "3", "invalid", "C", "c", "store", None),
-            ("bad date first", "3", "2024-05-05", "C", "c", "store", None),
-            ("No id one", "2", "2024-05-06", "C", "c", "store", None),
+            (None, "3", "2023-06-30", "K", "k", None, "k1"),
+            ("Card blocked abroad", "0", "2023-07-02", "K", "k", None, "k2"),
+            ("Card blocked abroad", "1.0", "2023-07-02T23:30:00-05:00", "K", "k", None, "k3"),
+            ("CARD BLOCKED ABROAD", "2", "2023-07-09", "L", "l", "web", "k4"),
+            ("Statement as a file, finally", "4", "30.07.2023", "L", "l", "web", "k5"),
+            ("\u3000card blocked abroad", "1", "2023-08-01", "K", "k", None, None),
+            ("Fees are listed up front", "5", "2023-08-11", "L", "l", None, "k3"),
+            ("Opens fast on my old phone", "5", "2023-08-12", "M", "m", "web", "k2"),
+            ("Opens fast on my old phone", "5", "2023-08-12", "M", "m", "web", "k6"),
+            ("Widget shows the balance", "", "2023-08-13", "M", "m", "web", "k7"),
+            ("Widget shows the balance", " 4", " 2023-08-14 ", "M", "m", "web", None),
         ],
     )
     clean = {r.ingest_seq: r for r in cleaning.clean_reviews(raw).collect()}
-    assert sorted(clean) == [1, 3, 9]
-    assert clean[1].source == "Google Play" and clean[1].date == dt.date(2024, 1, 15)
+    assert {i: (r.rating, r.date, r.source) for i, r in clean.items()} == {
+        3: (1, dt.date(2023, 7, 3), "Google Play"), 4: (2, dt.date(2023, 7, 9), "web"),
+        8: (5, dt.date(2023, 8, 12), "web"), 11: (4, dt.date(2023, 8, 14), "web"),
+    }
     reasons = {r.ingest_seq: r.reason for r in cleaning.cleaning_rejects(raw).collect()}
-    assert reasons == {2: "duplicate_text", 4: "missing", 5: "invalid_rating", 6: "duplicate_id",
-                       7: "invalid_date", 8: "duplicate_text"}
+    assert reasons == {1: "missing", 2: "invalid_rating", 5: "invalid_date", 6: "duplicate_text",
+                       7: "duplicate_id", 9: "duplicate_text", 10: "invalid_rating"}
     stats = cleaning.cleaning_stats(raw).collect()[0].asDict()
     assert stats == {
-        "initial_count": 9, "dropped_missing_review": 1, "dropped_missing_rating": 1,
-        "dropped_invalid_rating": 1, "duplicates_removed": 3, "dropped_invalid_date": 1,
-        "final_count": 3, "missing_pct": 66.67,
+        "initial_count": 11, "dropped_missing_review": 1, "dropped_missing_rating": 0,
+        "dropped_invalid_rating": 2, "duplicates_removed": 3, "dropped_invalid_date": 1,
+        "final_count": 4, "missing_pct": 63.64,
     }
 
 
@@ -100,14 +104,12 @@ def test_cleaning_empty_input(spark):
     assert stats.initial_count == 0 and stats.final_count == 0 and stats.missing_pct == 0.0
 
 
-def test_dense_ids_ignore_partitioning(spark):
-    df = spark.range(0, 5000).select((F.col("id") * 7 + 3).alias("seq"))
-    one = dense_sequence(df.repartition(1), ["seq"], "rid", "seq", bucket_bits=6)
-    many = dense_sequence(df.repartition(13), ["seq"], "rid", "seq", bucket_bits=6)
-    a = sorted((r.seq, r.rid) for r in one.collect())
-    b = sorted((r.seq, r.rid) for r in many.collect())
-    assert a == b
-    assert [rid for _, rid in a] == list(range(1, 5001))
+def test_dense_ids_of_dense_and_hashed_keys(spark):
+    df = spark.range(0, 5000).select((F.col("id") % 7).alias("lead"), F.xxhash64("id").alias("hashed"), F.lit("x").alias("_rows"))
+    for partitions in (1, 13):
+        rows = dense_sequence(df.repartition(partitions), ["lead", "hashed"], "rid").collect()
+        assert [r.rid for r in sorted(rows, key=lambda r: (r.lead, r.hashed))] == list(range(1, 5001))
+    assert dense_sequence(df.limit(0), ["hashed"], "rid").count() == 0
 
 
 def test_label_mappings(spark):
