@@ -181,11 +181,17 @@ def load_warehouse(spark: SparkSession, data_dir: str, warehouse_root: str | Non
     return wh.read("reviews")
 
 
-def load_clean_reviews(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    """Load all landed payloads, cleaned but not analysed, and return the review table after the load."""
+def load_clean_reviews(
+    spark: SparkSession, data_dir: str, warehouse_root: str | None = None, clean: DataFrame | None = None
+) -> DataFrame:
+    """Load reviews that are cleaned but not analysed, and return the review table after the load.
+
+    They come from ``clean``, a stage that :func:`clean_reviews` returned, or else from all landed payloads.
+    """
     t = _t(spark, data_dir)
-    raw = stages.write_stage(payloads.union_feeds(t.store_payloads, t.bank_apps), job_dir(spark, "clean_load", "raw"))
-    clean = stages.run_cleaning(raw, job_dir(spark, "clean_load", "clean"))
+    if clean is None:
+        raw = stages.write_stage(payloads.union_feeds(t.store_payloads, t.bank_apps), job_dir(spark, "clean_load", "raw"))
+        clean = stages.run_cleaning(raw, job_dir(spark, "clean_load", "clean"))
     wh = _warehouse(spark, data_dir, warehouse_root)
     result = wh.load(warehouse.number_clean_reviews(clean), t.bank_apps)
     stages.report(job_dir(spark, "reports", "clean_load"), verification=result.verification)

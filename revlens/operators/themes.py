@@ -4,12 +4,15 @@ A theme's hits are the number of its distinct keywords found as substrings of
 the normalised text (``quick`` hits ``ui``). The theme with most hits wins,
 ties go to the lower priority number, and no hit gives the default theme.
 
-The taxonomy is a small dimension table; it is compiled into one projection of
-``contains`` tests (whole-stage code generation, no shuffle, no join).
+The taxonomy is compiled into projections, without a shuffle or join. A small one
+becomes one ``contains`` test per keyword. With many keywords, every substring as
+long as some keyword is looked up in a hash set of the keywords of that length, so
+the cost depends on the number of different lengths, not on that of keywords.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +22,10 @@ from revlens.functions.text import normalize_text, sql_normalize
 
 DEFAULT_THEME = "General Feedback"
 
-# Upper bound on taxonomy rows compiled into an expression.
-MAX_TAXONOMY_ROWS = 5000
+# Up to this many keywords are tested one by one.
+FEW_KEYWORDS = 500
+# The taxonomy is part of every task, so its size is checked.
+MAX_TAXONOMY_ROWS = 1_000_000
 
 
 class Taxonomy:
@@ -55,6 +60,33 @@ def theme_of(normalized: Column, taxonomy: Taxonomy, default: str = DEFAULT_THEM
     return F.when(best["hits"] > 0, best["theme"]).otherwise(F.lit(default))
 
 
+def _in_words(words: Iterable[str]) -> str:
+    """SQL test whether ``w`` is one of the words; Spark turns long lists into hash sets."""
+    quoted = ("'" + w.replace("\\", "\\\\").replace("'", "\\'") + "'" for w in words)
+    return f"w IN ({', '.join(quoted)})"
+
+
+def _theme_by_lookup(df: DataFrame, taxonomy: Taxonomy, out_col: str, default: str) -> DataFrame:
+    """Add the theme of the column ``_normalized`` for a taxonomy of many keywords."""
+    by_length = defaultdict(set)
+    for _, _, words in taxonomy.themes:
+        for word in words:
+            by_length[len(word)].add(word)
+    found = [
+        f"IF(length(_normalized) < {n}, array(), filter(transform(sequence(1, greatest(length(_normalized) - {n - 1}, 1)), "
+        f"i -> substring(_normalized, i, {n})), w -> {_in_words(sorted(words))}))"
+        for n, words in sorted(by_length.items())
+    ]
+    found = df.withColumn("_found", F.expr(f"array_distinct(flatten(array({', '.join(found)})))"))
+    candidates = F.array(*(
+        F.struct(F.expr(f"size(filter(_found, w -> {_in_words(words)}))").alias("hits"), F.lit(-rank).alias("order"), F.lit(theme).alias("theme"))
+        for rank, (_, theme, words) in enumerate(taxonomy.themes)
+    ))
+    best = found.withColumn("_best", F.array_max(candidates))
+    theme = F.when(F.col("_best.hits") > 0, F.col("_best.theme")).otherwise(F.lit(default))
+    return best.withColumn(out_col, theme).drop("_found", "_best")
+
+
 def assign_theme(
     df: DataFrame, taxonomy: Taxonomy, text_col: str, out_col: str = "theme", default: str = DEFAULT_THEME
 ) -> DataFrame:
@@ -64,6 +96,8 @@ def assign_theme(
     all read it instead of re-running the normalisation.
     """
     normalized = df.withColumn("_normalized", normalize_text(text_col))
+    if sum(len(words) for _, _, words in taxonomy.themes) > FEW_KEYWORDS:
+        return _theme_by_lookup(normalized, taxonomy, out_col, default).drop("_normalized")
     return normalized.withColumn(out_col, theme_of(F.col("_normalized"), taxonomy, default)).drop("_normalized")
 
 

@@ -19,7 +19,7 @@ from revlens.operators.cleaning import CLEAN_COLUMNS, DEFAULT_SOURCE, RAW_COLUMN
 from revlens.operators.revisions import CURRENT_COLUMNS, current_reviews
 from revlens.sources.payloads import RAW_STAGE_COLUMNS, feed_rank, map_payloads, store_id
 from revlens.sources.tables import SCHEMAS
-from revlens.streaming.dedup import BatchTable, first_unseen
+from revlens.streaming.batches import BatchTable
 
 
 # Files are read however old their timestamps are; the default skips those a week older than the newest.
@@ -31,9 +31,22 @@ def _source(spark: SparkSession, source_dir: str, schema: str, max_files: int) -
     return stream.option("maxFileAge", MAX_FILE_AGE).parquet(source_dir)
 
 
-def _start(stream: DataFrame, handler, checkpoint_dir: str, trigger: dict | None, name: str) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir).queryName(name)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+def _start_changes(changes: DataFrame, out: BatchTable, checkpoint_dir: str, trigger: dict | None, name: str) -> StreamingQuery:
+    """Write the keys that each batch touched, as Spark's keyed state then has them; a repeated batch rewrites its files."""
+    writer = changes.writeStream.outputMode("update").foreachBatch(_snapshot_handler(out, lambda df: df))
+    return writer.option("checkpointLocation", checkpoint_dir).queryName(name).trigger(**(trigger or {"availableNow": True})).start()
+
+
+def _first_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The first row per key in ``order``; on a stream, of all batches so far."""
+    rest = [c for c in rows.columns if c not in (*keys, *order)]
+    return rows.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("_first"))
+
+
+def _latest_firsts(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """Each key's first row, as the latest batch that touched the key left it."""
+    changes = BatchTable(spark, root).read()
+    return changes.groupBy(*keys).agg(F.max_by("_first", "batch").alias("_first")).select(*keys, "_first.*")
 
 
 # -- cleaning ---------------------------------------------------------------
@@ -46,51 +59,28 @@ def start_clean_stream(
     max_files_per_trigger: int = 1,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Clean raw reviews as they land, with the results of one full cleaning run.
+    """Clean raw reviews as they land, in any order, with the results of one full cleaning run.
 
-    The stream must arrive in ``ingest_seq`` order. Store ids of every row that
-    passes the rating check, and text keys of every row that passes the id
-    check, are remembered across batches, so a later copy never survives, even
-    when the first copy was dropped for a bad date.
+    Spark's keyed state holds the first row of each store id among those with a valid
+    rating, so a batch costs its own rows, however many came before. Copies of a text
+    under several ids are settled by :func:`read_clean`.
     """
-    seen_ids = BatchTable(spark, f"{out_dir}/_seen_ids")
-    seen_texts = BatchTable(spark, f"{out_dir}/_seen_texts")
-    output = BatchTable(spark, f"{out_dir}/clean")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rated = (
-            batch.select(*RAW_COLUMNS)
-            .filter(~is_blank("review") & F.col("rating").isNotNull())
-            .withColumn("rating", parse_stars("rating"))
-            .filter(F.col("rating").isNotNull())
-        ).persist()
-        with_id = first_unseen(
-            rated.filter(F.col("review_id").isNotNull()),
-            seen_ids.before(batch_id, "review_id string"),
-            ["review_id"],
-            ["ingest_seq"],
-        )
-        after_ids = with_id.unionByName(rated.filter(F.col("review_id").isNull()))
-        keyed = after_ids.withColumn("_text_key", text_key("review")).persist()
-        kept = first_unseen(keyed, seen_texts.before(batch_id, "_text_key string, bank string"), ["_text_key", "bank"], ["ingest_seq"])
-        clean = (
-            kept.withColumn("date", utc_day("date"))
-            .filter(F.col("date").isNotNull())
-            .withColumn("source", F.coalesce(F.col("source"), F.lit(DEFAULT_SOURCE)))
-            .select(*CLEAN_COLUMNS)
-        )
-        output.write(clean, batch_id)
-        seen_ids.write(rated.filter(F.col("review_id").isNotNull()).select("review_id").distinct(), batch_id)
-        seen_texts.write(keyed.select("_text_key", "bank").distinct(), batch_id)
-        rated.unpersist()
-        keyed.unpersist()
-
-    stream = _source(spark, source_dir, SCHEMAS["raw_reviews"], max_files_per_trigger)
-    return _start(stream, handle, checkpoint_dir, trigger, "clean_reviews_stream")
+    raw = _source(spark, source_dir, SCHEMAS["raw_reviews"], max_files_per_trigger).select(*RAW_COLUMNS)
+    rated = raw.filter(~is_blank("review") & F.col("rating").isNotNull()).withColumn("rating", parse_stars("rating"))
+    own_id = F.coalesce(F.concat(F.lit("="), "review_id"), F.col("ingest_seq").cast("string"))
+    firsts = _first_rows(rated.filter(F.col("rating").isNotNull()).withColumn("_key", own_id), ["_key"], ["ingest_seq"])
+    return _start_changes(firsts, BatchTable(spark, f"{out_dir}/reviews"), checkpoint_dir, trigger, "clean_reviews_stream")
 
 
 def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
-    return BatchTable(spark, f"{out_dir}/clean").read().select(*CLEAN_COLUMNS)
+    """The clean stage of all rows that have landed.
+
+    Per text and bank the first row stays; it counts even if its own date is bad.
+    """
+    rows = _latest_firsts(spark, f"{out_dir}/reviews", ["_key"]).drop("_key").withColumn("_text_key", text_key("review"))
+    kept = _first_rows(rows, ["_text_key", "bank"], ["ingest_seq"]).select("bank", "_first.*")
+    dated = kept.withColumn("date", utc_day("date")).filter(F.col("date").isNotNull())
+    return dated.withColumn("source", F.coalesce(F.col("source"), F.lit(DEFAULT_SOURCE))).select(*CLEAN_COLUMNS)
 
 
 # -- store payloads ---------------------------------------------------------
@@ -104,46 +94,24 @@ def start_payload_stream(
     max_files_per_trigger: int = 1,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append raw rows for landed payloads, de-duplicating store ids per app across batches.
+    """Keep one raw row per app and store id for landed payloads, in any order.
 
-    The stream must arrive in ``fetched_at`` order. Per (app, id) the earliest
-    entry by ``(fetched_at, feed, position)`` is kept; id-less entries are kept
-    once per ``(app, feed, position)``. Late rows are never dropped for
-    lateness: a late entry with a new id is kept, one with a known id is not.
+    That is the earliest entry by ``(fetched_at, feed, position)``; entries without an
+    id are kept once per ``(app, feed, position)``. Rows are never dropped for
+    lateness. Spark's keyed state holds the kept entries, so a batch costs its own
+    rows, however many came before.
     """
-    seen_ids = BatchTable(spark, f"{out_dir}/_seen_ids")
-    seen_entries = BatchTable(spark, f"{out_dir}/_seen_entries")
-    output = BatchTable(spark, f"{out_dir}/raw")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        entries = batch.withColumn("_id", store_id()).withColumn("_feed_rank", feed_rank()).persist()
-        with_id = first_unseen(
-            entries.filter(F.col("_id").isNotNull()),
-            seen_ids.before(batch_id, "package_id string, _id string"),
-            ["package_id", "_id"],
-            ["fetched_at", "_feed_rank", "position"],
-        )
-        id_less = first_unseen(
-            entries.filter(F.col("_id").isNull()),
-            seen_entries.before(batch_id, "package_id string, feed string, position bigint"),
-            ["package_id", "feed", "position"],
-            ["fetched_at"],
-        )
-        kept = with_id.unionByName(id_less).drop("_id", "_feed_rank")
-        rows = map_payloads(kept, apps).select("package_id", "feed", "position", *RAW_STAGE_COLUMNS)
-        output.write(rows, batch_id)
-        seen_ids.write(entries.filter(F.col("_id").isNotNull()).select("package_id", "_id").distinct(), batch_id)
-        seen_entries.write(
-            entries.filter(F.col("_id").isNull()).select("package_id", "feed", "position").distinct(), batch_id
-        )
-        entries.unpersist()
-
-    stream = _source(spark, source_dir, SCHEMAS["store_payloads"], max_files_per_trigger)
-    return _start(stream, handle, checkpoint_dir, trigger, "payload_ingest_stream")
+    entries = _source(spark, source_dir, SCHEMAS["store_payloads"], max_files_per_trigger).withColumn("_feed_rank", feed_rank())
+    own_id = F.coalesce(F.concat(F.lit("="), store_id()), F.concat_ws(":", "feed", "position"))
+    firsts = _first_rows(entries.withColumn("_key", own_id), ["package_id", "_key"], ["fetched_at", "_feed_rank", "position"])
+    rows = map_payloads(firsts.select("package_id", "_key", "_first.*"), apps, carry=("_key",))
+    rows = rows.select("package_id", "_key", F.struct("feed", "position", *RAW_STAGE_COLUMNS).alias("_first"))
+    return _start_changes(rows, BatchTable(spark, f"{out_dir}/raw"), checkpoint_dir, trigger, "payload_ingest_stream")
 
 
 def read_payload_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return BatchTable(spark, f"{out_dir}/raw").read().select("package_id", "feed", "position", *RAW_STAGE_COLUMNS)
+    """The raw rows of all payloads that have landed."""
+    return _latest_firsts(spark, f"{out_dir}/raw", ["package_id", "_key"]).select("package_id", "feed", "position", *RAW_STAGE_COLUMNS)
 
 
 # -- current reviews ----------------------------------------------------------
@@ -163,20 +131,12 @@ def start_current_reviews_stream(
     rewrites the same files.
     """
     changes = current_reviews(_source(spark, source_dir, SCHEMAS["store_payload_history"], max_files_per_trigger))
-    out = BatchTable(spark, f"{out_dir}/reviews")
-    writer = (
-        changes.writeStream.outputMode("update")
-        .foreachBatch(_snapshot_handler(out, lambda df: df))
-        .option("checkpointLocation", checkpoint_dir)
-        .queryName("current_reviews_stream")
-    )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return _start_changes(changes, BatchTable(spark, f"{out_dir}/reviews"), checkpoint_dir, trigger, "current_reviews_stream")
 
 
 def read_current_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each review as the latest batch that touched it left it."""
-    root = f"{out_dir}/reviews"
-    changes = spark.read.option("basePath", root).parquet(f"{root}/batch=*")
+    changes = BatchTable(spark, f"{out_dir}/reviews").read()
     keys = CURRENT_COLUMNS[:2]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*CURRENT_COLUMNS[2:]), "batch").alias("_review"))
     return latest.select(*keys, "_review.*")
@@ -192,7 +152,7 @@ def _snapshot_handler(out: BatchTable, finish):
 
 
 def _latest(spark: SparkSession, root: str) -> DataFrame:
-    table = spark.read.option("basePath", root).parquet(f"{root}/batch=*")
+    table = BatchTable(spark, root).read()
     last = table.agg(F.max("batch").alias("batch"))
     return table.join(last, "batch").drop("batch")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from revlens.operators import cleaning, metrics
@@ -48,6 +49,20 @@ def test_clean_stream_survives_restart(spark):
     assert sorted(r[0] for r in got) == [1, 7, 9]
 
 
+def test_later_batches_read_no_earlier_results(spark):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    landing, out, ckpt = f"{root}/landing", f"{root}/out", f"{root}/ckpt"
+    _land(spark, landing, ROWS[:5], 1)
+    streams.start_clean_stream(spark, landing, out, ckpt).awaitTermination()
+    os.rename(f"{out}/reviews", f"{root}/earlier")  # a folder that this test made
+    _land(spark, landing, ROWS[4:5], 10)
+    query = streams.start_clean_stream(spark, landing, out, ckpt)
+    query.awaitTermination()
+    assert query.exception() is None
+    touched = spark.read.parquet(f"{out}/reviews")
+    assert [(r._key, r._first.ingest_seq) for r in touched.collect()] == [("=r1", 1)]
+
+
 def test_sentiment_summary_stream_does_not_double_count(spark):
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     landing, out, ckpt = f"{root}/landing", f"{root}/out", f"{root}/ckpt"

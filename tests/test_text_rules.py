@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import defaultdict
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from revlens import jobs
 from revlens.operators import tfidf
 from revlens.operators.lexicon import Lexicon, lexicon_sentiment
-from revlens.operators.themes import Taxonomy, assign_theme
+from revlens.operators.themes import DEFAULT_THEME, Taxonomy, assign_theme
 from revlens.sources.tables import Tables
 from tests import reference_impl as ref
 
@@ -168,3 +169,18 @@ def test_large_lexicon_uses_buckets_correctly(spark):
     got = {r.id: r.compound for r in lexicon_sentiment(df, lex, "t").collect()}
     for i, x in enumerate(texts):
         assert got[i] == pytest.approx(ref.compound(x, *_lexicon_dicts(lex)), abs=1.01e-4), x
+
+
+def test_themes_of_fifty_thousand_keywords(spark):
+    # Made-up keywords and texts.
+    rng = random.Random(4)
+    word = lambda low, high: "".join(rng.choice("abcdefg'") for _ in range(rng.randint(low, high)))
+    entries = [(f"theme {i % 7}", i % 7, word(5, 9)) for i in range(50_000)] + [("theme 1", 1, "ab c"), ("theme 2", 2, "ab c")]
+    taxonomy = Taxonomy(entries)
+    texts = [" ".join(word(1, 12) for _ in range(rng.randint(1, 8))) for _ in range(150)] + [None, "", "xyz", "ab c"]
+    df = spark.createDataFrame([*enumerate(texts)], "id long, t string")
+    got = {r.id: r.theme for r in assign_theme(df, taxonomy, "t").collect()}
+    for i, text in enumerate(t or "" for t in texts):
+        hits = [(sum(w in text for w in words), -rank, theme) for rank, (_, theme, words) in enumerate(taxonomy.themes)]
+        best = max(hits)
+        assert got[i] == (best[2] if best[0] else DEFAULT_THEME)
