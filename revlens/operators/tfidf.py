@@ -20,8 +20,8 @@ that reads only the normalised text. The vocabulary is cut per group with a
 ``row_number`` whose limit Spark applies before the shuffle. Weighting explodes
 the in-row counts and joins them to the vocabulary on ``(group, term)``: a
 broadcast hash join when the vocabulary (at most ``max_features`` terms per
-group) is under a checked size, a shuffle join otherwise. The per-text L2 norm
-regroups the kept terms of each text (unique keys, so no skew).
+group) is under a checked size, a shuffle join otherwise. The per-text L2 norm is a
+window over the kept terms of each text (unique keys, so no skew).
 """
 
 from __future__ import annotations
@@ -137,14 +137,6 @@ def fit_vocabulary(
     return kept.select(*group_cols, "term", idf.alias("idf"))
 
 
-def _with_normalized_weights(df: DataFrame, pairs_col: str, out_col: str) -> DataFrame:
-    """Add the L2-normalised form of an ``array<struct<term, w>>`` column."""
-    pairs = F.col(pairs_col)
-    staged = df.withColumn("_l2", F.sqrt(F.aggregate(pairs, F.lit(0.0), lambda acc, x: acc + x["w"] * x["w"])))
-    weights = F.transform(pairs, lambda x: F.struct(x["term"].alias("term"), (x["w"] / F.col("_l2")).alias("weight")))
-    return staged.withColumn(out_col, weights).drop("_l2")
-
-
 def tfidf_weights(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -164,13 +156,10 @@ def tfidf_weights(
     long_form = _explode_terms(corpus, [*group_cols, id_col]).select(
         *group_cols, id_col, F.col("t.term").alias("term"), F.col("t.tf").alias("tf")
     )
-    weighted = long_form.join(vocab, [*group_cols, "term"]).select(
-        *group_cols, id_col, F.struct("term", (F.col("tf") * F.col("idf")).alias("w")).alias("_p")
-    )
-    per_text = weighted.groupBy(*group_cols, id_col).agg(F.collect_list("_p").alias("_pairs"))
-    normalized = _with_normalized_weights(per_text, "_pairs", "_weights")
-    out = normalized.select(*group_cols, id_col, F.explode("_weights").alias("p"))
-    return out.select(*group_cols, id_col, "p.term", "p.weight").filter(F.col("weight") > 0)
+    raw = F.col("tf") * F.col("idf")
+    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*group_cols, id_col)))
+    weighted = long_form.join(vocab, [*group_cols, "term"]).withColumn("weight", raw / length)
+    return weighted.select(*group_cols, id_col, "term", "weight").filter(F.col("weight") > 0)
 
 
 def top_terms(
