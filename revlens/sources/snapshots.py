@@ -52,7 +52,8 @@ class Snapshots:
     def _take(self, version: int, tables: dict[str, str]) -> None:
         """Add an entry for ``version``, or fail if there is one. Renaming a finished folder does both in one step."""
         draft = f"{self.root}/drafts/{uuid.uuid4().hex}"
-        self.spark.createDataFrame([(version, tables)], VERSIONS_SCHEMA).coalesce(1).write.parquet(draft)
+        named = F.create_map(*(F.lit(part) for entry in tables.items() for part in entry))
+        self.spark.range(0, 1, 1, 1).select(F.lit(version).cast("bigint").alias("version"), named.alias("tables")).write.parquet(draft)
         context = self.spark.sparkContext
         hadoop = context._jvm.org.apache.hadoop.fs
         settings = context._jsc.hadoopConfiguration()
