@@ -6,16 +6,19 @@ sampling draws one shingle per hash function such that two documents draw the
 same one with a probability equal to their weighted Jaccard similarity. Draws
 are grouped into bands; texts that agree on a whole band share a bucket.
 
-Within a bucket every text is compared, on the full weighted sets, with one leader:
-the text that shares the most buckets with others, which for copies that were
-edited independently is their original. Texts that aren't similar to it go on in
-smaller buckets, among those that agree on a further band as well. So a bucket
-costs its size, not its square, and the bands tie a group together in many ways.
-Linked texts form classes.
+Every text is first compared, on the full weighted sets, with the leader of each of
+its buckets: the text that shares the most buckets with others, which for copies that
+were edited independently is their original. That settles large groups of copies at a
+cost of their size, not its square. What remains are texts unlike their leader. Each of
+them is compared with all texts of the same leader that can still be similar to it: the
+distance 1 - similarity is a metric, so two texts whose distances from the leader differ
+by more than the limit can't be. Large groups are compared in blocks of bounded size, on
+many tasks, and each block reports only the links that join its texts into classes.
 
 Frequent shingles weigh at least three quarters of rare ones. Without that floor a
 large group of near copies would make its own shingles frequent, hence light, and
-drift apart.
+drift apart. Document frequencies are counted over the whole table for classes of
+shingles, 2 million in all, so their number doesn't grow with the corpus.
 """
 
 from __future__ import annotations
@@ -28,15 +31,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.tables import stored
+from revlens.llm.tables import accumulated, stored
 from revlens.llm.words import Words, counted, find_words, mix, slices
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 4
-#: A shingle in at least this share of the documents is frequent. There are at most (mean shingles per document) / COMMON of them.
+#: A shingle class in at least this share of the documents is frequent. There are at most (mean shingles per document) / COMMON of them.
 COMMON = 0.005
+CLASS_BITS = 21
 WEIGHT_STEPS = 64
+#: Texts of one leader are compared in blocks of about this many shingles.
+BLOCK_SHINGLES = 1 << 20
 _BLOCK = 1 << 15
 _SLICE_BYTES = 1 << 20
 
@@ -60,30 +66,35 @@ def shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return counted(np.concatenate([doc[starts], short]), np.concatenate([grams[starts], lone]))
 
 
+def shingle_class(shingle: np.ndarray) -> np.ndarray:
+    """The class of each 48-bit shingle."""
+    return (shingle >> np.uint64(48 - CLASS_BITS)).astype(np.int64)
+
+
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents per shingle in each slice; a shingle that one document of a slice has isn't counted there."""
+    """Documents per shingle class in a partition; different shingles of one document count apart."""
+    docs = np.zeros(1 << CLASS_BITS, np.int64)
     for batch in slices(batches):
-        found, times = np.unique(shingles(find_words(batch.column("text")))[1], return_counts=True)
-        found, times = found[times > 1], times[times > 1]
-        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(times)], ["shingle", "docs"])
+        found, times = np.unique(shingle_class(shingles(find_words(batch.column("text")))[1]), return_counts=True)
+        docs[found] += times
+    found = np.flatnonzero(docs)
+    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(docs[found])], ["class", "docs"])
 
 
-def frequent_shingles(texts: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles in a share of ``COMMON`` or more of the documents, sorted, and their weights in steps."""
-    found = texts.select("text").mapInArrow(_frequencies, "shingle long, docs long")
-    found = found.groupBy("shingle").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= max(2, COMMON * total))
-    rows = sorted(map(tuple, found.collect()))  # bounded, see COMMON
+def frequent_classes(texts: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingle classes in a share of ``COMMON`` or more of the documents, sorted, and their weights in steps."""
+    found = texts.select("text").mapInArrow(_frequencies, "class int, docs long")
+    found = found.groupBy("class").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= max(2, COMMON * total))
+    rows = sorted(map(tuple, found.collect()))  # bounded, see COMMON and CLASS_BITS
     rarity = [math.log(max(total / docs, 1)) / math.log(1 / COMMON) for _, docs in rows]
     weights = [round(WEIGHT_STEPS * (0.75 + 0.25 * min(1, r))) for r in rarity]
-    return np.array([s for s, _ in rows], np.uint64), np.array(weights, np.int64)
+    return np.array([c for c, _ in rows], np.int64), np.array(weights, np.int64)
 
 
 def _weights(shingle: np.ndarray, times: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    steps = np.full(len(shingle), WEIGHT_STEPS)
-    if len(frequent[0]):
-        place = np.minimum(np.searchsorted(frequent[0], shingle), len(frequent[0]) - 1)
-        steps = np.where(frequent[0][place] == shingle, frequent[1][place], steps)
-    return np.minimum(steps * times, 65_535)
+    steps = np.full(1 << CLASS_BITS, WEIGHT_STEPS, np.uint8)
+    steps[frequent[0]] = frequent[1]
+    return steps[shingle_class(shingle)] * times.astype(np.int64)
 
 
 def sample(shingle: np.ndarray, weight: np.ndarray, first: np.ndarray, quantiles: np.ndarray) -> np.ndarray:
@@ -140,7 +151,7 @@ def _sets(frequent: tuple[np.ndarray, np.ndarray]):
             weight = _weights(shingle, times, frequent)
             owner, first = np.unique(doc, return_index=True)
             ends = np.append(first, len(doc)).astype(np.int32)
-            parts = [(shingle >> np.uint64(16)).astype(np.uint32), weight.astype(np.uint16)]
+            parts = [(shingle >> np.uint64(16)).astype(np.uint32), weight.astype(np.uint32)]
             data = [pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(ends * p.itemsize), pa.py_buffer(p)]) for p in parts]
             yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array(owner)), *data], ["node", "shingles", "weights"])
 
@@ -156,11 +167,76 @@ def weighted_jaccard(a: np.ndarray, a_weights: np.ndarray, b: np.ndarray, b_weig
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sides = [[np.frombuffer(x.as_buffer(), kind) for x in batch.column(c)] for c, kind in (("s1", "u4"), ("w1", "u2"), ("s2", "u4"), ("w2", "u2"))]
+        sides = [[np.frombuffer(x.as_buffer(), kind) for x in batch.column(c)] for c, kind in (("s1", "u4"), ("w1", "u4"), ("s2", "u4"), ("w2", "u4"))]
         found = pa.array([weighted_jaccard(*pair) for pair in zip(*sides, strict=True)], pa.float64())
         yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("leader"), found], ["node", "leader", "similarity"])
 
 
+def joining_links(sets: list[tuple[np.ndarray, np.ndarray]], matched: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Links of ``similarity`` or more that join the sets into classes, as places in ``sets``.
+
+    ``matched`` marks sets that are in one class already. Each of the others is
+    compared with all sets, unless it has joined the matched ones by its turn.
+    """
+    sizes = np.array([len(shingle) for shingle, _ in sets])
+    kinds, ids = np.unique(np.concatenate([shingle for shingle, _ in sets]), return_inverse=True)
+    weights = np.concatenate([weight for _, weight in sets]).astype(np.int64)
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    totals = np.add.reduceat(weights, first[:-1])
+    label = np.where(matched, -1, np.arange(len(sets)))
+    own = np.zeros(len(kinds), np.int64)
+    links = []
+    for at in np.flatnonzero(~matched):
+        if label[at] == -1 or (label == label[at]).all():
+            continue
+        mine = slice(first[at], first[at + 1])
+        own[ids[mine]] = weights[mine]
+        both = np.add.reduceat(np.minimum(own[ids], weights), first[:-1])
+        own[ids[mine]] = 0
+        near = np.flatnonzero((both >= similarity * (totals + totals[at] - both)) & (label != label[at]))
+        joined, partners = np.unique(label[near], return_index=True)
+        links += [(int(at), int(near[p])) for p in partners]
+        together = np.append(joined, label[at])
+        label[np.isin(label, together)] = together.min()
+    return links
+
+
+def _compare_blocks(similarity: float):
+    def run(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        node, near = group.column("node").to_numpy(), group.column("similarity").to_numpy() >= similarity
+        sets = [
+            (np.frombuffer(s.as_buffer(), "u4"), np.frombuffer(w.as_buffer(), "u4"))
+            for s, w in zip(group.column("shingles"), group.column("weights"), strict=True)
+        ]
+        found = joining_links(sets, near, similarity)
+        return pa.table({"node": pa.array([node[a] for a, _ in found], pa.int64()), "leader": pa.array([node[b] for _, b in found], pa.int64())})
+
+    return run
+
+
+def links_beside_leaders(judged: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``node, leader`` links among the texts of each leader of which at least one isn't similar to it.
+
+    ``judged`` has ``node, leader, similarity``.
+    """
+    groups = judged.groupBy("leader").agg(F.count(F.lit(1)).alias("_texts"), F.min("similarity").alias("_least"))
+    groups = groups.where((F.col("_texts") > 1) & (F.col("_least") < similarity)).select("leader")
+    sizes = sets.select("node", F.expr("length(shingles) div 4").cast("long").alias("size"))
+    rows = stored(judged.join(groups, "leader", "left_semi").join(sizes, "node"), "open_groups")
+    rows = accumulated(rows, ["leader"], "similarity", ["node"], "size", rows.count())
+    rows = rows.select("leader", "node", "similarity", F.expr(f"cast(_before div {BLOCK_SHINGLES} as int)").alias("block"))
+    rows = stored(rows, "blocks")
+    spans = rows.groupBy("leader", "block").agg(F.min("similarity").alias("least"), F.max("similarity").alias("most"))
+    low = spans.select("leader", F.col("block").alias("low"), F.col("least").alias("_least"), F.col("most").alias("_most"))
+    high = spans.select("leader", F.col("block").alias("high"), F.col("least").alias("_from"))
+    pairs = low.join(high, "leader").where((F.col("low") <= F.col("high")) & (F.col("_least") < similarity) & (F.col("_from") - F.col("_most") <= 1 - similarity + 1e-9))
+    pairs = pairs.select("leader", "low", "high")
+    sides = pairs.select("*", F.explode(F.array_distinct(F.array("low", "high"))).alias("block"))
+    cells = rows.join(sides, ["leader", "block"]).join(sets, "node")
+    return cells.groupBy("leader", "low", "high").applyInArrow(_compare_blocks(similarity), "node long, leader long")
+
+
 def classes(links: DataFrame) -> DataFrame:
     """Connected components of ``node, leader`` links: ``node, label``, the least node of each component."""
     both = links.select("node", F.col("leader").alias("other"))
@@ -187,39 +263,29 @@ def _classed(documents: DataFrame, similarity: float) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), text_digest().alias("node"))
     names = stored(texts.select("doc_id", "node"), "text_names")
-    frequent = frequent_shingles(texts, names.count())
+    frequent = frequent_classes(texts, names.count())
     signed = stored(texts.select("node", "text").mapInArrow(_signatures(frequent), "node long, bands array<long>"), "signatures")
     signed = signed.dropDuplicates(["node"])
-    buckets = signed.select("node", F.posexplode("bands").alias("band", "bucket"))
+    buckets = signed.select("node", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     buckets = stored(buckets.join(shared, "bucket"), "buckets")
     central = buckets.groupBy("node").agg(F.sum("texts").alias("central"))
-    bands = stored(signed.join(central, "node"), "shared_bands")
-    holders = names.join(bands.select("node"), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    sets = texts.join(holders, ["doc_id", "node"], "left_semi").select("node", "text")
+    central = stored(central, "shared_texts")
+    holders = names.join(central, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    holds = texts["doc_id"].eqNullSafe(holders["doc_id"]) & (texts["node"] == holders["node"])
+    sets = texts.join(holders, holds, "left_semi").select("node", "text")
     sets = sets.mapInArrow(_sets(frequent), "node long, shingles binary, weights binary")
-    sets = stored(sets, "shingle_sets")
-    links = None
-    for used in range(1, BANDS + 1):
-        if buckets.isEmpty():
-            break
-        members = buckets.select("node", "band", "bucket").join(bands, "node")
-        leaders = members.groupBy("bucket").agg(F.max(F.struct("central", "node"))["node"].alias("leader"))
-        open_pairs = members.join(leaders, "bucket").where("node != leader")
-        pairs = open_pairs.select("node", "leader").distinct()
-        pairs = pairs.join(sets.selectExpr("node", "shingles s1", "weights w1"), "node")
-        pairs = pairs.join(sets.selectExpr("node leader", "shingles s2", "weights w2"), "leader")
-        judged = stored(pairs.mapInArrow(_compare, "node long, leader long, similarity double"), "similarities")
-        found = judged.where(F.col("similarity") >= similarity).select("node", "leader")
-        links = found if links is None else links.union(found)
-        left = open_pairs.join(judged.where(F.col("similarity") < similarity), ["node", "leader"], "left_semi")
-        finer = F.xxhash64("bucket", F.get("bands", (F.col("band") + used) % BANDS)).alias("bucket")
-        left = left.select("node", "band", finer)
-        shared = left.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-        buckets = stored(left.join(shared, "bucket"), "buckets")
-    labelled = names if links is None else names.join(classes(links), "node", "left")
-    label = F.lit(None).cast("long") if links is None else F.col("label")
-    return labelled.select("doc_id", "node", F.coalesce(label, "node").alias("_class"))
+    sets = stored(sets.dropDuplicates(["node"]), "shingle_sets")
+    members = buckets.select("node", "bucket").join(central, "node")
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("central", "node"))["node"].alias("leader"))
+    pairs = members.join(leaders, "bucket").where("node != leader").select("node", "leader").distinct()
+    pairs = pairs.join(sets.selectExpr("node", "shingles s1", "weights w1"), "node")
+    pairs = pairs.join(sets.selectExpr("node leader", "shingles s2", "weights w2"), "leader")
+    judged = stored(pairs.mapInArrow(_compare, "node long, leader long, similarity double"), "similarities")
+    links = judged.where(F.col("similarity") >= similarity).select("node", "leader")
+    links = links.union(links_beside_leaders(judged, sets, similarity))
+    labelled = names.join(classes(links), "node", "left")
+    return labelled.select("doc_id", "node", F.coalesce("label", "node").alias("_class"))
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

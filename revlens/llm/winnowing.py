@@ -12,9 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.tables import stored
+from revlens.operators.ordering import dense_sequence
+
 GRAM = 4
 WINDOW = 12
 _PLACES = 1 << 31
@@ -64,14 +67,11 @@ def as_text(kept: Column) -> Column:
 def _following(ids: DataFrame) -> DataFrame:
     """``id, next`` for distinct ids in ascending order; the first follows the last.
 
-    Ids fall into blocks of 65,536 consecutive values. Rows are ordered within
-    their block, and only one row per block is ordered as a whole.
+    Ids are numbered by ranges, so sparse and hashed ones are ordered on many tasks as well.
     """
-    ids = ids.select("id", F.shiftright("id", 16).alias("block"))
-    blocks = ids.groupBy("block").agg(F.min("id").alias("first"))
-    after = blocks.select("block", F.lead("first").over(Window.orderBy("block")).alias("after"), F.min("first").over(Window.partitionBy()).alias("least"))
-    own = F.lead("id").over(Window.partitionBy("block").orderBy("id"))
-    return ids.withColumn("own", own).join(after, "block").select("id", F.coalesce("own", "after", "least").alias("next"))
+    placed = stored(dense_sequence(ids.select("id"), ["id"], "place"), "id_order")
+    before = F.when(F.col("place") == 1, placed.count()).otherwise(F.col("place") - 1)
+    return placed.join(placed.select(before.alias("place"), F.col("id").alias("next")), "place").select("id", "next")
 
 
 def compare_with_edits(documents: DataFrame) -> DataFrame:
