@@ -2,11 +2,14 @@
 
 Email addresses, IP addresses, card numbers and phone numbers of the usual form
 are found by their form alone. They are also the seeds of a bootstrap: the one or
-two words in front of seeds become patterns ("phone:"), patterns point to further
-values ("phone: 555 0138 x2"), and the two score each other. A pattern's confidence
-is the share of all places it occurs in the corpus that are followed by a known
-value; values behind a confident pattern become known and raise other patterns
-that introduce them. Values behind confident patterns are reported as well.
+two words in front of an identifier are a pattern ("phone:"), patterns point to
+further values ("phone: 555 0138 x2"), and the two score each other. A pattern is
+trusted if enough different known values follow it and they make up a good share of
+all identifier-like values behind it. A value becomes known if trusted patterns
+introduce a good share of its places, and then raises other patterns, with or without
+seeds of their own. Values behind trusted patterns are reported as well.
+
+Patterns and values stay in Spark tables, however many there are.
 """
 
 from __future__ import annotations
@@ -24,9 +27,8 @@ from revlens.llm.tables import stored
 from revlens.llm.words import find_words, slices
 
 KINDS = ("email", "ip", "card", "phone")
-#: A pattern introduces at least this share of its kind's seeds, so there are at most 2 / PATTERN_SHARE patterns per kind.
-PATTERN_SHARE = 0.002
-PATTERN_SEEDS = 5
+#: A trusted pattern introduces at least this many different known values.
+PATTERN_VALUES = 5
 CONFIDENCE = 0.5
 SPANS = "array<struct<kind: string, start: int, end: int, learned: boolean>>"
 
@@ -73,110 +75,75 @@ def well_formed(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def _introductions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The one and the two words in front of every seed."""
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every value that looks like an identifier behind a word without digits.
+
+    ``near`` and ``far`` name the one and the two words in front, ``kind`` is set for values of the usual form.
+    """
+    schema = pa.schema([("row", pa.int64()), ("near", pa.int64()), ("far", pa.int64()), ("value", pa.string()), ("kind", pa.int32()), ("start", pa.int32()), ("word", pa.int32()), ("whole", pa.int32())])
     for batch in slices(batches):
-        rows = []
-        for text in batch.column("text").to_pylist():
-            for start, kind, _ in well_formed(text or ""):
-                before = text[max(0, start - 200) : start]
-                words = before.encode().split()[-2:] if before[-1:].isspace() else []
-                rows += [(b" ".join(words[-n:]).decode(errors="ignore"), kind) for n in range(1, len(words) + 1)]
-        pattern, kind = zip(*rows, strict=True) if rows else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(pattern, pa.string()), pa.array(kind, pa.int32())], ["pattern", "kind"])
-
-
-class Patterns:
-    """Finds the words that follow any of some one- and two-word patterns."""
-
-    def __init__(self, patterns: list[str]):
-        words = find_words(pa.array(patterns, pa.string()))
-        sizes = np.diff(words.first)
-        firsts = words.first[:-1]
-        pairs = words.grams(2)[0]
-        self.tables = []
-        for size, hashes in ((1, words.hash), (2, pairs)):
-            own = np.flatnonzero(sizes == size)
-            keys = hashes[firsts[own]] if len(own) else np.zeros(0, np.uint64)
-            self.tables.append((np.sort(keys), own[np.argsort(keys)]))
-
-    def following(self, words) -> tuple[np.ndarray, np.ndarray]:
-        """Pattern and word number of every word that a pattern introduces."""
-        found = []
-        doc = words.doc()
-        for size, (keys, names) in enumerate(self.tables, 1):
-            grams, inside = (words.hash, np.ones(len(words.hash), bool)) if size == 1 else words.grams(2)
-            if not len(keys) or len(grams) < 2:
-                continue
-            place = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
-            at = np.flatnonzero((keys[place] == grams) & inside)
-            at = at[at + size < len(doc)]
-            at = at[doc[at] == doc[at + size]]
-            found.append((names[place[at]], at + size))
-        return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int), np.zeros(0, int))
-
-
-def _has_digits(words, at: np.ndarray, least: int) -> np.ndarray:
-    digits = np.concatenate([[0], np.cumsum((words.data >= 48) & (words.data <= 57) | (words.data == 64))])
-    return digits[words.end[at]] - digits[words.start[at]] >= least
-
-
-def _occurrences(patterns: list[str]):
-    """How often each pattern occurs, and the values behind it that look like identifiers (``seed``: of the usual form)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = Patterns(patterns)
-        for batch in slices(batches):
-            words = find_words(batch.column("text"))
-            which, at = finder.following(words)
-            totals = np.bincount(which, minlength=len(patterns))
-            rows = [(i, None, int(n), False) for i, n in enumerate(totals.tolist()) if n]
-            last = words.offsets[1:][words.doc()[at]] if len(at) else at
-            likely = _has_digits(words, at, 1) if len(at) else np.zeros(0, bool)
-            for i, a, b, end in zip(which[likely].tolist(), words.start[at[likely]].tolist(), words.end[at[likely]].tolist(), last[likely].tolist(), strict=True):
-                ahead = words.data[a : min(a + 60, end)].tobytes().decode(errors="ignore")
-                seed = any(start == 0 for start, _, _ in well_formed(ahead))
-                rows.append((i, words.data[a:b].tobytes().decode(errors="ignore"), 1, seed))
-            columns = zip(*rows, strict=True) if rows else ((), (), (), ())
-            arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.string(), pa.int64(), pa.bool_()), strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, ["pattern", "value", "times", "seed"])
-
-    return run
-
-
-def learn_patterns(texts: DataFrame, confidence: float = CONFIDENCE, rounds: int = 3) -> dict[str, str]:
-    """Patterns that introduce personal data with at least ``confidence``, and the kind they introduce."""
-    seeds = stored(texts.mapInArrow(_introductions, "pattern string, kind int").groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("seeds")), "patterns")
-    totals = seeds.groupBy("kind").agg(F.sum("seeds").alias("_all"))
-    frequent = seeds.join(totals, "kind").where((F.col("seeds") >= PATTERN_SEEDS) & (F.col("seeds") >= PATTERN_SHARE * F.col("_all")))
-    best = frequent.groupBy("pattern").agg(F.max_by("kind", F.struct("seeds", "kind")).alias("kind"))
-    found = sorted(map(tuple, best.collect()))  # bounded, see PATTERN_SHARE
-    if not found:
-        return {}
-    graph = texts.mapInArrow(_occurrences([p for p, _ in found]), "pattern int, value string, times long, seed boolean")
-    graph = stored(graph.groupBy("pattern", "value").agg(F.sum("times").alias("times"), F.max("seed").alias("seed")), "pattern_values")
-    places = graph.where("value IS NULL").select("pattern", F.col("times").alias("_places"))
-    links = graph.where("value IS NOT NULL")
-    known = links.where("seed").select("value").distinct()
-    trusted: set[int] = set()
-    for _ in range(rounds):
-        scores = links.join(known, "value", "left_semi").groupBy("pattern").agg(F.sum("times").alias("_known")).join(places, "pattern")
-        now = {r["pattern"] for r in scores.where(F.col("_known") >= confidence * F.col("_places")).select("pattern").collect()}
-        if now <= trusted:
+        words = find_words(batch.column("text"))
+        signs = np.concatenate([[0], np.cumsum((words.data >= 48) & (words.data <= 57) | (words.data == 64))])
+        chars = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
+        marked, doc = signs[words.end] > signs[words.start], words.doc()
+        at = np.flatnonzero(marked[1:] & ~marked[:-1] & (doc[1:] == doc[:-1])) + 1
+        two = (at > 1) & (doc[at - 2] == doc[at]) & ~marked[at - 2]
+        near, pairs = words.hash.astype(np.int64), words.grams(2)[0].astype(np.int64)
+        first = chars[words.offsets[:-1]]
+        rows, last, text, base = [], -1, "", {}
+        for i, has_two in zip(at.tolist(), two.tolist(), strict=True):
+            if doc[i] != last:
+                last = int(doc[i])
+                text = batch.column("text")[last].as_py()
+                base = {start: kind for start, kind, _ in well_formed(text)}
+            found = _value(text, int(chars[words.start[i]] - first[last]), int(chars[words.end[i]] - first[last]))
+            if found and (found[0] in base or len(_NOT_SIGNS.sub("", text[found[0] : found[2]])) >= 3):
+                name = (batch.column("row")[last].as_py(), int(near[i - 1]), int(pairs[i - 2]) if has_two else None)
+                rows.append((*name, text[found[0] : found[2]], base.get(found[0]), *found))
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [()] * 8, schema.types, strict=True)], schema=schema)
+
+
+def _by_pattern(places: DataFrame) -> DataFrame:
+    return places.withColumn("pattern", F.explode(F.array_compact(F.array("near", "far"))))
+
+
+def learn_patterns(places: DataFrame, confidence: float = CONFIDENCE, rounds: int = 3) -> DataFrame:
+    """``pattern, kind`` of trusted patterns; ``places`` are those of ``identifier_places``."""
+    graph = stored(_by_pattern(places).groupBy("pattern", "value").agg(F.count(F.lit(1)).alias("times")), "pattern_values")
+    values = stored(places.groupBy("value").agg(F.count(F.lit(1)).alias("times"), F.max("kind").alias("seed")), "values")
+    totals = graph.groupBy("pattern").agg(F.sum("times").alias("places"))
+    known = values.where("seed IS NOT NULL").select("value", F.col("seed").alias("kind"))
+    trusted = 0
+    for step in range(rounds):
+        scores = graph.join(known, "value").groupBy("pattern", "kind").agg(F.sum("times").alias("times"), F.count(F.lit(1)).alias("values"))
+        best = F.max_by("kind", F.struct("times", "kind")).alias("kind")
+        scores = scores.groupBy("pattern").agg(best, F.sum("times").alias("times"), F.sum("values").alias("values")).join(totals, "pattern")
+        good = (F.col("values") >= PATTERN_VALUES) & (F.col("times") >= confidence * F.col("places"))
+        patterns = stored(scores.where(good).select("pattern", "kind"), "trusted_patterns")
+        before, trusted = trusted, patterns.count()
+        if trusted == before or step == rounds - 1:
             break
-        trusted |= now
-        known = known.union(links.where(F.col("pattern").isin(*trusted)).select("value")).distinct()
-    return {found[i][0]: KINDS[found[i][1]] for i in sorted(trusted)}
+        introduced = _by_pattern(places.drop("kind")).join(patterns, "pattern").groupBy("value", "row", "start").agg(F.min("kind").alias("kind"))
+        introduced = introduced.groupBy("value").agg(F.count(F.lit(1)).alias("introduced"), F.min("kind").alias("kind"))
+        found = values.join(introduced, "value", "left").where(F.col("seed").isNotNull() | (F.col("introduced") >= confidence * F.col("times")))
+        known = stored(found.select("value", F.coalesce("seed", "kind").alias("kind")), "known_values")
+    return patterns
+
 
+def identifier_places(rows: DataFrame) -> DataFrame:
+    """Identifier-like values of ``row, text`` with the words in front of them, one row per place."""
+    found = rows.mapInArrow(_places, "row long, near long, far long, value string, kind int, start int, word int, whole int")
+    return stored(found.withColumn("value", F.xxhash64("value")), "identifier_places")
 
-def _value(ahead: str, word: int) -> tuple[int, int, int] | None:
-    """Start and end of the identifier in the first ``word`` characters, and its end with all digit groups that follow."""
-    value = _VALUE.search(ahead, 0, word)
+
+def _value(text: str, begin: int, end: int) -> tuple[int, int, int] | None:
+    """Start and end of the identifier in the word from ``begin`` to ``end``, and its end with all digit groups that follow."""
+    value = _VALUE.search(text, begin, end)
     if not value:
         return None
     start, end = value.span()
-    groups = _GROUPS.match(ahead, start - 1) if ahead[start - 1 : start] == "(" else None
-    groups = groups or _GROUPS.match(ahead, start)
+    groups = _GROUPS.match(text, start - 1) if start > begin and text[start - 1] == "(" else None
+    groups = groups or _GROUPS.match(text, start)
     if groups and groups.end() >= end:
         return groups.start(), end, groups.end()
     return start, end, end
@@ -194,40 +161,17 @@ def _apart(found: list[tuple[int, int, int, int]], base: list[tuple[int, int, in
     return kept
 
 
-def _find(patterns: dict[str, str]):
-    kinds = [KINDS.index(k) for k in patterns.values()]
-
-    def learned(words, finder: Patterns) -> dict[int, list[tuple[int, int, int, int]]]:
-        which, at = finder.following(words)
-        found: dict[int, list[tuple[int, int, int, int]]] = {}
-        if not len(at):
-            return found
-        likely = _has_digits(words, at, 1)
-        for i, place in zip(which[likely].tolist(), at[likely].tolist(), strict=True):
-            doc = int(np.searchsorted(words.first, place, "right")) - 1
-            a, b = words.start[place], words.end[place]
-            word = len(words.data[a:b].tobytes().decode())
-            ahead = words.data[a : min(b + 60, words.offsets[doc + 1])].tobytes().decode(errors="ignore")
-            value = _value(ahead, word)
-            if value and len(_NOT_SIGNS.sub("", ahead[value[0] : value[2]])) >= 3:
-                begin = int(np.count_nonzero((words.data[words.offsets[doc] : a] & 0xC0) != 0x80))
-                found.setdefault(doc, []).append((begin + value[0], kinds[i], begin + value[1], begin + value[2]))
-        return found
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = Patterns([*patterns]) if patterns else None
-        for batch in slices(batches):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            more = learned(find_words(batch.column("text")), finder) if finder else {}
-            rows = []
-            for doc, text in enumerate(texts):
-                base = well_formed(text)
-                spans = sorted([(*s, False) for s in base] + [(*s, True) for s in _apart(more.get(doc, []), base)])
-                rows.append([{"kind": KINDS[k], "start": a, "end": b, "learned": n} for a, k, b, n in spans])
-            kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("learned", pa.bool_())]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, kind)], [*batch.schema.names, "spans"])
-
-    return run
+def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the column of introduced values by all spans."""
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("learned", pa.bool_())]))
+    for batch in slices(batches):
+        rows = []
+        for text, introduced in zip(batch.column("text"), batch.column("spans").to_pylist(), strict=True):
+            base = well_formed(text.as_py() or "")
+            more = _apart([(v["start"], v["kind"], v["word"], v["whole"]) for v in introduced or []], base)
+            spans = sorted([(*s, False) for s in base] + [(*s, True) for s in more])
+            rows.append([{"kind": KINDS[k], "start": a, "end": b, "learned": n} for a, k, b, n in spans])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(rows, kind)], batch.schema.names)
 
 
 def find_spans(documents: DataFrame, also: Sequence[str] = ()) -> DataFrame:
@@ -237,11 +181,18 @@ def find_spans(documents: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     per input row. A span has its kind,
     start and end in characters (end exclusive), and whether a learned pattern
     found it. Spans are in order of start, then of kind as in ``KINDS``. Learned
-    spans never overlap well-formed ones. Null and empty texts have no spans.
+    spans never overlap well-formed ones. Null and empty texts have no spans. An empty table
+    gives no rows. Texts of any length are searched whole.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *also)
     schema = StructType([*rows.schema.fields, *StructType.fromDDL(f"spans {SPANS}").fields])
-    return rows.mapInArrow(_find(learn_patterns(rows.select("text"))), schema)
+    name = F.xxhash64("doc_id", "text")
+    places = identifier_places(rows.select(name.alias("row"), "text"))
+    introduced = _by_pattern(places.where("kind IS NULL").drop("kind")).join(learn_patterns(places), "pattern")
+    introduced = introduced.groupBy("row").agg(F.collect_set(F.struct("start", "kind", "word", "whole")).alias("_introduced"))
+    introduced = stored(introduced.withColumnRenamed("row", "_row"), "introduced_values")
+    joined = rows.join(introduced, name == F.col("_row"), "left")
+    return joined.select(*(rows[c] for c in rows.columns), F.col("_introduced").alias("spans")).mapInArrow(_find, schema)
 
 
 def mask(text: str = "text", spans: str = "spans"):
