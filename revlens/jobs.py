@@ -21,14 +21,17 @@ from revlens.functions.parsing import parse_stars, utc_day
 from revlens.functions.text import normalize_text as normalize_text_col
 from revlens.operators import (
     cleaning,
+    complaints,
     insights,
     landing,
     metrics,
     periods,
+    phrases,
     releases,
     reliability,
     report,
     requests,
+    roadmap,
     sketches,
     star_classifier,
     tfidf,
@@ -348,6 +351,25 @@ def late_landing_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.late_landing_share(_t(spark, data_dir).store_payload_history)
 
 
+def complaint_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints per app, theme and week against their usual number.
+
+    Also writes the complaints of every surge, with their texts, as the table ``alerts``.
+    """
+    t = _t(spark, data_dir)
+    reports = written(complaints.dated_reports(t.store_payload_history, Taxonomy.from_table(t.theme_keywords)), "reports")
+    tables = Snapshots(spark, job_dir(spark, "reports", "complaint_surges"))
+    tables.publish(weeks=complaints.complaint_surges(reports))
+    tables.publish(alerts=complaints.surge_alerts(tables.read("weeks"), reports))
+    return tables.read("weeks")
+
+
+def complaint_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app and theme, how many unhappy reviewers later raise their stars, and how soon."""
+    t = _t(spark, data_dir)
+    return complaints.complaint_recovery(t.store_payload_history, Taxonomy.from_table(t.theme_keywords))
+
+
 # -- analysed reviews: summaries ---------------------------------------------------
 
 def cross_bank_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -626,6 +648,18 @@ def requests_and_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.requests_and_complaints(t.scored_reviews, Taxonomy.from_table(t.theme_keywords))
 
 
+def theme_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bank and theme, the phrases that set the theme's reviews apart."""
+    t = _t(spark, data_dir)
+    return phrases.theme_phrases(t.scored_reviews, Taxonomy.from_table(t.theme_keywords))
+
+
+def roadmap_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bank, how many stars each theme costs, and what mending it would gain."""
+    t = _t(spark, data_dir)
+    return roadmap.roadmap_priorities(t.scored_reviews, Taxonomy.from_table(t.theme_keywords))
+
+
 def insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report's tables (charts, comparison, insights, recommendations) and return the chart numbers."""
     t = _t(spark, data_dir)

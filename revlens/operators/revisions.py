@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.parsing import sql_utc_instant, utc_instant
@@ -13,6 +13,31 @@ CURRENT_COLUMNS = [
 ]
 
 
+def feed_order() -> Column:
+    """Place of a feed among equal landing times: the newest feed's row counts as the later one."""
+    return F.when(F.col("feed") == MOST_RELEVANT, 0).when(F.col("feed") == NEWEST, 1).otherwise(2)
+
+
+def version() -> Column:
+    """A payload row as a version of its review; the greatest version is the current one."""
+    return F.struct(
+        utc_instant("at").alias("written_at"), "fetched_at", feed_order().alias("feed"), "position",
+        F.col("content").alias("review"), F.col("score").alias("rating"), "app_version",
+    )
+
+
+def review_histories(payloads: DataFrame) -> DataFrame:
+    """Per app and store id the first and last version (``_first``, ``_last``) and the number of revisions."""
+    versions = payloads.select("package_id", store_id().alias("review_id"), version().alias("_version")).where("review_id IS NOT NULL")
+    reviews = versions.groupBy("package_id", "review_id").agg(
+        F.max("_version").alias("_last"),
+        F.min("_version").alias("_first"),
+        F.collect_set("_version.written_at").alias("_written"),
+    )
+    revisions = F.greatest(F.size("_written") - 1, F.lit(0)).cast("bigint")
+    return reviews.select("package_id", "review_id", "_last", "_first", revisions.alias("revisions"))
+
+
 def current_reviews(payloads: DataFrame) -> DataFrame:
     """One row per app and store id: its latest version, its first stars and its number of revisions.
 
@@ -22,24 +47,9 @@ def current_reviews(payloads: DataFrame) -> DataFrame:
     serves a table and a stream. Its state is one version at each end and the
     times written, per review. Rows without a store id are left out.
     """
-    feed = F.when(F.col("feed") == MOST_RELEVANT, 0).when(F.col("feed") == NEWEST, 1).otherwise(2)
-    versions = payloads.select(
-        "package_id",
-        store_id().alias("review_id"),
-        F.struct(
-            utc_instant("at").alias("written_at"), "fetched_at", feed.alias("feed"), "position",
-            F.col("content").alias("review"), F.col("score").alias("rating"), "app_version",
-        ).alias("_version"),
-    ).where("review_id IS NOT NULL")
-    reviews = versions.groupBy("package_id", "review_id").agg(
-        F.max("_version").alias("_last"),
-        F.min("_version").alias("_first"),
-        F.collect_set("_version.written_at").alias("_written"),
-    )
-    return reviews.select(
+    return review_histories(payloads).select(
         "package_id", "review_id", "_last.review", "_last.rating", "_last.written_at", "_last.app_version",
-        F.col("_first.rating").alias("first_rating"),
-        F.greatest(F.size("_written") - 1, F.lit(0)).cast("bigint").alias("revisions"),
+        F.col("_first.rating").alias("first_rating"), "revisions",
     )
 
 

@@ -8,7 +8,9 @@ import pytest
 
 from revlens import jobs
 from revlens.functions import labels, text
-from revlens.operators import cleaning, insights, landing, metrics, releases, reliability, requests, themes, warehouse
+from revlens.operators import (
+    cleaning, complaints, insights, landing, metrics, phrases, releases, reliability, requests, themes, warehouse,
+)
 from revlens.sources import payloads, stage_csv
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -64,6 +66,9 @@ CASES = {
     "feed_overlap": (jobs.feed_overlap, payloads.FEED_OVERLAP_SQL),
     "version_regressions": (jobs.version_regressions, releases.VERSION_REGRESSIONS_SQL),
     "late_landing_share": (jobs.late_landing_share, landing.LATE_LANDING_SHARE_SQL),
+    "complaint_surges": (jobs.complaint_surges, complaints.COMPLAINT_SURGES_SQL),
+    "complaint_recovery": (jobs.complaint_recovery, complaints.COMPLAINT_RECOVERY_SQL),
+    "theme_phrases": (jobs.theme_phrases, phrases.THEME_PHRASES_SQL),
     "model_agreement": (jobs.model_agreement, reliability.MODEL_AGREEMENT_SQL),
     "language_reliability": (jobs.language_reliability, reliability.LANGUAGE_RELIABILITY_SQL),
     "requests_and_complaints": (jobs.requests_and_complaints, requests.REQUESTS_AND_COMPLAINTS_SQL),
