@@ -44,6 +44,7 @@ from revlens.operators.model_store import ModelStore, load_scorer, score_reviews
 from revlens.operators.sentiment import LEXICON, MODEL, add_sentiment as add_sentiment_columns
 from revlens.operators.themes import DEFAULT_THEME, Taxonomy, assign_theme as theme_column
 from revlens.plans import stages
+from revlens.plans.incremental import IncrementalLoader
 from revlens.session import fresh_dir, job_dir
 from revlens.sources import payloads, stage_csv
 from revlens.sources.snapshots import Snapshots
@@ -56,6 +57,8 @@ SEGMENT_THEMES = 3
 MODEL_CUTOFF = "2024-01-01"
 # Pretrained text classifiers read at most this many characters of a review.
 MODEL_CHARS = 512
+# Landed payloads that have piled up are loaded in this many periods.
+CATCH_UP_LOADS = 3
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -694,3 +697,25 @@ def full_refresh(
     )
     wh = _warehouse(spark, data_dir, warehouse_root)
     return wh.load(analysed, t.bank_apps).verification
+
+
+def incremental_refresh(
+    spark: SparkSession, data_dir: str, warehouse_root: str | None = None, loads: int = CATCH_UP_LOADS
+) -> DataFrame:
+    """Load the payloads that landed since the last run into the warehouse, and return its review table.
+
+    What has piled up is taken in ``loads`` periods of equal length, each a load of its own.
+    """
+    t = _t(spark, data_dir)
+    wh = warehouse.Warehouse(spark, warehouse_root or fresh_dir(spark, "warehouse"))
+    wh.ensure_tables(banks=table_path(data_dir, BANK_DIM))
+    loader = IncrementalLoader(wh, t.bank_apps, Taxonomy.from_table(t.theme_keywords), Lexicon.from_table(t.sentiment_lexicon))
+    payload_rows = t.store_payload_history
+    landed = F.unix_micros("fetched_at")
+    first, last = payload_rows.agg(F.min(landed), F.max(landed)).first()
+    _, since = loader.progress()
+    start = first if since is None else since
+    for i in range(1, loads + 1 if last is not None else 1):
+        checks = loader.load(payload_rows, until=start + (last - start) * i // loads)
+        stages.report(job_dir(spark, "reports", "incremental_refresh"), verification=checks)
+    return wh.read("reviews")

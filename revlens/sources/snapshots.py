@@ -33,17 +33,19 @@ class Snapshots:
         self.spark = spark
         self.root = root.rstrip("/")
         self._based_on: int | None = None
+        self._staged: dict[str, str] = {}
+        self._made: set[str] = set()
 
     def _versions(self) -> list[tuple[int, dict[str, str]]]:
         """All versions, newest first."""
         reader = self.spark.read.schema(VERSIONS_SCHEMA).option("recursiveFileLookup", "true")
         try:
-            rows = reader.parquet(f"{self.root}/versions").orderBy(F.col("version").desc()).collect()
+            rows = reader.parquet(f"{self.root}/versions").collect()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return []
-        return [(row.version, dict(row.tables)) for row in rows]
+        return sorted(((row.version, dict(row.tables)) for row in rows), key=lambda entry: -entry[0])
 
     def current(self) -> tuple[int, dict[str, str]]:
         """Newest version and the folder of each of its tables; version 0 has none."""
@@ -76,14 +78,22 @@ class Snapshots:
             raise Conflict(f"tables below {self.root} were read at version {based_on}, now they are at {version}")
         self._take(version + 1, {**tables, **paths})
 
-    def publish(self, **tables: DataFrame) -> None:
-        """Write the given tables to new folders, then make all of them current in one step."""
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table that becomes current with the next change by this object, and read it back."""
         if self._based_on is None:
             self._based_on, _ = self.current()
-        paths = {name: f"{self.root}/{name}/{uuid.uuid4().hex}" for name in tables}
+        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        self._made.add(path)
+        self._staged[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def publish(self, **tables: DataFrame) -> None:
+        """Write the given tables to new folders, then make them and all staged ones current in one step."""
         for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(paths[name])
-        self.point(**paths)
+            self.stage(name, df)
+        staged, self._staged = self._staged, {}
+        self.point(**staged)
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """The current content of one table. The next change by this object counts as based on what it read first."""
@@ -104,3 +114,13 @@ class Snapshots:
         used = {path for _, tables in versions[:keep] for path in tables.values()}
         old = {path for _, tables in versions[keep:] for path in tables.values()}
         return sorted(path for path in old - used if path.startswith(f"{self.root}/"))
+
+    def remove_expired(self, keep: int = 2) -> list[str]:
+        """Remove expired folders that this object wrote itself, and name them. Others are left to an operator."""
+        context = self.spark.sparkContext
+        gone = self._made.intersection(self.expired(keep))
+        for path in gone:
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+        self._made -= gone
+        return sorted(gone)
