@@ -68,6 +68,8 @@ def roadmap_priorities(reviews: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     ]
     themes = F.array_compact(F.array(F.lit(BASE), *mentioned))
     alike = text.groupBy("bank", themes.alias("_themes")).agg(F.count(F.lit(1)).alias("_reviews"), F.sum("rating").alias("_stars"))
-    pairs = alike.withColumn("theme", F.explode("_themes")).withColumn("other", F.explode("_themes"))
+    # No list is empty, as each has the base. A plain explode would have Spark test that on every
+    # text while it reads the table, normalising the text anew for each keyword.
+    pairs = alike.withColumn("theme", F.explode_outer("_themes")).withColumn("other", F.explode_outer("_themes"))
     sums = pairs.groupBy("bank", "theme", "other").agg(F.sum("_reviews").alias("reviews"), F.sum("_stars").alias("stars"))
     return sums.groupBy("bank").applyInPandas(_effects, "bank string, theme string, mentions bigint, effect double, gain double")

@@ -69,3 +69,9 @@ def test_insights_read_texts_only_for_their_keywords(spark, data_root):
     scans = [line for line in plan.splitlines() if line.startswith("Location") and "scored_reviews" in line]
     reads = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert scans and all("review_text" not in line for line in reads)
+
+
+def test_roadmap_normalises_each_text_once(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    once = physical_plan(jobs.normalize_text(spark, data_dir)).count("regexp_replace")
+    assert once and physical_plan(jobs.roadmap_priorities(spark, data_dir)).count("regexp_replace") == once
