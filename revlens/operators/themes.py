@@ -48,16 +48,16 @@ class Taxonomy:
         return cls((r.theme, r.priority, r.keyword) for r in rows)
 
 
-def theme_of(normalized: Column, taxonomy: Taxonomy, default: str = DEFAULT_THEME) -> Column:
-    """Theme of already-normalised text."""
-    candidates = []
-    for rank, (_, theme, words) in enumerate(taxonomy.themes):
-        hits = sum((normalized.contains(w).cast("int") for w in words), F.lit(0))
-        candidates.append(F.struct(hits.alias("hits"), F.lit(-rank).alias("order"), F.lit(theme).alias("theme")))
-    if not candidates:
-        return F.lit(default)
-    best = F.array_max(F.array(*candidates))
-    return F.when(best["hits"] > 0, best["theme"]).otherwise(F.lit(default))
+def _most_hits(df: DataFrame, hits: list[Column], taxonomy: Taxonomy, out_col: str, default: str) -> DataFrame:
+    """Add the theme with most hits, given each theme's number of hits; the best one is found once per row."""
+    if not hits:
+        return df.withColumn(out_col, F.lit(default))
+    candidates = F.array(*(
+        F.struct(number.alias("hits"), F.lit(-rank).alias("order"), F.lit(theme).alias("theme"))
+        for rank, ((_, theme, _), number) in enumerate(zip(taxonomy.themes, hits))
+    ))
+    best = df.withColumn("_best", F.array_max(candidates))
+    return best.withColumn(out_col, F.when(F.col("_best.hits") > 0, F.col("_best.theme")).otherwise(F.lit(default))).drop("_best")
 
 
 def _in_words(words: Iterable[str]) -> str:
@@ -78,13 +78,8 @@ def _theme_by_lookup(df: DataFrame, taxonomy: Taxonomy, out_col: str, default: s
         for n, words in sorted(by_length.items())
     ]
     found = df.withColumn("_found", F.expr(f"array_distinct(flatten(array({', '.join(found)})))"))
-    candidates = F.array(*(
-        F.struct(F.expr(f"size(filter(_found, w -> {_in_words(words)}))").alias("hits"), F.lit(-rank).alias("order"), F.lit(theme).alias("theme"))
-        for rank, (_, theme, words) in enumerate(taxonomy.themes)
-    ))
-    best = found.withColumn("_best", F.array_max(candidates))
-    theme = F.when(F.col("_best.hits") > 0, F.col("_best.theme")).otherwise(F.lit(default))
-    return best.withColumn(out_col, theme).drop("_found", "_best")
+    hits = [F.expr(f"size(filter(_found, w -> {_in_words(words)}))") for _, _, words in taxonomy.themes]
+    return _most_hits(found, hits, taxonomy, out_col, default).drop("_found")
 
 
 def assign_theme(
@@ -98,7 +93,11 @@ def assign_theme(
     normalized = df.withColumn("_normalized", normalize_text(text_col))
     if sum(len(words) for _, _, words in taxonomy.themes) > FEW_KEYWORDS:
         return _theme_by_lookup(normalized, taxonomy, out_col, default).drop("_normalized")
-    return normalized.withColumn(out_col, theme_of(F.col("_normalized"), taxonomy, default)).drop("_normalized")
+    # Keywords are tested from a list: code written out for each of them would be too long for the JVM to compile.
+    hits = [
+        F.size(F.filter(F.array(*map(F.lit, words)), lambda w: F.col("_normalized").contains(w))) for _, _, words in taxonomy.themes
+    ]
+    return _most_hits(normalized, hits, taxonomy, out_col, default).drop("_normalized")
 
 
 # -- reference SQL (DuckDB) ------------------------------------------------------

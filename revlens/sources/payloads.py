@@ -80,16 +80,17 @@ def distinct_entries(payloads: DataFrame) -> DataFrame:
 
 
 def first_entries(payloads: DataFrame) -> DataFrame:
-    """One entry per package and store id, the newest feed's first, and every entry without an id."""
-    entries = distinct_entries(payloads).withColumn("_feed_rank", feed_rank())
+    """One entry per package and store id, the newest feed's first, and every entry without an id.
+
+    Entries without an id are grouped by their place instead. Copies of an entry always
+    fall into its group, so one aggregate and one shuffle do it all.
+    """
+    entries = payloads.withColumns({"_id": store_id(), "_feed_rank": feed_rank()})
     rest = [c for c in entries.columns if c not in ("package_id", "_id", "_feed_rank", "position")]
-    with_id = entries.filter(F.col("_id").isNotNull())
-    firsts = (
-        with_id.groupBy("package_id", "_id")
-        .agg(F.min(F.struct("_feed_rank", "position", *rest)).alias("_w"))
-        .select("package_id", "_id", "_w.*")
-    )
-    return firsts.unionByName(entries.filter(F.col("_id").isNull()))
+    no_id = F.col("_id").isNull()
+    place = [F.when(no_id, F.col(c)).alias(f"_own_{c}") for c in ("feed", "position")]
+    firsts = entries.groupBy("package_id", "_id", *place).agg(F.min(F.struct("_feed_rank", "position", *rest)).alias("_w"))
+    return firsts.select("package_id", "_id", "_w.*")
 
 
 def walk_feeds(payloads: DataFrame, target: int) -> DataFrame:

@@ -10,6 +10,8 @@ import pytest
 
 from revlens import jobs
 from revlens.operators.model import batched
+from revlens.sources import payloads
+from revlens.sources.tables import Tables
 
 
 def physical_plan(df) -> str:
@@ -75,3 +77,9 @@ def test_roadmap_normalises_each_text_once(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     once = physical_plan(jobs.normalize_text(spark, data_dir)).count("regexp_replace")
     assert once and physical_plan(jobs.roadmap_priorities(spark, data_dir)).count("regexp_replace") == once
+
+
+def test_full_ingest_moves_payloads_once(spark, data_root):
+    plan = physical_plan(payloads.first_entries(Tables(spark, os.path.join(data_root, "sf0.001")).store_payloads))
+    assert sum("Exchange hashpartitioning" in line or line.startswith("Arguments: hashpartitioning") for line in plan.splitlines()) == 1
+    assert sum(line.startswith("Location") for line in plan.splitlines()) == 1
